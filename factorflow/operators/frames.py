@@ -115,69 +115,61 @@ def _header(value: Column):
     return h, n, magic_ok, schema_id
 
 
-# One step of the Avro body reader, applied to each body byte ``b`` in order.
-# State: i = index of the field being read, acc/shift/cnt = varint being
-# assembled, skip = bytes of a string or fixed-width field still to pass,
-# ok = no error so far, vals = decoded varint values (null for other fields).
-# Bytes after the last field are ignored.
-_BODY_STEP = """
-aggregate(_av_bytes,
-  named_struct('i', 0, 'acc', CAST(0 AS BIGINT), 'shift', 0, 'cnt', 0, 'skip', CAST(0 AS BIGINT),
-               'ok', true, 'vals', CAST(array() AS ARRAY<BIGINT>)),
-  (s, b) -> CASE
-    WHEN NOT s.ok OR s.i >= size(_av_types) THEN s
-    WHEN s.skip > 0 THEN named_struct('i', IF(s.skip = 1, s.i + 1, s.i), 'acc', s.acc, 'shift', s.shift,
-        'cnt', s.cnt, 'skip', s.skip - 1, 'ok', s.ok, 'vals', s.vals)
-    WHEN element_at(_av_types, s.i + 1) IN ('boolean', 'float', 'double') THEN named_struct(
-        'i', IF(element_at(_av_types, s.i + 1) = 'boolean', s.i + 1, s.i), 'acc', s.acc, 'shift', s.shift, 'cnt', s.cnt,
-        'skip', CAST(CASE element_at(_av_types, s.i + 1) WHEN 'float' THEN 3 WHEN 'double' THEN 7 ELSE 0 END AS BIGINT),
-        'ok', s.ok, 'vals', concat(s.vals, array(CAST(NULL AS BIGINT))))
-    WHEN b >= 128 AND s.cnt + 1 >= IF(element_at(_av_types, s.i + 1) = 'int', 5, 10) THEN named_struct(
-        'i', s.i, 'acc', s.acc, 'shift', s.shift, 'cnt', s.cnt, 'skip', s.skip, 'ok', false, 'vals', s.vals)
-    WHEN b >= 128 THEN named_struct('i', s.i, 'acc', s.acc | shiftleft(CAST(b - 128 AS BIGINT), s.shift),
-        'shift', s.shift + 7, 'cnt', s.cnt + 1, 'skip', s.skip, 'ok', s.ok, 'vals', s.vals)
-    WHEN (element_at(_av_types, s.i + 1) = 'int' AND s.cnt = 4 AND b > 15) OR (s.cnt = 9 AND b > 1) THEN named_struct(
-        'i', s.i, 'acc', s.acc, 'shift', s.shift, 'cnt', s.cnt, 'skip', s.skip, 'ok', false, 'vals', s.vals)
-    ELSE named_struct(
-        'i', IF(element_at(_av_types, s.i + 1) IN ('string', 'bytes')
-                AND (shiftrightunsigned(s.acc | shiftleft(CAST(b AS BIGINT), s.shift), 1)
-                     ^ (-((s.acc | shiftleft(CAST(b AS BIGINT), s.shift)) & 1))) > 0, s.i, s.i + 1),
-        'acc', CAST(0 AS BIGINT), 'shift', 0, 'cnt', 0,
-        'skip', IF(element_at(_av_types, s.i + 1) IN ('string', 'bytes'),
-                   shiftrightunsigned(s.acc | shiftleft(CAST(b AS BIGINT), s.shift), 1)
-                   ^ (-((s.acc | shiftleft(CAST(b AS BIGINT), s.shift)) & 1)), CAST(0 AS BIGINT)),
-        'ok', NOT (element_at(_av_types, s.i + 1) IN ('string', 'bytes')
-                   AND (shiftrightunsigned(s.acc | shiftleft(CAST(b AS BIGINT), s.shift), 1)
-                        ^ (-((s.acc | shiftleft(CAST(b AS BIGINT), s.shift)) & 1))) < 0),
-        'vals', concat(s.vals, array(IF(element_at(_av_types, s.i + 1) IN ('string', 'bytes'), CAST(NULL AS BIGINT),
-            shiftrightunsigned(s.acc | shiftleft(CAST(b AS BIGINT), s.shift), 1)
-            ^ (-((s.acc | shiftleft(CAST(b AS BIGINT), s.shift)) & 1))))))
-  END)
+# The Avro body reader, one step per field of the writer schema (``t`` is the
+# field's type). State: pos = byte offset of the next field, ok = no error so
+# far, vals = decoded varint values (null for other fields). Each step finds
+# the varint at ``pos`` with one regular expression over the value's hex text
+# (``d``), reads it once into (c = byte count, u = unsigned value, last = last
+# byte) and advances past the field; a string or bytes field is skipped by its
+# length in one step. Bytes after the last field are ignored.
+_BODY_READ = """
+aggregate(_av_types,
+  named_struct('pos', 5, 'ok', true, 'vals', CAST(array() AS ARRAY<BIGINT>)),
+  (s, t) -> IF(NOT s.ok, s, element_at(transform(
+    array(regexp_extract(substr(_av_hex, 2 * s.pos + 1, 20), '^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])', 1)),
+    d -> element_at(transform(
+      array(named_struct(
+        'c', CAST(length(d) div 2 AS INT),
+        'u', aggregate(sequence(0, greatest(length(d) div 2 - 1, 0)), CAST(0 AS BIGINT),
+                       (a, j) -> a | shiftleft(CAST(conv(substr(d, 2 * j + 1, 2), 16, 10) AS BIGINT) & 127, 7 * j)),
+        'last', CAST(conv(substr(d, greatest(length(d) - 1, 1), 2), 16, 10) AS INT))),
+      v -> CASE
+        WHEN t IN ('null', 'boolean', 'float', 'double') THEN named_struct(
+          'pos', s.pos + CASE t WHEN 'boolean' THEN 1 WHEN 'float' THEN 4 WHEN 'double' THEN 8 ELSE 0 END,
+          'ok', s.pos + CASE t WHEN 'boolean' THEN 1 WHEN 'float' THEN 4 WHEN 'double' THEN 8 ELSE 0 END <= _av_n,
+          'vals', concat(s.vals, array(CAST(NULL AS BIGINT))))
+        WHEN t = 'int' THEN named_struct(
+          'pos', s.pos + v.c,
+          'ok', v.c > 0 AND v.c <= 5 AND (v.c < 5 OR v.last <= 15),
+          'vals', concat(s.vals, array(shiftrightunsigned(v.u, 1) ^ (-(v.u & 1)))))
+        WHEN t IN ('long', 'enum') THEN named_struct(
+          'pos', s.pos + v.c,
+          'ok', v.c > 0 AND (v.c < 10 OR v.last <= 1),
+          'vals', concat(s.vals, array(shiftrightunsigned(v.u, 1) ^ (-(v.u & 1)))))
+        ELSE named_struct(
+          'pos', s.pos + v.c + CAST(shiftrightunsigned(v.u, 1) ^ (-(v.u & 1)) AS INT),
+          'ok', v.c > 0 AND (v.c < 10 OR v.last <= 1) AND (shiftrightunsigned(v.u, 1) ^ (-(v.u & 1))) >= 0
+                AND s.pos + v.c + (shiftrightunsigned(v.u, 1) ^ (-(v.u & 1))) <= _av_n,
+          'vals', concat(s.vals, array(CAST(NULL AS BIGINT))))
+      END), 1)), 1)))
 """
 
 
 def _body_read(df: DataFrame, registry: dict[int, WriterSchema], sid: str) -> DataFrame:
     """Read each frame's Avro body with its writer schema into ``_av_body``
-    (struct of field index reached, error flag, pending bytes and varint values).
+    (struct of next offset, error flag and varint values).
 
-    The body is one byte array per row, read by a single ``aggregate`` over its
-    bytes, so the whole decode is one expression evaluated in the JVM.
+    One ``aggregate`` walks the writer's fields, so the whole decode is a single
+    expression evaluated in the JVM, a few steps per frame whatever its length.
     """
     types = None
     for w in registry.values():
-        arr = F.array(*[F.lit(t) for _, t in w.fields if t != "null"]) if w.fields else F.array().cast("array<string>")
+        arr = F.array(*[F.lit(t) for _, t in w.fields]) if w.fields else F.array().cast("array<string>")
         is_w = F.col(sid) == F.lit(w.schema_id)
         types = F.when(is_w, arr) if types is None else types.when(is_w, arr)
     types = F.array().cast("array<string>") if types is None else types.otherwise(F.array().cast("array<string>"))
-    h, n = F.col("_av_hex"), F.col("_av_n")
-    body = F.when(n > 5, F.transform(F.sequence(F.lit(5), n - 1), lambda p: F.conv(h.substr(p * 2 + 1, F.lit(2)), 16, 10).cast("int")))
-    df = df.withColumn("_av_types", types).withColumn("_av_bytes", F.coalesce(body, F.array().cast("array<int>")))
-    return df.withColumn("_av_body", F.expr(_BODY_STEP))
-
-
-def _field_index(writer: WriterSchema, idx: int) -> int:
-    """Position of writer field ``idx`` among the fields that occupy body bytes (null-typed ones do not)."""
-    return sum(1 for _, t in writer.fields[:idx] if t != "null")
+    df = df.withColumn("_av_types", types)
+    return df.withColumn("_av_body", F.expr(_BODY_READ))
 
 
 def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
@@ -193,8 +185,7 @@ def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
     df = frames.withColumn("_av_hex", h).withColumn("_av_n", n)
     df = df.withColumn("_av_sid", F.when((F.col("_av_n") >= 5) & magic_ok, header_id))
     df = _body_read(df, registry, "_av_sid")
-    body_ok = (F.col("_av_body.ok") & (F.col("_av_body.i") == F.size("_av_types"))
-               & (F.col("_av_body.skip") == 0) & (F.col("_av_body.cnt") == 0))
+    body_ok = F.col("_av_body.ok")
 
     resolutions = {sid: resolve(w, reader) for sid, w in registry.items()}
     readable_ids = [sid for sid, r in resolutions.items() if r.readable]
@@ -213,8 +204,7 @@ def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
         expr = None
         for sid in readable_ids:
             kind, ref = resolutions[sid].sources[fname]
-            v = (F.element_at("_av_body.vals", _field_index(registry[sid], ref) + 1) if kind == "field"
-                 else F.lit(ref))
+            v = F.element_at("_av_body.vals", ref + 1) if kind == "field" else F.lit(ref)
             cond = F.col("_av_sid") == F.lit(sid)
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
         cast = "int" if ftype == "int" else "bigint"
@@ -224,11 +214,18 @@ def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
     return out.drop(*[c for c in out.columns if c.startswith("_av_")])
 
 
-def fail_on_malformed(decoded: DataFrame, log: str) -> DataFrame:
-    """Stop the job at a malformed frame, with an error naming its offset and reason."""
+def fail_on_malformed(decoded: DataFrame, log: str, columns: list[str]) -> DataFrame:
+    """Stop the job at a malformed frame, with an error naming its offset and reason.
+
+    The check is folded into the given output columns rather than added as a
+    filter: a filter could be pushed below other operators or pruned away,
+    while any consumer that reads or filters on these columns evaluates it.
+    """
     message = F.concat(F.lit(f"malformed frame in {log}: seq="), F.col("seq").cast("string"),
                        F.lit(" reason="), F.col("reason"))
-    return decoded.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+    bad = F.col("reason").isNotNull()
+    checked = {c: F.when(bad, F.raise_error(message)).otherwise(F.col(c)) for c in columns}
+    return decoded.withColumns(checked)
 
 
 def encode_readings(readings: DataFrame, schema_id: int = 101) -> DataFrame:

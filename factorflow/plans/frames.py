@@ -55,12 +55,15 @@ CHANGE_COLUMNS = ["seq", "key", "ts", "ingested_at", "signalscalefactor", "delet
 
 def decode_signal_frames_strict(frames: DataFrame, registry: dict[int, fr.WriterSchema]) -> DataFrame:
     """Decode framed readings, failing the job on the first malformed frame."""
-    return fr.fail_on_malformed(decode_signals(frames, registry), "signal_frames").select(*SIGNAL_COLUMNS)
+    checked = fr.fail_on_malformed(decode_signals(frames, registry), "signal_frames", ["seq", "key", "temp", "pressure"])
+    return checked.select(*SIGNAL_COLUMNS)
 
 
 def decode_factor_frames_strict(frames: DataFrame, registry: dict[int, fr.WriterSchema]) -> DataFrame:
     """Decode framed factor changes, failing the job on the first malformed frame."""
-    return fr.fail_on_malformed(decode_factors(frames, registry), "factor_frames").select(*CHANGE_COLUMNS)
+    checked = fr.fail_on_malformed(decode_factors(frames, registry), "factor_frames",
+                                   ["seq", "key", "signalscalefactor", "deleted"])
+    return checked.select(*CHANGE_COLUMNS)
 
 
 def decode_signal_frames(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ JOINED = T.StructType([
     T.StructField("pressure", T.IntegerType()),
     T.StructField("signalscalefactor", T.IntegerType()),
     T.StructField("factor_seq", T.LongType()),
+    T.StructField("key_bytes", T.BinaryType()),
 ])
 
 HELD = T.StructType([
@@ -46,12 +47,18 @@ _TAGGED_COLUMNS = ["key", "_side", "seq", "ts", "ingested_at", "temp", "pressure
 
 
 def tag_inputs(signals: DataFrame, changes: DataFrame) -> DataFrame:
-    """Union of readings (side 1) and changes (side 0) with a common layout."""
+    """Union of readings (side 1) and changes (side 0) with a common layout.
+
+    A reading's raw key bytes travel along when the readings carry a
+    ``key_bytes`` column (decoded raw logs), so outputs can keep them.
+    """
+    key_bytes = F.col("key_bytes") if "key_bytes" in signals.columns else F.lit(None).cast("binary")
     s = signals.select("key", F.lit(1).alias("_side"), "seq", "ts", "ingested_at", "temp", "pressure",
-                       F.lit(None).cast("int").alias("signalscalefactor"), F.lit(None).cast("boolean").alias("deleted"))
+                       F.lit(None).cast("int").alias("signalscalefactor"), F.lit(None).cast("boolean").alias("deleted"),
+                       key_bytes.alias("key_bytes"))
     c = changes.select("key", F.lit(0).alias("_side"), "seq", "ts", "ingested_at",
                        F.lit(None).cast("int").alias("temp"), F.lit(None).cast("int").alias("pressure"),
-                       "signalscalefactor", "deleted")
+                       "signalscalefactor", "deleted", F.lit(None).cast("binary").alias("key_bytes"))
     return s.unionByName(c)
 
 
@@ -100,7 +107,8 @@ def _walk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     readings["factor_seq"] = pd.array([q for _, _, q in picked], dtype="Int64")
     out = readings[has].drop_duplicates("seq")
     if len(out):
-        yield out[["key", "ts", "seq", "ingested_at", "temp", "pressure", "signalscalefactor", "factor_seq"]].astype(
+        yield out[["key", "ts", "seq", "ingested_at", "temp", "pressure", "signalscalefactor", "factor_seq",
+                   "key_bytes"]].astype(
             {"temp": "Int32", "pressure": "Int32"})
 
 
