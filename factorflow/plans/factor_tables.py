@@ -129,9 +129,10 @@ def daily_factor_snapshots(spark: SparkSession, tables_dir: str, output: str | N
 
 
 LATEST_FACTOR_BY_KEY_SQL = """
-SELECT key, arg_max(signalscalefactor, seq) AS signalscalefactor, max(seq) AS seq, arg_max(ts, seq) AS ts
-FROM factor_changes WHERE key IS NOT NULL
-GROUP BY key HAVING NOT arg_max(deleted, seq)
+SELECT key, signalscalefactor, seq, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+  FROM factor_changes WHERE key IS NOT NULL
+) WHERE rn = 1 AND NOT deleted
 """
 
 COMPACT_FACTOR_LOG_SQL = """

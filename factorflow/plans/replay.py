@@ -129,8 +129,10 @@ WHERE temp_exact NOT BETWEEN -2147483648 AND 2147483647
 
 SCALE_WITH_LATEST_FACTOR_SQL = """
 WITH c AS (
-  SELECT key, arg_max(signalscalefactor, seq) AS f, arg_max(deleted, seq) AS d
-  FROM factor_changes WHERE key IS NOT NULL GROUP BY key
+  SELECT key, signalscalefactor AS f, deleted AS d FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+    FROM factor_changes WHERE key IS NOT NULL
+  ) WHERE rn = 1
 ), r AS (
   SELECT DISTINCT key, ts, seq, temp, pressure FROM readings
   WHERE key IS NOT NULL AND (temp IS NOT NULL OR pressure IS NOT NULL)
