@@ -15,10 +15,24 @@ no public as-of join, so two plans are composed from DataFrame operators:
     side is never shuffled; above it the join is a shuffled equi-join whose hot
     partitions adaptive execution can split.
 
+``"sweep"``
+    Union both sides, split every key into fixed-width time buckets and carry
+    the last change forward with ``last(..., ignorenulls=True)`` over
+    ``Window.partitionBy(key, bucket)`` sorted by ``(ts, changes first, seq)``.
+    Each bucket starts from the change in force at its start, taken from a
+    per-(key, bucket) table of the changelog's last change per bucket. The
+    left side is shuffled once and sorted; a hot key is spread over its
+    buckets, and no left row is compared with more than its own bucket.
+
+``"auto"`` (default)
+    The interval plan when its exploded intervals are few enough to broadcast
+    and no bucket holds more than ``max_candidates`` of them (each left row is
+    compared with every interval of its bucket); the sweep plan otherwise.
+
 ``"window"``
-    Union both sides and carry the last change forward with
-    ``last(..., ignorenulls=True)`` over ``Window.partitionBy(key)``. Simple and
-    exact, but a key's rows sort in one task; use it for many small keys.
+    Union both sides and carry the last change forward over
+    ``Window.partitionBy(key)``. Simple and exact, but a key's rows sort in one
+    task; kept as a reference plan for tests and for many small keys.
 """
 
 from __future__ import annotations
@@ -40,12 +54,18 @@ DEFAULT_RIGHT_COLUMNS = {
 
 # Exploded intervals up to this many rows are broadcast to the left side's tasks.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# The interval plan is used only while no (key, bucket) holds more intervals than this.
+DEFAULT_MAX_CANDIDATES = 32
+# Bucket width bounds, and the target number of left rows of the hottest key per bucket.
+MIN_BUCKET_MICROS = 1_000_000
+DEFAULT_ROWS_PER_BUCKET = 200_000
 
 
 def asof_join(left: DataFrame, changes: DataFrame, *, key: str = "key", time: str = "ts",
               right_columns: Mapping[str, str] | None = None, how: str = "inner",
-              strategy: str = "interval", bucket_micros: int = MICROS_PER_HOUR,
-              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              strategy: str = "auto", bucket_micros: int | None = None,
+              broadcast_rows: int = DEFAULT_BROADCAST_ROWS, max_candidates: int = DEFAULT_MAX_CANDIDATES,
+              distinct_on: str | None = None) -> DataFrame:
     """Attach to each ``left`` row the change of its key in force at ``left[time]``.
 
     ``changes`` has the changelog columns (key, ts, seq, signalscalefactor,
@@ -53,45 +73,83 @@ def asof_join(left: DataFrame, changes: DataFrame, *, key: str = "key", time: st
     decide what a tombstone means. ``right_columns`` maps interval columns
     (signalscalefactor, seq, valid_from, valid_to, deleted) to output names.
     ``how`` is ``"inner"`` (left rows without a change in force are dropped)
-    or ``"left"`` (kept with nulls).
+    or ``"left"`` (kept with nulls). ``distinct_on`` keeps one row per value of
+    that left column, for inputs where rows sharing it are identical copies
+    (a record landed twice); the interval plan folds this into the join's own
+    partitioning by ``(key, bucket)`` instead of shuffling again.
     """
     right_columns = dict(right_columns or DEFAULT_RIGHT_COLUMNS)
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    if strategy == "interval":
-        return _interval_join(left, changes, key, time, right_columns, how, bucket_micros, broadcast_rows)
     if strategy == "window":
-        return _window_join(left, changes, key, time, right_columns, how)
+        out = _window_join(left, changes, key, time, right_columns, how)
+        return out.dropDuplicates([distinct_on]) if distinct_on else out
+    lo, hi_excl, width = _left_profile(left, key, time, bucket_micros)
+    if strategy in ("interval", "auto"):
+        exploded = _exploded_intervals(changes, lo, hi_excl, width)
+        if strategy == "interval":
+            n = exploded.agg(F.sum(F.size(F.col("_buckets"))).alias("n")).first()["n"] or 0
+            small = n <= broadcast_rows
+            return _interval_join(left, exploded, key, time, right_columns, how, width, small, distinct_on)
+        # Size the exploded intervals without exploding them; count the densest bucket only when small.
+        n = exploded.agg(F.sum(F.size(F.col("_buckets"))).alias("n")).first()["n"] or 0
+        dense = 0
+        if n <= broadcast_rows:
+            dense = (exploded.select("key", F.explode("_buckets").alias("_bucket")).groupBy("key", "_bucket").count()
+                     .agg(F.max("count")).first()[0] or 0)
+        if "valid_to" in right_columns or (n <= broadcast_rows and dense <= max_candidates):
+            return _interval_join(left, exploded, key, time, right_columns, how, width, n <= broadcast_rows,
+                                  distinct_on)
+        return _sweep_join(left, changes, key, time, right_columns, how, width, distinct_on)
+    if strategy == "sweep":
+        return _sweep_join(left, changes, key, time, right_columns, how, width, distinct_on)
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
-def _interval_join(left, changes, key, time, right_columns, how, bucket_micros, broadcast_rows):
-    intervals = validity_intervals(changes, keep_tombstones=True)
-
-    # Clip to the left side's time range; this bounds the open last interval of each key.
-    bounds = left.where(F.col(key).isNotNull()).agg(
-        F.min(F.unix_micros(time)).alias("lo"), F.max(F.unix_micros(time)).alias("hi")
-    ).first()
-    lo = bounds["lo"] if bounds["lo"] is not None else 0
-    hi_excl = (bounds["hi"] if bounds["hi"] is not None else 0) + 1
+def _left_profile(left, key, time, bucket_micros):
+    """Time range of the left side and the bucket width.
 
+    Without an explicit width, buckets are sized so that the hottest key puts
+    about ``DEFAULT_ROWS_PER_BUCKET`` rows in each (between one second and one
+    hour): a dominant key is then split into many tasks, while the per-bucket
+    tables stay small. One aggregation job over the left side gives all three.
+    """
+    per_key = left.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count("*").alias("n"), F.min(F.unix_micros(time)).alias("lo"), F.max(F.unix_micros(time)).alias("hi"))
+    stats = per_key.agg(F.max("n").alias("hot"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    lo = stats["lo"] if stats["lo"] is not None else 0
+    hi_excl = (stats["hi"] if stats["hi"] is not None else 0) + 1
+    if bucket_micros:
+        return lo, hi_excl, int(bucket_micros)
+    hot = stats["hot"] or 1
+    width = (hi_excl - lo) * DEFAULT_ROWS_PER_BUCKET // hot
+    return lo, hi_excl, int(min(MICROS_PER_HOUR, max(MIN_BUCKET_MICROS, width)))
+
+
+def _exploded_intervals(changes, lo, hi_excl, bucket_micros):
+    """Validity intervals (tombstones included) clipped to ``[lo, hi_excl)``, with the array of buckets each overlaps."""
+    intervals = validity_intervals(changes, keep_tombstones=True)
     start = F.greatest(F.unix_micros("valid_from"), F.lit(lo))
     end = F.least(F.coalesce(F.unix_micros("valid_to"), F.lit(hi_excl)), F.lit(hi_excl))
     width = F.lit(bucket_micros)
     clipped = intervals.withColumn("_start", start).withColumn("_end", end).where(F.col("_start") < F.col("_end"))
-    exploded = clipped.withColumn(
-        "_bucket",
-        F.explode(F.sequence(
+    return clipped.withColumn(
+        "_buckets",
+        F.sequence(
             ((F.col("_start") - F.pmod("_start", width)) / width).cast("bigint"),
             ((F.col("_end") - 1 - F.pmod(F.col("_end") - 1, width)) / width).cast("bigint"),
-        )),
+        ),
     )
+
+
+def _interval_join(left, intervals, key, time, right_columns, how, bucket_micros, broadcast, distinct_on):
+    exploded = intervals.withColumn("_bucket", F.explode("_buckets"))
     right = exploded.select(
         F.col("key").alias("_r_key"), F.col("_bucket").alias("_r_bucket"),
         F.col("valid_from").alias("_r_from"), F.col("valid_to").alias("_r_to"),
         *[F.col(src).alias(f"_r_{dst}") for src, dst in right_columns.items()],
     )
-    if right.count() <= broadcast_rows:
+    if broadcast:
         right = F.broadcast(right)
 
     lb = left.withColumn("_l_bucket", bucket_index(time, bucket_micros))
@@ -100,10 +158,68 @@ def _interval_join(left, changes, key, time, right_columns, how, bucket_micros,
         & (lb[time] >= right["_r_from"]) & (right["_r_to"].isNull() | (lb[time] < right["_r_to"]))
     )
     joined = lb.join(right, cond, how)
+    if distinct_on:
+        # Copies share key and time, hence bucket: deduplicating on (key, bucket, id)
+        # reuses the join's partitioning when it shuffles.
+        joined = joined.dropDuplicates([key, "_l_bucket", distinct_on])
     out_cols = [F.col(c) for c in left.columns] + [F.col(f"_r_{dst}").alias(dst) for dst in right_columns.values()]
     return joined.select(*out_cols)
 
 
+_CHANGE_FIELDS = {"signalscalefactor": "signalscalefactor", "seq": "seq", "valid_from": "ts", "deleted": "deleted"}
+
+
+def _sweep_join(left, changes, key, time, right_columns, how, bucket_micros, distinct_on):
+    if "valid_to" in right_columns:
+        raise ValueError("the sweep plan does not produce valid_to")
+    usable = changes.where(F.col(key).isNotNull())
+    rstruct = F.struct(*[F.col(_CHANGE_FIELDS[src]).alias(dst) for src, dst in right_columns.items()])
+    rtype = usable.select(rstruct).schema[0].dataType
+
+    # Change in force at the start of each (key, bucket) that holds left rows:
+    # the last change of the key's latest earlier bucket with changes.
+    c = usable.select(F.col(key).alias("_k"), bucket_index("ts", bucket_micros).alias("_b"),
+                      F.struct("ts", "seq").alias("_ord"), rstruct.alias("_r"))
+    last_per_bucket = c.groupBy("_k", "_b").agg(F.max_by("_r", "_ord").alias("_last"), F.lit(1).alias("_kind"))
+    left_buckets = left.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_k"), bucket_index(time, bucket_micros).alias("_b")).distinct().select(
+        "_k", "_b", F.lit(None).cast(rtype).alias("_last"), F.lit(0).alias("_kind"))
+    per_key = Window.partitionBy("_k").orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (left_buckets.unionByName(last_per_bucket)
+             .withColumn("_carry", F.last("_last", ignorenulls=True).over(per_key))
+             .where((F.col("_kind") == 0) & F.col("_carry").isNotNull()))
+
+    # Flat union rows: left columns other than key and time travel as plain columns
+    # (null on change rows); a change travels as one struct (null on left rows).
+    carried = [c for c in left.columns if c not in (key, time)]
+    types = dict(left.dtypes)
+    l_side = left.select(F.col(key).alias("_k"), bucket_index(time, bucket_micros).alias("_b"), F.lit(1).alias("_phase"),
+                         F.col(time).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast("bigint").alias("_o"),
+                         *[F.col(c).alias(f"_l_{c}") for c in carried], F.lit(None).cast(rtype).alias("_r"))
+    nulls = [F.lit(None).cast(types[c]).alias(f"_l_{c}") for c in carried]
+    r_side = c.select("_k", "_b", F.lit(1).alias("_phase"), F.col("_ord.ts").alias("_t"), F.lit(0).alias("_side"),
+                      F.col("_ord.seq").alias("_o"), *nulls, "_r")
+    carry_side = carry.select("_k", "_b", F.lit(0).alias("_phase"), F.lit(None).cast("timestamp").alias("_t"),
+                              F.lit(0).alias("_side"), F.lit(None).cast("bigint").alias("_o"), *nulls,
+                              F.col("_carry").alias("_r"))
+    w = (Window.partitionBy("_k", "_b").orderBy("_phase", "_t", "_side", "_o")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    u = (l_side.unionByName(r_side).unionByName(carry_side)
+         .withColumn("_m", F.last("_r", ignorenulls=True).over(w)).where(F.col("_side") == 1))
+    if how == "inner":
+        u = u.where(F.col("_m").isNotNull())
+    names = list(right_columns.values())
+    # Flatten before deduplicating so the aggregation keeps fixed-width buffers (a hash aggregate),
+    # and group on the window's own partition columns so no exchange is added.
+    flat = u.select("_k", "_b", F.col("_t").alias(time), *[F.col(f"_l_{c}").alias(c) for c in carried],
+                    *[F.col(f"_m.{n}").alias(n) for n in names])
+    if distinct_on:
+        # Copies share key and time, hence bucket: the window's partitioning serves the deduplication.
+        flat = flat.dropDuplicates(["_k", "_b", distinct_on])
+    flat = flat.withColumnRenamed("_k", key)
+    return flat.select(*left.columns, *names)
+
+
 def _window_join(left, changes, key, time, right_columns, how):
     intervals_cols = {
         "signalscalefactor": F.col("signalscalefactor"), "seq": F.col("seq"), "valid_from": F.col("ts"),

@@ -13,6 +13,7 @@ from factorflow.functions.timefn import MICROS_PER_DAY, bucket_index, utc_hour
 from factorflow.operators.asof import asof_join
 from factorflow.operators.dedup import distinct_records
 from factorflow.operators.neighbors import with_neighbor
+from factorflow.session import ship_package
 from factorflow.sources import tables
 
 DEFAULT_SESSION_GAP = dt.timedelta(minutes=30)
@@ -114,6 +115,7 @@ def heavy_keys(readings: DataFrame, share: float = DEFAULT_HEAVY_SHARE, counters
     appears and none below half of it does while N/(counters + 1) < share/2.
     """
     schema = "key string, cnt long, total boolean"
+    ship_package(readings.sparkSession)
     parts = readings.select("key").mapInPandas(_misra_gries(counters), schema)
     merged = parts.groupBy("key", "total").agg(F.sum("cnt").alias("cnt")).checkpoint()
     n = merged.where(F.col("total")).agg(F.sum("cnt").alias("n")).first()["n"] or 0

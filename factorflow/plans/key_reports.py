@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from factorflow.functions.text import normalize_key
 from factorflow.operators.dedup import distinct_records
+from factorflow.session import ship_package
 from factorflow.sources import tables
 
 DEFAULT_TOP_K = 20
@@ -103,6 +104,7 @@ def near_misses(readings: DataFrame, changes: DataFrame) -> DataFrame:
     Normalisation (NFKC, White_Space trimmed, full lower case) runs on distinct
     keys only, never on raw rows.
     """
+    ship_package(readings.sparkSession)
     factor_keys = changes.where(F.col("key").isNotNull()).select("key").distinct()
     orphans = reading_counts(readings).join(factor_keys, "key", "left_anti")
     o = orphans.select(F.col("key").alias("reading_key"), "readings", normalize_key(F.col("key")).alias("_norm"))

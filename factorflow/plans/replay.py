@@ -27,9 +27,8 @@ ENRICHED_COLUMNS = READING_COLUMNS + ["signalscalefactor", "factor_seq", "factor
 def enrich_asof(readings: DataFrame, changes: DataFrame, strategy: str = "interval") -> DataFrame:
     """Each distinct usable reading with the live change in force at its ``ts``; unscaled."""
     usable = drop_unjoinable(readings).select(*READING_COLUMNS)
-    matched = asof_join(usable, changes, how="inner", strategy=strategy)
-    live = matched.where(~F.col("deleted")).select(*ENRICHED_COLUMNS)
-    return distinct_records(live)
+    matched = asof_join(usable, changes, how="inner", strategy=strategy, distinct_on="seq")
+    return matched.where(~F.col("deleted")).select(*ENRICHED_COLUMNS)
 
 
 def replay_scaled(readings: DataFrame, changes: DataFrame, strategy: str = "interval") -> DataFrame:

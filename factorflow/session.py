@@ -36,3 +36,28 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder for one run (staging, per-run checkpoints)."""
     return work_path(spark, *parts, uuid.uuid4().hex)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers that run its pandas functions.
+
+    Installed deployments (or ``--py-files``) already provide it; otherwise the
+    package is zipped once per Spark context and added with ``addPyFile``, which
+    distributes it to every executor.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    marker = id(sc._jsc)
+    if marker in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="factorflow-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "factorflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(marker)

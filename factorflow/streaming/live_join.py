@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from factorflow.session import ship_package
+
 JOINED = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("ts", T.TimestampType()),
@@ -121,5 +123,6 @@ def join_stream(signals: DataFrame, changes: DataFrame) -> DataFrame:
     usable_signals = signals.where(F.col("key").isNotNull() & (F.col("temp").isNotNull() | F.col("pressure").isNotNull()))
     usable_changes = changes.where(F.col("key").isNotNull())
     tagged = tag_inputs(usable_signals, usable_changes)
+    ship_package(signals.sparkSession)
     return tagged.groupBy("key").applyInPandasWithState(
         _walk, JOINED, HELD, "append", GroupStateTimeout.NoTimeout)

@@ -20,7 +20,7 @@ def test_generators_are_seeded_and_partition_independent(spark):
     assert first == [(9, 6), (0, 7), (2, 8)]
 
 
-@pytest.mark.parametrize("strategy", ["interval", "window"])
+@pytest.mark.parametrize("strategy", ["auto", "interval", "sweep", "window"])
 def test_generated_workload_totals(spark, strategy):
     readings = generate_signals(spark, 15_999)
     changes = generate_factors(spark, 4)

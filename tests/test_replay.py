@@ -36,9 +36,9 @@ def test_strategies_agree_on_dirty_tables(spark, data_root):
     from factorflow.sources import tables
 
     readings, changes = tables.read_readings(spark, odd), tables.read_factor_changes(spark, odd)
-    interval = rows_of(replay.enrich_asof(readings, changes, strategy="interval"))
     window = rows_of(replay.enrich_asof(readings, changes, strategy="window"))
-    assert interval == window
+    for strategy in ("interval", "sweep", "auto"):
+        assert rows_of(replay.enrich_asof(readings, changes, strategy=strategy)) == window, strategy
     assert_same(replay.enrich_asof(readings, changes), odd, replay.ENRICH_READINGS_ASOF_SQL)
 
 
@@ -47,9 +47,10 @@ def test_interval_strategy_without_broadcast(spark, sf001):
 
     readings, changes = tables.read_readings(spark, sf001), tables.read_factor_changes(spark, sf001)
     usable = readings.where(F.col("key").isNotNull() & F.col("temp").isNotNull())
-    shuffled = asof_join(usable, changes, broadcast_rows=0, bucket_micros=10 * 60 * 1_000_000)
-    broadcast = asof_join(usable, changes)
-    assert rows_of(shuffled) == rows_of(broadcast)
+    shuffled = asof_join(usable, changes, strategy="interval", broadcast_rows=0, bucket_micros=10 * 60 * 1_000_000)
+    broadcast = asof_join(usable, changes, strategy="interval")
+    swept = asof_join(usable, changes, strategy="sweep", bucket_micros=5 * 60 * 1_000_000)
+    assert rows_of(shuffled) == rows_of(broadcast) == rows_of(swept)
 
 
 # Edge-case trace: ties, factor 0, tombstones, unknown and null keys, late readings.
@@ -82,7 +83,7 @@ READINGS = [
 ]
 
 
-@pytest.mark.parametrize("strategy", ["interval", "window"])
+@pytest.mark.parametrize("strategy", ["interval", "sweep", "window"])
 def test_edge_case_trace(spark, strategy):
     changes = spark.createDataFrame(CHANGES, schemas.FACTOR_CHANGES)
     readings = spark.createDataFrame([r for r, _ in READINGS], schemas.READINGS)
