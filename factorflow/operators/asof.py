@@ -53,7 +53,7 @@ DEFAULT_RIGHT_COLUMNS = {
 }
 
 # Exploded intervals up to this many rows are broadcast to the left side's tasks.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 # The interval plan is used only while no (key, bucket) holds more intervals than this.
 DEFAULT_MAX_CANDIDATES = 32
 # Bucket width bounds, and the target number of left rows of the hottest key per bucket.

@@ -173,3 +173,45 @@ SELECT key, count(*) AS changes, count(*) FILTER (WHERE deleted) AS tombstones,
        arg_max(deleted, seq) AS ends_deleted
 FROM c GROUP BY key
 """
+
+_SNAPSHOT_SQL = """
+SELECT key, signalscalefactor, seq, ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+  FROM factor_changes WHERE key IS NOT NULL AND ingested_at <= TIMESTAMPTZ '{instant}'
+) WHERE rn = 1 AND NOT deleted
+"""
+
+FACTOR_SNAPSHOT_AT_SQL = _SNAPSHOT_SQL.format(instant="2026-04-09 12:00:00+00")
+
+FACTOR_SNAPSHOT_DIFF_SQL = """
+WITH a AS ({before}), b AS ({after})
+SELECT coalesce(a.key, b.key) AS key, a.signalscalefactor AS factor_before, b.signalscalefactor AS factor_after
+FROM a FULL OUTER JOIN b ON a.key = b.key
+WHERE a.key IS NULL OR b.key IS NULL OR a.signalscalefactor IS DISTINCT FROM b.signalscalefactor
+""".format(before=_SNAPSHOT_SQL.format(instant="2026-04-08 00:00:00+00"),
+           after=_SNAPSHOT_SQL.format(instant="2026-04-09 00:00:00+00"))
+
+PURGE_OLD_TOMBSTONES_SQL = """
+WITH k AS (
+  SELECT DISTINCT c.seq, c.key, c.ts, c.ingested_at, c.signalscalefactor, c.deleted
+  FROM factor_changes c
+  JOIN (SELECT key, max(seq) AS seq FROM factor_changes WHERE key IS NOT NULL GROUP BY key) m
+    ON c.key = m.key AND c.seq = m.seq
+)
+SELECT * FROM k
+WHERE NOT (deleted AND ingested_at < (SELECT max(ingested_at) FROM factor_changes) - INTERVAL 24 HOUR)
+"""
+
+DAILY_FACTOR_SNAPSHOTS_SQL = """
+WITH c AS (
+  SELECT DISTINCT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS landed FROM factor_changes WHERE key IS NOT NULL
+), days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(landed) AS TIMESTAMP), CAST(max(landed) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM c
+), s AS (
+  SELECT d.day, c.key, c.signalscalefactor, c.seq, c.ts, c.deleted,
+         row_number() OVER (PARTITION BY d.day, c.key ORDER BY c.seq DESC) AS rn
+  FROM days d JOIN c ON c.landed <= d.day
+)
+SELECT day, key, signalscalefactor, seq, ts FROM s WHERE rn = 1 AND NOT deleted
+"""

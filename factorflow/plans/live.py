@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from factorflow.operators.changelog import last_change_by_key, latest_by_key
 from factorflow.operators.scale import scale_columns
-from factorflow.plans.replay import enrich_asof, replay_scaled
+from factorflow.plans.replay import ENRICH_READINGS_ASOF_SQL, REPLAY_SCALED_HISTORY_SQL, enrich_asof, replay_scaled
 from factorflow.session import fresh_path, work_path
 from factorflow.sources import tables
 from factorflow.sources.tables import read_changelog, read_signals
@@ -276,3 +276,32 @@ SELECT key, ts, seq,
   CAST(((CAST(pressure AS BIGINT) * signalscalefactor + 2147483648) & 4294967295) - 2147483648 AS INTEGER) AS pressure
 FROM m WHERE rn = 1 AND NOT deleted
 """
+
+FAN_OUT_SCALED_SINKS_SQL = """
+WITH s AS ({live})
+SELECT 'scaled_signals' AS query, * FROM s UNION ALL SELECT 'scaled_signals_second', * FROM s
+""".format(live=SCALE_READINGS_LIVE_SQL)
+
+LATEST_SCALED_BY_KEY_SQL = """
+WITH s AS ({live}), a AS (SELECT DISTINCT seq, ingested_at FROM readings)
+SELECT key, ts, seq, temp, pressure FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY s.key ORDER BY a.ingested_at DESC, s.seq DESC) AS rn
+  FROM s JOIN a ON s.seq = a.seq
+) WHERE rn = 1
+""".format(live=SCALE_READINGS_LIVE_SQL)
+
+ASOF_VS_ARRIVAL_DIFF_SQL = """
+WITH a AS ({asof}), l AS ({live}), r AS (SELECT DISTINCT seq, key, ts, ingested_at FROM readings)
+SELECT r.seq, r.key, r.ts, r.ingested_at, a.signalscalefactor AS factor_asof, l.signalscalefactor AS factor_live
+FROM a FULL OUTER JOIN l ON a.seq = l.seq JOIN r ON r.seq = coalesce(a.seq, l.seq)
+WHERE (a.seq IS NULL) <> (l.seq IS NULL) OR a.signalscalefactor IS DISTINCT FROM l.signalscalefactor
+""".format(asof=ENRICH_READINGS_ASOF_SQL, live=ENRICH_READINGS_ON_ARRIVAL_SQL)
+
+RESTATE_SCALED_HISTORY_SQL = """
+WITH t AS ({live}), s AS ({replay})
+SELECT coalesce(s.seq, t.seq) AS seq,
+  CASE WHEN t.seq IS NULL THEN 'insert' WHEN s.seq IS NULL THEN 'delete' ELSE 'update' END AS action,
+  coalesce(s.key, t.key) AS key, coalesce(s.ts, t.ts) AS ts, s.temp, s.pressure
+FROM t FULL OUTER JOIN s ON t.seq = s.seq
+WHERE t.seq IS NULL OR s.seq IS NULL OR t.temp IS DISTINCT FROM s.temp OR t.pressure IS DISTINCT FROM s.pressure
+""".format(live=SCALE_READINGS_LIVE_SQL, replay=REPLAY_SCALED_HISTORY_SQL)

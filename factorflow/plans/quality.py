@@ -191,3 +191,34 @@ SELECT seq, key, ts, ingested_at, (epoch_us(high) - epoch_us(ts)) / 1000000.0 AS
        coalesce((epoch_us(high) - epoch_us(ts)) / 1000000.0 > 600, false) AS late
 FROM h
 """
+
+# Unicode White_Space as an RE2 class, for the reference SQL.
+_WS = r"[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+VALIDATE_READINGS_SQL = f"""
+WITH g AS (
+  SELECT seq, count(*) AS n, any_value(key) AS key, any_value(temp) AS temp, any_value(pressure) AS pressure,
+         any_value(ts) AS ts, any_value(ingested_at) AS ia
+  FROM readings GROUP BY seq
+)
+SELECT seq, 'null_key' AS rule FROM g WHERE key IS NULL
+UNION ALL SELECT seq, 'padded_key' FROM g WHERE regexp_matches(key, '^{_WS}') OR regexp_matches(key, '{_WS}$')
+UNION ALL SELECT seq, 'null_value' FROM g WHERE temp IS NULL AND pressure IS NULL
+UNION ALL SELECT seq, 'repeated' FROM g WHERE n > 1
+UNION ALL SELECT seq, 'future_ts' FROM g WHERE ts > ia
+"""
+
+VALIDATE_FACTOR_CHANGES_SQL = f"""
+WITH g AS (
+  SELECT seq, count(*) AS n, any_value(key) AS key, any_value(signalscalefactor) AS f, any_value(deleted) AS d,
+         any_value(ts) AS ts
+  FROM factor_changes GROUP BY seq
+), o AS (
+  SELECT seq, ts, lag(ts) OVER (PARTITION BY key ORDER BY seq) AS prev_ts FROM g WHERE key IS NOT NULL
+)
+SELECT seq, 'null_key' AS rule FROM g WHERE key IS NULL
+UNION ALL SELECT seq, 'padded_key' FROM g WHERE regexp_matches(key, '^{_WS}') OR regexp_matches(key, '{_WS}$')
+UNION ALL SELECT seq, 'repeated' FROM g WHERE n > 1
+UNION ALL SELECT seq, 'bad_tombstone' FROM g WHERE (d AND f IS NOT NULL) OR (NOT d AND f IS NULL)
+UNION ALL SELECT seq, 'ts_backwards' FROM o WHERE ts < prev_ts
+"""
