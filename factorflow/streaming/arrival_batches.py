@@ -1,0 +1,91 @@
+"""Live scaling per micro-batch with a batch as-of join, for logs where one key dominates.
+
+The stateful join (:mod:`factorflow.streaming.live_join`) walks each key's rows
+of a micro-batch in one Python worker. Here each micro-batch is instead a batch
+job: readings take the change of their key with the greatest arrival
+``(ingested_at, seq)`` at or before their own arrival (changes first at equal
+landing times), from the changes of the batch plus the factor each key held
+after the previous batch. The lookup is the bucketed as-of join, so a hot key
+is split by landing time across tasks. The held factors are a versioned table,
+one version per micro-batch, and outputs are written per micro-batch, so a
+replayed micro-batch rewrites the same files.
+
+This follows the held-factor rule whenever a key's change offsets rise with
+their landing time (a change with a lower offset than the held one never
+arrives later), which is how the changelog is produced. The stateful join
+applies the rule exactly for any input.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from factorflow import schemas
+from factorflow.operators.asof import asof_join
+from factorflow.operators.scale import drop_unjoinable, scale_columns
+from factorflow.sources.tables import read_changelog, read_signals
+from factorflow.streaming.live_join import tag_inputs
+from factorflow.streaming.pipelines import SCALED_SINK_COLUMNS, dedup_stream
+
+HELD_COLUMNS = ["key", "signalscalefactor", "seq", "ingested_at", "deleted"]
+_BEFORE_ANY_ARRIVAL = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _held_version(spark: SparkSession, state: str, version: int) -> DataFrame:
+    empty = spark.createDataFrame([], "key string, signalscalefactor int, seq bigint, ingested_at timestamp, deleted boolean")
+    if version < 0:
+        return empty
+    try:
+        return spark.read.parquet(f"{state}/v={version}").select(*HELD_COLUMNS)
+    except AnalysisException:
+        return empty
+
+
+def scale_batch(batch: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(scaled readings of one micro-batch, factors held after it) from tagged rows and the held table."""
+    readings = drop_unjoinable(batch.where(F.col("_side") == 1)).select(
+        "key", "ts", "seq", "ingested_at", "temp", "pressure")
+    changes = batch.where(F.col("_side") == 0).select(*HELD_COLUMNS)
+    carried = held.withColumn("ingested_at", F.lit(_BEFORE_ANY_ARRIVAL).cast("timestamp"))
+    # The as-of join orders changes by ``ts``: here that is their landing time.
+    arrivals = changes.unionByName(carried).withColumn("ts", F.col("ingested_at"))
+    matched = asof_join(readings, arrivals, time="ingested_at", strategy="auto", distinct_on="seq",
+                        right_columns={"signalscalefactor": "signalscalefactor", "deleted": "deleted"})
+    scaled = scale_columns(matched.where(~F.col("deleted")).drop("deleted")).select(*SCALED_SINK_COLUMNS)
+    last = (changes.unionByName(held).groupBy("key")
+            .agg(F.max_by(F.struct(*HELD_COLUMNS[1:]), F.struct("ingested_at", "seq")).alias("_h"))
+            .select("key", *[F.col(f"_h.{c}").alias(c) for c in HELD_COLUMNS[1:]]))
+    return scaled, last.where(~F.col("deleted"))
+
+
+def scale_pipeline_batched(spark: SparkSession, signals_source: str, changelog_source: str, sink: str, state: str,
+                           checkpoint: str, query_name: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the live scaling query with one batch as-of join per micro-batch."""
+    signals = dedup_stream(read_signals(spark, signals_source, streaming=True))
+    changes = read_changelog(spark, changelog_source, streaming=True)
+    tagged = tag_inputs(signals, changes)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        scaled, held = scale_batch(batch, _held_version(spark, state, batch_id - 1))
+        scaled.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        held.write.mode("overwrite").parquet(f"{state}/v={batch_id}")
+
+    writer = tagged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if query_name:
+        writer = writer.queryName(query_name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_batched_output(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows written by :func:`scale_pipeline_batched`, without the batch column."""
+    schema = T.StructType([*schemas.SCALED.fields, T.StructField("ingested_at", T.TimestampType()),
+                           T.StructField("batch", T.LongType())])
+    return spark.read.schema(schema).parquet(sink).select(*SCALED_SINK_COLUMNS)

@@ -85,3 +85,17 @@ def test_edge_case_trace_across_restarts(spark):
     got = {r["seq"]: (r["temp"], r["pressure"]) for r in spark.read.parquet(f"{root}/out").collect()}
     assert got == {r[0]: e for r, e in READINGS if e is not None}
     assert spark.read.parquet(f"{root}/out").count() == len(got)
+
+
+def test_batched_live_join_matches_stateful_join(spark, sf001):
+    from factorflow.plans.live import Staged
+    from factorflow.streaming import arrival_batches as ab
+
+    st = Staged(spark, sf001, "batched_live_test")
+    for lower, upper in pl.round_bounds([dt.datetime(2026, 4, 8, tzinfo=dt.timezone.utc),
+                                         dt.datetime(2026, 4, 10, tzinfo=dt.timezone.utc)]):
+        st.offer(lower, upper)
+        pl.await_all([ab.scale_pipeline_batched(spark, st.landing("readings"), st.landing("factor_changes"),
+                                                st.path("out"), st.path("state"), st.path("ckpt"))])
+    out = ab.read_batched_output(spark, st.path("out")).select("key", "ts", "seq", "temp", "pressure")
+    assert_same(out, sf001, live.SCALE_READINGS_LIVE_SQL)
