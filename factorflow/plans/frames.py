@@ -80,10 +80,12 @@ def bad_frames(logs: dict[str, DataFrame], registry: dict[int, fr.WriterSchema])
     """(log, seq, reason, schema_id) of every malformed frame, repeats once."""
     parts = []
     for name, df in logs.items():
-        d = fr.decode_frames(distinct_records(df), registry, FRAME_LOGS[name])
-        parts.append(d.where(F.col("reason").isNotNull()).select(
+        # Decoding is row by row, so it runs before deduplication, which then only sees the few malformed rows.
+        d = fr.decode_frames(df, registry, FRAME_LOGS[name])
+        bad = d.where(F.col("reason").isNotNull()).select(
             F.lit(name).alias("log"), "seq", "reason",
-            F.when(~F.col("reason").isin("short_header", "bad_magic"), F.col("schema_id")).alias("schema_id")))
+            F.when(~F.col("reason").isin("short_header", "bad_magic"), F.col("schema_id")).alias("schema_id"))
+        parts.append(bad.dropDuplicates(["seq"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -101,9 +103,11 @@ def schema_usage(logs: dict[str, DataFrame], registry: dict[int, fr.WriterSchema
     """Frames per (log, landing day, header schema id) with null and malformed counts."""
     parts = []
     for name, df in logs.items():
-        d = fr.decode_frames(distinct_records(df), registry, FRAME_LOGS[name])
-        parts.append(d.select(F.lit(name).alias("log"), utc_date("ingested_at").alias("day"), "schema_id",
-                              F.col("value").isNull().alias("_null"), F.col("reason").isNotNull().alias("_bad")))
+        # Decode row by row first; deduplicate the narrow per-record summary, not the raw values.
+        d = fr.decode_frames(df, registry, FRAME_LOGS[name])
+        summary = d.select("seq", F.lit(name).alias("log"), utc_date("ingested_at").alias("day"), "schema_id",
+                           F.col("value").isNull().alias("_null"), F.col("reason").isNotNull().alias("_bad"))
+        parts.append(summary.dropDuplicates(["seq"]).drop("seq"))
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
@@ -146,9 +150,10 @@ def encode_reading_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reencode(frames: DataFrame, registry: dict[int, fr.WriterSchema]) -> DataFrame:
     """Well-formed reading frames rewritten in schema 101; keys unchanged, null values stay null."""
-    d = decode_signals(distinct_records(frames), registry).where(F.col("reason").isNull())
+    d = decode_signals(frames, registry).where(F.col("reason").isNull())
     value = fr.avro.encode_int_record(READINGS_SCHEMA_ID, [F.col("temp"), F.col("pressure")])
-    return d.select("seq", F.col("key_bytes").alias("key"), value.alias("value"), "ts")
+    # Re-encoded values are short; deduplicate after re-encoding rather than on the raw frames.
+    return d.select("seq", F.col("key_bytes").alias("key"), value.alias("value"), "ts").dropDuplicates(["seq"])
 
 
 def reencode_signal_frames(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,11 +36,12 @@ def reading_counts(readings: DataFrame) -> DataFrame:
 
 def top_keys(readings: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` keys with most readings and their share of all distinct readings."""
-    distinct = distinct_records(readings.select("seq", "key"))
-    total = distinct.count()
-    counts = distinct.where(F.col("key").isNotNull()).groupBy("key").agg(F.count("*").alias("readings"))
+    # One row per key (null included), checkpointed so the total and the top-k read it, not the readings.
+    counts = distinct_records(readings.select("seq", "key")).groupBy("key").agg(
+        F.count("*").alias("readings")).checkpoint()
+    total = counts.agg(F.sum("readings")).first()[0] or 0
     # Top-k is taken per partition and merged, so only k rows reach the ranking step.
-    top = counts.orderBy(F.desc("readings"), F.asc("key")).limit(k)
+    top = counts.where(F.col("key").isNotNull()).orderBy(F.desc("readings"), F.asc("key")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("readings"), F.asc("key"))).cast("int"))
     share = (F.col("readings") / F.lit(total)) if total else F.lit(None).cast("double")
     return ranked.select("rank", "key", "readings", share.cast("double").alias("share"))

@@ -135,9 +135,10 @@ def lateness(readings: DataFrame, allowance: dt.timedelta = DEFAULT_LATENESS, ro
     and each bucket starts from the maximum of all earlier buckets, taken from a
     table with one row per bucket.
     """
+    # Sizing reads the raw rows (a scan, no shuffle); copies only make the count an upper bound.
+    stats = readings.agg(F.count("*").alias("n"), F.min(F.unix_micros("ingested_at")).alias("lo"),
+                         F.max(F.unix_micros("ingested_at")).alias("hi")).first()
     d = distinct_records(readings)
-    stats = d.agg(F.count("*").alias("n"), F.min(F.unix_micros("ingested_at")).alias("lo"),
-                  F.max(F.unix_micros("ingested_at")).alias("hi")).first()
     n = stats["n"] or 0
     buckets = max(1, -(-n // rows_per_bucket))
     width = max(1, ((stats["hi"] or 0) - (stats["lo"] or 0)) // buckets + 1)
