@@ -4,9 +4,9 @@ A framed value is byte 0x00, a 4-byte big-endian writer schema id, then the
 Avro binary body: ``int`` and ``long`` as zigzag varints (low 7 bits first,
 high bit set on every byte but the last), ``string`` and ``bytes`` as a long
 length followed by the bytes, ``boolean`` one byte, ``float`` four, ``double``
-eight, ``null`` nothing. The expressions work on the upper-case hex text of a
-value, so decoding stays inside the JVM with no per-row Python and no Avro
-connector.
+eight, ``null`` nothing. These expressions build frames from hex text inside the
+JVM, with no per-row Python and no Avro connector; the matching reader is the
+single ``aggregate`` expression in :mod:`factorflow.operators.frames`.
 """
 
 from __future__ import annotations
@@ -14,39 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_VARINT_BYTES = {"int": 5, "long": 10}
 FIXED_WIDTH = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 VARINT_TYPES = ("int", "long", "enum")
 LENGTH_PREFIXED = ("string", "bytes")
 
 
-def hex_byte(h: Column, pos: Column) -> Column:
-    """Value 0-255 of the byte at 0-based ``pos`` of a hex string."""
-    return F.conv(h.substr(pos * 2 + 1, F.lit(2)), 16, 10).cast("bigint")
-
-
-def varint_digits(h: Column, pos: Column) -> Column:
-    """Hex digits of the varint starting at byte ``pos``: empty when no terminating
-    byte occurs within ten bytes (a truncated or over-long varint)."""
-    window = h.substr(pos * 2 + 1, F.lit(20))
-    return F.regexp_extract(window, r"^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])", 1)
-
-
-def varint_value(digits: Column) -> Column:
-    """Unsigned (64-bit two's-complement) value of up to ten 7-bit groups in varint hex digits."""
-    value = F.lit(0).cast("bigint")
-    count = F.length(digits) / 2
-    for j in range(10):
-        group = F.conv(digits.substr(2 * j + 1, 2), 16, 10).cast("bigint").bitwiseAND(F.lit(127))
-        value = value + F.when(F.lit(j) < count, F.shiftleft(group, 7 * j)).otherwise(F.lit(0).cast("bigint"))
-    return value
-
-
-def zigzag_decode(u: Column) -> Column:
-    """Signed value of a zigzag-encoded unsigned integer."""
-    return F.shiftrightunsigned(u, 1).bitwiseXOR(-(u.bitwiseAND(F.lit(1))))
-
-
 def zigzag_int32(n: Column) -> Column:
     """Zigzag mapping of a 32-bit int, ``(n << 1) xor (n >> 31)`` over 32 bits, as a non-negative long."""
     b = n.cast("bigint")

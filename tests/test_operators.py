@@ -37,3 +37,24 @@ def test_conform_schema_defaults_and_drops(spark):
     assert [tuple(r) for r in out.collect()] == [("k", 3, False), ("k", None, False)]
     with pytest.raises(ValueError):
         conform_schema(df.drop("signalscalefactor"), reader)
+
+
+def test_keyed_sink_round_trip_batch_and_stream(spark, tmp_path):
+    from factorflow.sources.sinks import write_keyed
+    from factorflow.sources.tables import read_changelog, read_signals
+    import datetime as dt
+
+    t = dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc)
+    rows = [(1, "a", t, t, 1, 2), (2, None, t, t, None, None), (2, None, t, t, None, None)]
+    changes = [(1, "a", t, t, 3, False), (2, "a", t, t, None, True), (3, None, t, t, 1, False)]
+    src, log = str(tmp_path / "readings"), str(tmp_path / "changes")
+    write_keyed(spark.createDataFrame(rows, schemas.READINGS), src)
+    write_keyed(spark.createDataFrame(changes, schemas.FACTOR_CHANGES), log)
+    naive = t.replace(tzinfo=None)
+    expected = [(s, k, naive, naive, a, b) for s, k, _, _, a, b in rows]
+    assert sorted(map(tuple, read_signals(spark, src).collect()), key=repr) == sorted(expected, key=repr)
+    # Tombstones are kept, null keys skipped.
+    assert sorted(r["seq"] for r in read_changelog(spark, log).collect()) == [1, 2]
+    q = write_keyed(read_signals(spark, src, streaming=True), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
