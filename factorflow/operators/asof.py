@@ -56,6 +56,10 @@ DEFAULT_RIGHT_COLUMNS = {
 DEFAULT_BROADCAST_ROWS = 500_000
 # The interval plan is used only while no (key, bucket) holds more intervals than this.
 DEFAULT_MAX_CANDIDATES = 32
+# Keys whose changes are dense get a finer interval bucket, about this many intervals each.
+DEFAULT_INTERVALS_PER_BUCKET = 2
+# At most this many keys get their own width (the table is broadcast).
+DEFAULT_MAX_DENSE_KEYS = 200_000
 # Bucket width bounds, and the target number of left rows of the hottest key per bucket.
 MIN_BUCKET_MICROS = 1_000_000
 DEFAULT_ROWS_PER_BUCKET = 200_000
@@ -85,23 +89,29 @@ def asof_join(left: DataFrame, changes: DataFrame, *, key: str = "key", time: st
         out = _window_join(left, changes, key, time, right_columns, how)
         return out.dropDuplicates([distinct_on]) if distinct_on else out
     lo, hi_excl, width = _left_profile(left, key, time, bucket_micros)
+    if strategy == "sweep":
+        return _sweep_join(left, changes, key, time, right_columns, how, width, distinct_on)
     if strategy in ("interval", "auto"):
-        exploded = _exploded_intervals(changes, lo, hi_excl, width)
-        if strategy == "interval":
-            n = exploded.agg(F.sum(F.size(F.col("_buckets"))).alias("n")).first()["n"] or 0
-            small = n <= broadcast_rows
-            return _interval_join(left, exploded, key, time, right_columns, how, width, small, distinct_on)
+        clipped = _clipped_intervals(changes, lo, hi_excl)
+        default = int(bucket_micros or MICROS_PER_HOUR)
+        widths = _dense_key_widths(clipped, default)
+        if widths is None:
+            if strategy == "auto":
+                return _sweep_join(left, changes, key, time, right_columns, how, width, distinct_on)
+            widths = clipped.sparkSession.createDataFrame([], "key string, _w bigint")
+        exploded = _with_buckets(clipped, widths, default)
         # Size the exploded intervals without exploding them; count the densest bucket only when small.
         n = exploded.agg(F.sum(F.size(F.col("_buckets"))).alias("n")).first()["n"] or 0
+        if strategy == "interval":
+            return _interval_join(left, exploded, widths, default, key, time, right_columns, how,
+                                  n <= broadcast_rows, distinct_on)
         dense = 0
         if n <= broadcast_rows:
             dense = (exploded.select("key", F.explode("_buckets").alias("_bucket")).groupBy("key", "_bucket").count()
                      .agg(F.max("count")).first()[0] or 0)
         if "valid_to" in right_columns or (n <= broadcast_rows and dense <= max_candidates):
-            return _interval_join(left, exploded, key, time, right_columns, how, width, n <= broadcast_rows,
-                                  distinct_on)
-        return _sweep_join(left, changes, key, time, right_columns, how, width, distinct_on)
-    if strategy == "sweep":
+            return _interval_join(left, exploded, widths, default, key, time, right_columns, how,
+                                  n <= broadcast_rows, distinct_on)
         return _sweep_join(left, changes, key, time, right_columns, how, width, distinct_on)
     raise ValueError(f"unknown strategy {strategy!r}")
 
@@ -126,23 +136,45 @@ def _left_profile(left, key, time, bucket_micros):
     return lo, hi_excl, int(min(MICROS_PER_HOUR, max(MIN_BUCKET_MICROS, width)))
 
 
-def _exploded_intervals(changes, lo, hi_excl, bucket_micros):
-    """Validity intervals (tombstones included) clipped to ``[lo, hi_excl)``, with the array of buckets each overlaps."""
+def _clipped_intervals(changes, lo, hi_excl):
+    """Validity intervals (tombstones included) clipped to ``[lo, hi_excl)`` as epoch micros ``_start``/``_end``."""
     intervals = validity_intervals(changes, keep_tombstones=True)
     start = F.greatest(F.unix_micros("valid_from"), F.lit(lo))
     end = F.least(F.coalesce(F.unix_micros("valid_to"), F.lit(hi_excl)), F.lit(hi_excl))
-    width = F.lit(bucket_micros)
-    clipped = intervals.withColumn("_start", start).withColumn("_end", end).where(F.col("_start") < F.col("_end"))
-    return clipped.withColumn(
+    return intervals.withColumn("_start", start).withColumn("_end", end).where(F.col("_start") < F.col("_end"))
+
+
+def _dense_key_widths(clipped, default_width, per_bucket=DEFAULT_INTERVALS_PER_BUCKET,
+                      max_keys=DEFAULT_MAX_DENSE_KEYS):
+    """Finer bucket widths for keys whose factor changes often, so each bucket holds about
+    ``per_bucket`` intervals; other keys keep ``default_width``.
+
+    A key needs its own width only when it has more than ``per_bucket`` intervals per default
+    bucket, so the table has at most (intervals / per_bucket) rows; it is counted before it is
+    broadcast, and ``None`` is returned above ``max_keys``.
+    """
+    per_key = clipped.groupBy("key").agg(F.count("*").alias("_n"), F.min("_start").alias("_lo"),
+                                         F.max("_end").alias("_hi"))
+    width = F.greatest(F.lit(MIN_BUCKET_MICROS), ((F.col("_hi") - F.col("_lo")) * per_bucket / F.col("_n")).cast("bigint"))
+    dense = per_key.select("key", width.alias("_w")).where(F.col("_w") < F.lit(default_width))
+    if dense.count() > max_keys:
+        return None
+    return dense
+
+
+def _with_buckets(clipped, widths, default_width):
+    """Intervals with the array of buckets (of their key's width) they overlap."""
+    w = F.coalesce(F.col("_w"), F.lit(default_width))
+    return clipped.join(F.broadcast(widths), "key", "left").withColumn(
         "_buckets",
         F.sequence(
-            ((F.col("_start") - F.pmod("_start", width)) / width).cast("bigint"),
-            ((F.col("_end") - 1 - F.pmod(F.col("_end") - 1, width)) / width).cast("bigint"),
+            ((F.col("_start") - F.pmod("_start", w)) / w).cast("bigint"),
+            ((F.col("_end") - 1 - F.pmod(F.col("_end") - 1, w)) / w).cast("bigint"),
         ),
-    )
+    ).drop("_w")
 
 
-def _interval_join(left, intervals, key, time, right_columns, how, bucket_micros, broadcast, distinct_on):
+def _interval_join(left, intervals, widths, default_width, key, time, right_columns, how, broadcast, distinct_on):
     exploded = intervals.withColumn("_bucket", F.explode("_buckets"))
     right = exploded.select(
         F.col("key").alias("_r_key"), F.col("_bucket").alias("_r_bucket"),
@@ -152,16 +184,20 @@ def _interval_join(left, intervals, key, time, right_columns, how, bucket_micros
     if broadcast:
         right = F.broadcast(right)
 
-    lb = left.withColumn("_l_bucket", bucket_index(time, bucket_micros))
+    # Each left row uses its key's bucket width (the dense-key table is small and counted).
+    lw = left.join(F.broadcast(widths.withColumnRenamed("key", "_w_key")), F.col(key) == F.col("_w_key"), "left")
+    m = F.unix_micros(time)
+    w = F.coalesce(F.col("_w"), F.lit(default_width))
+    lb = lw.withColumn("_l_bucket", ((m - F.pmod(m, w)) / w).cast("bigint")).drop("_w", "_w_key")
     cond = (
         (lb[key] == right["_r_key"]) & (lb["_l_bucket"] == right["_r_bucket"])
         & (lb[time] >= right["_r_from"]) & (right["_r_to"].isNull() | (lb[time] < right["_r_to"]))
     )
     joined = lb.join(right, cond, how)
     if distinct_on:
-        # Copies share key and time, hence bucket: deduplicating on (key, bucket, id)
-        # reuses the join's partitioning when it shuffles.
-        joined = joined.dropDuplicates([key, "_l_bucket", distinct_on])
+        # Copies share key and time, hence bucket: after a shuffled join, deduplicating on
+        # (key, bucket, id) reuses its partitioning; after a broadcast join the id alone is cheapest.
+        joined = joined.dropDuplicates([distinct_on] if broadcast else [key, "_l_bucket", distinct_on])
     out_cols = [F.col(c) for c in left.columns] + [F.col(f"_r_{dst}").alias(dst) for dst in right_columns.values()]
     return joined.select(*out_cols)
 
