@@ -305,3 +305,29 @@ SELECT coalesce(s.seq, t.seq) AS seq,
 FROM t FULL OUTER JOIN s ON t.seq = s.seq
 WHERE t.seq IS NULL OR s.seq IS NULL OR t.temp IS DISTINCT FROM s.temp OR t.pressure IS DISTINCT FROM s.pressure
 """.format(live=SCALE_READINGS_LIVE_SQL, replay=REPLAY_SCALED_HISTORY_SQL)
+
+
+def divergence_by_key(diff: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per key: usable readings, how many the live join and the replay treat differently, and the share."""
+    usable = readings.where(F.col("key").isNotNull() & (F.col("temp").isNotNull() | F.col("pressure").isNotNull()))
+    per_key = usable.dropDuplicates(["seq"]).groupBy("key").agg(F.count("*").alias("readings"))
+    diverging = diff.where(F.col("key").isNotNull()).groupBy("key").agg(F.count("*").alias("diverging"))
+    return (per_key.join(diverging, "key", "inner")
+            .withColumn("share", F.col("diverging") / F.col("readings"))
+            .select("key", "readings", "diverging", "share"))
+
+
+def replay_divergence_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank keys by how many readings the live arrival-order join scales differently from the
+    record-time replay, to find the sensors whose late or out-of-order data hurts most."""
+    diff = asof_vs_arrival_diff(spark, tables_dir)
+    return divergence_by_key(diff, tables.read_readings(spark, tables_dir))
+
+
+REPLAY_DIVERGENCE_BY_KEY_SQL = """
+WITH d AS ({diff}),
+u AS (SELECT key, count(DISTINCT seq) AS readings FROM readings
+      WHERE key IS NOT NULL AND (temp IS NOT NULL OR pressure IS NOT NULL) GROUP BY key),
+g AS (SELECT key, count(*) AS diverging FROM d WHERE key IS NOT NULL GROUP BY key)
+SELECT u.key, u.readings, g.diverging, g.diverging / u.readings AS share FROM u JOIN g ON u.key = g.key
+""".format(diff=ASOF_VS_ARRIVAL_DIFF_SQL)
