@@ -53,7 +53,8 @@ class Staged:
         self.offer(None, None)
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait for a streaming query started on staged input to consume it, re-raising its failure."""
     pl.await_all([query])
 
 
@@ -61,7 +62,7 @@ def scale_readings_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale each arriving reading by the factor its key holds at that moment, into an appended output."""
     st = Staged(spark, tables_dir, "scale_readings_live")
     st.offer_all()
-    _run(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt")))
+    run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt")))
     return spark.read.parquet(st.path("out")).select(*SCALED_COLUMNS)
 
 
@@ -73,7 +74,7 @@ def enrich_readings_on_arrival(spark: SparkSession, tables_dir: str) -> DataFram
     changes = read_changelog(spark, st.landing("factor_changes"), streaming=True)
     q = (pl.live_enriched(signals, changes).writeStream.format("parquet").option("checkpointLocation", st.path("ckpt"))
          .trigger(availableNow=True).start(st.path("out")))
-    _run(q)
+    run_to_end(q)
     return spark.read.parquet(st.path("out")).select(
         "key", "ts", "seq", "temp", "pressure", "signalscalefactor", "factor_seq")
 
@@ -98,9 +99,9 @@ def resume_scaled_stream(spark: SparkSession, tables_dir: str, cuts=DEFAULT_ROUN
     st = Staged(spark, tables_dir, "resume_scaled_stream")
     for lower, upper in pl.round_bounds(list(cuts)):
         st.offer(lower, upper)
-        _run(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt")))
+        run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt")))
     # A final start with no new input must add nothing.
-    _run(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt")))
+    run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt")))
     return spark.read.parquet(st.path("out")).select(*SCALED_COLUMNS)
 
 
@@ -123,7 +124,7 @@ def dedup_readings_stream(spark: SparkSession, tables_dir: str, cuts=DEFAULT_ROU
     for lower, upper in pl.round_bounds(list(cuts)):
         st.offer(lower, upper)
         stream = pl.dedup_stream(read_signals(spark, st.landing("readings"), streaming=True))
-        _run(stream.writeStream.format("parquet").option("checkpointLocation", st.path("ckpt"))
+        run_to_end(stream.writeStream.format("parquet").option("checkpointLocation", st.path("ckpt"))
              .trigger(availableNow=True).start(st.path("out")))
     return spark.read.parquet(st.path("out")).select("seq", "key", "ts", "ingested_at", "temp", "pressure")
 
@@ -146,7 +147,7 @@ def maintain_factor_table_stream(spark: SparkSession, tables_dir: str, cuts=DEFA
         st.offer(lower, upper)
         changes = read_changelog(spark, st.landing("factor_changes"), streaming=True)
         last = last_change_by_key(changes, ["key", "signalscalefactor", "seq", "ts", "deleted"])
-        _run(last.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", st.path("ckpt"))
+        run_to_end(last.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", st.path("ckpt"))
              .trigger(availableNow=True).start())
     return spark.read.parquet(table).select("key", "signalscalefactor", "seq", "ts")
 
@@ -155,7 +156,7 @@ def latest_scaled_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-value table of the newest scaled reading per key, fed by the live scaled stream."""
     st = Staged(spark, tables_dir, "latest_scaled_by_key")
     st.offer_all()
-    _run(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("scaled"), st.path("ckpt")))
+    run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("scaled"), st.path("ckpt")))
     table = st.path("table")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -164,7 +165,7 @@ def latest_scaled_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled = spark.readStream.schema(spark.read.parquet(st.path("scaled")).schema).parquet(st.path("scaled"))
     newest = scaled.groupBy("key").agg(
         F.max_by(F.struct("ts", "seq", "temp", "pressure"), F.struct("ingested_at", "seq")).alias("_n"))
-    _run(newest.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", st.path("ckpt2"))
+    run_to_end(newest.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", st.path("ckpt2"))
          .trigger(availableNow=True).start())
     return spark.read.parquet(table).select("key", "_n.ts", "_n.seq", "_n.temp", "_n.pressure")
 
@@ -178,10 +179,10 @@ def scaled_window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """
     st = Staged(spark, tables_dir, "scaled_window_stats_stream")
     st.offer_all()
-    _run(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("scaled"), st.path("ckpt")))
+    run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("scaled"), st.path("ckpt")))
     scaled = spark.readStream.schema(spark.read.parquet(st.path("scaled")).schema).parquet(st.path("scaled"))
     stats = window_stats(scaled.withWatermark("ts", WINDOW_LATENESS))
-    _run(stats.writeStream.format("parquet").outputMode("append").option("checkpointLocation", st.path("ckpt2"))
+    run_to_end(stats.writeStream.format("parquet").outputMode("append").option("checkpointLocation", st.path("ckpt2"))
          .trigger(availableNow=True).start(st.path("windows")))
     emitted = spark.read.parquet(st.path("windows"))
     remaining = window_stats(spark.read.parquet(st.path("scaled"))).join(
@@ -220,7 +221,7 @@ def scale_stream_static_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
         scaled.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     signals = pl.dedup_stream(read_signals(spark, st.landing("readings"), streaming=True))
-    _run(signals.writeStream.foreachBatch(scale_batch).option("checkpointLocation", st.path("ckpt"))
+    run_to_end(signals.writeStream.foreachBatch(scale_batch).option("checkpointLocation", st.path("ckpt"))
          .trigger(availableNow=True).start())
     return spark.read.parquet(out).select(*SCALED_COLUMNS)
 
