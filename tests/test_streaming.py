@@ -99,3 +99,28 @@ def test_batched_live_join_matches_stateful_join(spark, sf001):
                                                 st.path("out"), st.path("state"), st.path("ckpt"))])
     out = ab.read_batched_output(spark, st.path("out")).select("key", "ts", "seq", "temp", "pressure")
     assert_same(out, sf001, live.SCALE_READINGS_LIVE_SQL)
+
+
+def test_framed_live_scaling_matches_typed_live_scaling(spark, sf001):
+    from factorflow.operators import frames as fr
+    from factorflow.plans import frames as pf
+    from factorflow.sources import tables
+
+    registry = pf.registry_of(spark, sf001)
+    sig, fac = tables.read_signal_frames(spark, sf001), tables.read_factor_frames(spark, sf001)
+    bad = pf.bad_frames({"signal_frames": sig, "factor_frames": fac}, registry)
+    good_sig = sig.join(bad.where("log = 'signal_frames'").select("seq"), "seq", "left_anti")
+    good_fac = fac.join(bad.where("log = 'factor_frames'").select("seq"), "seq", "left_anti")
+    framed = landing.scale_frames_live_from(spark, good_sig, good_fac, registry)
+    decoded = fr.decode_frames(framed.withColumn("ingested_at", F.col("ts")), registry, schemas.READER_SIGNALS)
+    got = {r["seq"]: (bytes(r["key"]), r["temp"], r["pressure"]) for r in decoded.collect()}
+
+    root = tempfile.mkdtemp(prefix="typed-live-")
+    pf.decode_signal_frames_strict(good_sig, registry).write.parquet(f"{root}/readings")
+    pf.decode_factor_frames_strict(good_fac, registry).write.parquet(f"{root}/changes")
+    pl.await_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
+    expected = {r["seq"]: (r["key"], r["temp"], r["pressure"]) for r in spark.read.parquet(f"{root}/out").collect()}
+    assert got.keys() == expected.keys() and got
+    for seq, (key_bytes, t, p) in got.items():
+        assert key_bytes.decode("utf-8", "replace") == expected[seq][0]
+        assert (t, p) == expected[seq][1:]
