@@ -21,7 +21,6 @@ from factorflow.session import fresh_path, work_path
 from factorflow.sources import tables
 from factorflow.sources.tables import read_changelog, read_signals
 from factorflow.streaming import pipelines as pl
-from factorflow.streaming.live_join import join_stream
 
 UTC = dt.timezone.utc
 DEFAULT_ROUND_CUTS = (dt.datetime(2026, 4, 8, tzinfo=UTC), dt.datetime(2026, 4, 10, tzinfo=UTC))
