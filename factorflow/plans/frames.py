@@ -232,3 +232,27 @@ def check_schema_compatibility(spark: SparkSession, tables_dir: str) -> DataFram
     """Whether each registered writer schema's records can be read, and which fields default or drop."""
     return compatibility(tables.read_writer_schemas(spark, tables_dir))
 
+
+
+CHECK_SCHEMA_COMPATIBILITY_SQL = """
+WITH w AS (
+  SELECT schema_id, subject,
+    regexp_extract(json_extract_string(schema_json, '$.name'), '([^.]*)$', 1) AS rec,
+    coalesce(json_extract_string(schema_json, '$.fields[*].name'), []) AS names,
+    coalesce(json_extract_string(schema_json, '$.fields[*].type'), []) AS types
+  FROM writer_schemas
+), r AS (
+  SELECT *, CASE WHEN rec IN ('Signals', 'Metadata') THEN rec END AS reader,
+    CASE rec WHEN 'Signals' THEN ['temp', 'pressure'] WHEN 'Metadata' THEN ['signalscalefactor'] END AS rnames
+  FROM w
+)
+SELECT schema_id, subject, reader,
+  CASE WHEN reader = 'Signals' THEN coalesce(list_contains(names, 'temp') AND types[list_position(names, 'temp')] = 'int'
+                                    AND list_contains(names, 'pressure') AND types[list_position(names, 'pressure')] = 'int', false)
+       WHEN reader = 'Metadata' THEN coalesce(NOT list_contains(names, 'signalscalefactor')
+                                    OR types[list_position(names, 'signalscalefactor')] = 'int', false)
+       ELSE false END AS readable,
+  CASE WHEN reader IS NOT NULL THEN list_sort(list_filter(rnames, lambda x: NOT list_contains(names, x))) END AS defaulted,
+  CASE WHEN reader IS NOT NULL THEN list_sort(list_filter(names, lambda x: NOT list_contains(rnames, x))) END AS skipped
+FROM r
+"""

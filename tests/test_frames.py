@@ -163,6 +163,9 @@ def test_reencode_keeps_schema_101_frames_byte_for_byte(spark, sf001):
 
 
 def test_schema_compatibility(spark, sf001):
+    from tests.util import assert_same
+
+    assert_same(pf.check_schema_compatibility(spark, sf001), sf001, pf.CHECK_SCHEMA_COMPATIBILITY_SQL)
     rows = {r["schema_id"]: r for r in pf.check_schema_compatibility(spark, sf001).collect()}
     assert [k for k, r in rows.items() if not r["readable"]] == [107]
     assert rows[103]["defaulted"] == ["signalscalefactor"]
