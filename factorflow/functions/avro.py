@@ -48,9 +48,14 @@ def frame_header_hex(schema_id: int) -> str:
 
 
 def encode_int_record(schema_id: int, fields: list[Column]) -> Column:
-    """Framed value of a record of ``int`` fields in writer order; null if every field is null."""
+    """Framed value of a record of ``int`` fields in writer order.
+
+    Null when any field is null: an Avro ``int`` has no null, and a frame
+    missing a field would be truncated. A null reading (both fields null) is
+    therefore a null value, as in the log itself.
+    """
     body = F.concat(F.lit(frame_header_hex(schema_id)), *[avro_int_hex(c) for c in fields])
-    any_value = fields[0].isNotNull()
+    complete = fields[0].isNotNull()
     for c in fields[1:]:
-        any_value = any_value | c.isNotNull()
-    return F.when(any_value, F.unhex(body))
+        complete = complete & c.isNotNull()
+    return F.when(complete, F.unhex(body))

@@ -20,7 +20,7 @@ from factorflow.functions.text import is_valid_utf8, utf8_text
 from factorflow.functions.timefn import utc_date
 from factorflow.operators import frames as fr
 from factorflow.operators.dedup import distinct_records
-from factorflow.plans.replay import replay_scaled
+from factorflow.plans.replay import REPLAY_SCALED_HISTORY_SQL, replay_scaled
 from factorflow.session import work_path
 from factorflow.sources import tables
 from factorflow.sources.sinks import write_table
@@ -256,3 +256,27 @@ SELECT schema_id, subject, reader,
   CASE WHEN reader IS NOT NULL THEN list_sort(list_filter(names, lambda x: NOT list_contains(rnames, x))) END AS skipped
 FROM r
 """
+
+
+def _avro_int_hex_sql(column: str) -> str:
+    """DuckDB text of the hex of an Avro int (zigzag, then base-128 varint, low group first)."""
+    z = f"(xor(CAST({column} AS BIGINT) * 2, CAST({column} AS BIGINT) >> 31) & 4294967295)"
+    parts = []
+    for j in range(5):
+        byte = f"(({z} >> {7 * j}) & 127) | (CASE WHEN ({z} >> {7 * (j + 1)}) > 0 THEN 128 ELSE 0 END)"
+        present = "true" if j == 0 else f"({z} >> {7 * j}) > 0"
+        parts.append(f"CASE WHEN {present} THEN lpad(hex({byte}), 2, '0') ELSE '' END")
+    return " || ".join(parts)
+
+
+_FRAME_VALUE_SQL = (f"CASE WHEN temp IS NULL OR pressure IS NULL THEN NULL ELSE unhex('0000000065' || "
+                    f"{_avro_int_hex_sql('temp')} || {_avro_int_hex_sql('pressure')}) END")
+
+ENCODE_READING_FRAMES_SQL = f"""
+SELECT seq, encode(key) AS key, {_FRAME_VALUE_SQL} AS value, ts
+FROM (SELECT DISTINCT seq, key, ts, temp, pressure FROM readings)
+"""
+
+PUBLISH_SCALED_FRAMES_SQL = f"""
+SELECT encode(key) AS key, ts, seq, {_FRAME_VALUE_SQL} AS value FROM ({REPLAY_SCALED_HISTORY_SQL})
+"""

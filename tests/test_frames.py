@@ -170,3 +170,11 @@ def test_schema_compatibility(spark, sf001):
     assert [k for k, r in rows.items() if not r["readable"]] == [107]
     assert rows[103]["defaulted"] == ["signalscalefactor"]
     assert rows[105]["skipped"] == ["note"]
+
+
+def test_encoders_match_sql(spark, data_root):
+    from tests.util import assert_same
+
+    odd = f"{data_root}/odd"
+    assert_same(pf.encode_reading_frames(spark, odd), odd, pf.ENCODE_READING_FRAMES_SQL)
+    assert_same(pf.publish_scaled_frames(spark, odd), odd, pf.PUBLISH_SCALED_FRAMES_SQL)
