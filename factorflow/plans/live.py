@@ -186,9 +186,10 @@ def scaled_window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFram
     emitted = spark.read.parquet(st.path("windows"))
     remaining = window_stats(spark.read.parquet(st.path("scaled"))).join(
         emitted.select("key", "window_start"), ["key", "window_start"], "left_anti")
-    remaining.write.mode("append").parquet(st.path("windows"))
-    return spark.read.parquet(st.path("windows")).select(
-        "key", "window_start", "window_end", "readings", "temp_sum", "pressure_sum")
+    # The stream's folder is listed through its sink log, so the closing windows go to a folder of their own.
+    remaining.write.mode("overwrite").parquet(st.path("windows_at_end"))
+    columns = ["key", "window_start", "window_end", "readings", "temp_sum", "pressure_sum"]
+    return emitted.select(*columns).unionByName(spark.read.parquet(st.path("windows_at_end")).select(*columns))
 
 
 def window_stats(scaled: DataFrame) -> DataFrame:
@@ -331,3 +332,12 @@ u AS (SELECT key, count(DISTINCT seq) AS readings FROM readings
 g AS (SELECT key, count(*) AS diverging FROM d WHERE key IS NOT NULL GROUP BY key)
 SELECT u.key, u.readings, g.diverging, g.diverging / u.readings AS share FROM u JOIN g ON u.key = g.key
 """.format(diff=ASOF_VS_ARRIVAL_DIFF_SQL)
+
+# With the input offered in one round no reading is late, so every reading is counted.
+SCALED_WINDOW_STATS_STREAM_SQL = """
+WITH s AS ({live})
+SELECT key, to_timestamp((epoch_us(ts) // 60000000) * 60) AS window_start,
+       to_timestamp((epoch_us(ts) // 60000000) * 60 + 60) AS window_end,
+       count(*) AS readings, sum(temp)::BIGINT AS temp_sum, sum(pressure)::BIGINT AS pressure_sum
+FROM s GROUP BY ALL
+""".format(live=SCALE_READINGS_LIVE_SQL)
