@@ -115,3 +115,30 @@ def test_sample_is_reproducible_and_proportional(spark, sf001):
     for r in readings.where(F.col("key").isNotNull()).dropDuplicates(["seq"]).groupBy("key").count().collect():
         n = r["count"]
         assert abs(kept.get(r["key"], 0) - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9) + 1
+
+
+def test_near_miss_keys_match_brute_force(spark, data_root):
+    from factorflow.functions.text import normalize_key_py
+
+    odd = f"{data_root}/odd"
+    _, readings = duck(odd, "SELECT key, count(DISTINCT seq) FROM readings WHERE key IS NOT NULL GROUP BY key")
+    _, changes = duck(odd, "SELECT DISTINCT key FROM factor_changes WHERE key IS NOT NULL")
+    factor_keys = {k for (k,) in changes}
+    expected = {(rk, fk, n) for rk, n in readings if rk not in factor_keys
+                for fk in factor_keys if normalize_key_py(rk) == normalize_key_py(fk)}
+    got = {(r["reading_key"], r["factor_key"], r["readings"]) for r in key_reports.near_miss_keys(spark, odd).collect()}
+    assert got == expected and got
+
+
+def test_frame_key_problems_decode_like_python(spark, data_root):
+    from factorflow.plans import frames
+
+    sf01 = f"{data_root}/sf0.1"
+    rows = frames.validate_frame_keys(spark, sf01).collect()
+    invalid = [r for r in rows if r["problem"] == "invalid_utf8"]
+    assert invalid
+    for r in invalid:
+        assert r["decoded"] == bytes.fromhex(r["key_hex"]).decode("utf-8", "replace")
+    for r in rows:
+        if r["problem"] == "null_key":
+            assert r["decoded"] is None and r["key_hex"] is None
