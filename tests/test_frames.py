@@ -178,3 +178,53 @@ def test_encoders_match_sql(spark, data_root):
     odd = f"{data_root}/odd"
     assert_same(pf.encode_reading_frames(spark, odd), odd, pf.ENCODE_READING_FRAMES_SQL)
     assert_same(pf.publish_scaled_frames(spark, odd), odd, pf.PUBLISH_SCALED_FRAMES_SQL)
+
+
+def _py_int_varint(n):
+    z = ((n << 1) ^ (n >> 31)) & 0xFFFFFFFF
+    out = bytearray()
+    while True:
+        b = z & 0x7F
+        z >>= 7
+        out.append(b | (0x80 if z else 0))
+        if not z:
+            return bytes(out)
+
+
+def test_usage_and_reencoding_match_reference_decoder(spark, data_root):
+    from collections import Counter
+
+    odd = f"{data_root}/odd"
+    registry = pf.registry_of(spark, odd)
+    usage = Counter()
+    for log, reader in (("signal_frames", schemas.READER_SIGNALS), ("factor_frames", schemas.READER_METADATA)):
+        seen = {}
+        for r in tables.read_table(spark, odd, log).collect():
+            seen[r["seq"]] = r
+        for r in seen.values():
+            value = None if r["value"] is None else bytes(r["value"])
+            reason, _ = reference_decode(value, registry, reader)
+            sid = int.from_bytes(value[1:5], "big") if value is not None and len(value) >= 5 and value[0] == 0 else None
+            day = r["ingested_at"].date()
+            usage[(log, day, sid)] += 1
+            usage[(log, day, sid, "frames")] += 1
+            usage[(log, day, sid, "null")] += value is None
+            usage[(log, day, sid, "bad")] += reason is not None
+    got = pf.frame_schema_usage(spark, odd).collect()
+    assert len(got) == len([k for k in usage if len(k) == 3])
+    for r in got:
+        k = (r["log"], r["day"], r["schema_id"])
+        assert (r["frames"], r["null_values"], r["malformed"]) == (
+            usage[k + ("frames",)], usage[k + ("null",)], usage[k + ("bad",)]), k
+
+    expected = {}
+    for r in tables.read_signal_frames(spark, odd).collect():
+        value = None if r["value"] is None else bytes(r["value"])
+        reason, vals = reference_decode(value, registry, schemas.READER_SIGNALS)
+        if reason is None:
+            framed = None if value is None else (
+                bytes.fromhex("0000000065") + _py_int_varint(vals["temp"]) + _py_int_varint(vals["pressure"]))
+            expected[r["seq"]] = framed
+    got = {r["seq"]: (None if r["value"] is None else bytes(r["value"])) for r in
+           pf.reencode_signal_frames(spark, odd).collect()}
+    assert got == expected
