@@ -228,3 +228,29 @@ def test_usage_and_reencoding_match_reference_decoder(spark, data_root):
     got = {r["seq"]: (None if r["value"] is None else bytes(r["value"])) for r in
            pf.reencode_signal_frames(spark, odd).collect()}
     assert got == expected
+
+
+def test_landed_tables_match_reference_decoder(spark, data_root):
+    from factorflow.plans import landing
+
+    odd = f"{data_root}/odd"
+    registry = pf.registry_of(spark, odd)
+    for log, reader, job in (("signal_frames", schemas.READER_SIGNALS, landing.land_signal_frames),
+                             ("factor_frames", schemas.READER_METADATA, landing.land_factor_frames)):
+        expected = {}
+        for r in tables.read_table(spark, odd, log).collect():
+            value = None if r["value"] is None else bytes(r["value"])
+            reason, vals = reference_decode(value, registry, reader)
+            if reason is None:
+                key = None if r["key"] is None else bytes(r["key"]).decode("utf-8", "replace")
+                if log == "signal_frames":
+                    expected[r["seq"]] = (key, vals["temp"], vals["pressure"])
+                else:
+                    expected[r["seq"]] = (key, vals["signalscalefactor"], value is None)
+        landed = job(spark, odd).collect()
+        assert len(landed) == len(expected)
+        if log == "signal_frames":
+            got = {r["seq"]: (r["key"], r["temp"], r["pressure"]) for r in landed}
+        else:
+            got = {r["seq"]: (r["key"], r["signalscalefactor"], r["deleted"]) for r in landed}
+        assert got == expected, log
