@@ -10,14 +10,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorflow.llm import exact_dedup, packing, quality, secrets, simhash
+from factorflow.llm import exact_dedup, packing, secrets, simhash, text_quality
 from factorflow.llm.tables import read_documents, release, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality model, learnt from the labelled ones, rejects."""
-    model = quality.train(read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.keep_good(docs, model)
+    model = text_quality.train(read_documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return text_quality.keep_good(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
