@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def distinct_records(df: DataFrame, offset: str = "seq") -> DataFrame:
-    """One row per record offset, all columns unchanged."""
-    return df.dropDuplicates([offset])
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record offset, all columns unchanged.
+
+    Copies are equal in every column, so whole rows are compared: Spark hashes
+    them, where keeping the first row of an offset would sort twice.
+    """
+    return df.distinct()

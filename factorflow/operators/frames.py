@@ -124,9 +124,9 @@ def _header(value: Column):
 # length in one step. Bytes after the last field are ignored.
 _BODY_READ = """
 aggregate(_av_types,
-  named_struct('pos', 5, 'ok', true, 'vals', CAST(array() AS ARRAY<BIGINT>)),
+  named_struct('pos', CAST(5 AS BIGINT), 'ok', true, 'vals', CAST(array() AS ARRAY<BIGINT>)),
   (s, t) -> IF(NOT s.ok, s, element_at(transform(
-    array(regexp_extract(substr(_av_hex, 2 * s.pos + 1, 20), '^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])', 1)),
+    array(regexp_extract(substr(_av_hex, CAST(2 * s.pos + 1 AS INT), 20), '^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])', 1)),
     d -> element_at(transform(
       array(named_struct(
         'c', CAST(length(d) div 2 AS INT),
@@ -147,9 +147,9 @@ aggregate(_av_types,
           'ok', v.c > 0 AND (v.c < 10 OR v.last <= 1),
           'vals', concat(s.vals, array(shiftrightunsigned(v.u, 1) ^ (-(v.u & 1)))))
         ELSE named_struct(
-          'pos', s.pos + v.c + CAST(shiftrightunsigned(v.u, 1) ^ (-(v.u & 1)) AS INT),
+          'pos', s.pos + v.c + IF((shiftrightunsigned(v.u, 1) ^ (-(v.u & 1))) BETWEEN 0 AND _av_n, shiftrightunsigned(v.u, 1), 0),
           'ok', v.c > 0 AND (v.c < 10 OR v.last <= 1) AND (shiftrightunsigned(v.u, 1) ^ (-(v.u & 1))) >= 0
-                AND s.pos + v.c + (shiftrightunsigned(v.u, 1) ^ (-(v.u & 1))) <= _av_n,
+                AND (shiftrightunsigned(v.u, 1) ^ (-(v.u & 1))) <= _av_n - s.pos - v.c,
           'vals', concat(s.vals, array(CAST(NULL AS BIGINT))))
       END), 1)), 1)))
 """
@@ -214,18 +214,16 @@ def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
     return out.drop(*[c for c in out.columns if c.startswith("_av_")])
 
 
-def fail_on_malformed(decoded: DataFrame, log: str, columns: list[str]) -> DataFrame:
+def fail_on_malformed(decoded: DataFrame, log: str) -> DataFrame:
     """Stop the job at a malformed frame, with an error naming its offset and reason.
 
-    The check is folded into the given output columns rather than added as a
-    filter: a filter could be pushed below other operators or pruned away,
-    while any consumer that reads or filters on these columns evaluates it.
+    The check is a filter on every row, so that counting or selecting any columns
+    runs it too. The random number, never below zero, keeps Spark from moving
+    the filter to rows that an earlier step removes.
     """
     message = F.concat(F.lit(f"malformed frame in {log}: seq="), F.col("seq").cast("string"),
                        F.lit(" reason="), F.col("reason"))
-    bad = F.col("reason").isNotNull()
-    checked = {c: F.when(bad, F.raise_error(message)).otherwise(F.col(c)) for c in columns}
-    return decoded.withColumns(checked)
+    return decoded.where(F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.rand(0) >= 0))
 
 
 def encode_readings(readings: DataFrame, schema_id: int = 101) -> DataFrame:

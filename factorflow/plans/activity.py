@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pandas as pd
 
@@ -13,7 +14,7 @@ from factorflow.functions.timefn import MICROS_PER_HOUR, bucket_index, utc_hour
 from factorflow.operators.asof import asof_join
 from factorflow.operators.dedup import distinct_records
 from factorflow.operators.neighbors import with_neighbor
-from factorflow.session import ship_package
+from factorflow.session import checkpointed, ship_package
 from factorflow.sources import tables
 
 DEFAULT_SESSION_GAP = dt.timedelta(minutes=30)
@@ -40,7 +41,7 @@ def sessions(readings: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP) -> Da
     starts = with_prev.where(
         F.col("_prev").isNull() | ((F.unix_micros("ts") - F.unix_micros(F.col("_prev.ts"))) > F.lit(gap_us))
     ).select("key", "ts", "seq", F.lit(None).cast("int").alias("signalscalefactor"), F.lit(False).alias("deleted"))
-    starts = starts.dropDuplicates(["key", "ts"]).checkpoint()
+    starts = checkpointed(starts.dropDuplicates(["key", "ts"]))
     attached = asof_join(keyed, starts, how="inner", strategy="sweep", distinct_on="seq",
                          right_columns={"valid_from": "session_start"})
     return attached.groupBy("key", "session_start").agg(F.max("ts").alias("session_end"), F.count("*").alias("readings"))
@@ -107,21 +108,22 @@ def _misra_gries(counters: int):
     return run
 
 
-def heavy_keys(readings: DataFrame, share: float = DEFAULT_HEAVY_SHARE, counters: int = 4000) -> DataFrame:
+def heavy_keys(readings: DataFrame, share: float = DEFAULT_HEAVY_SHARE) -> DataFrame:
     """Keys sending at least ``share`` of all reading rows, with estimated counts, in one bounded pass.
 
     One pass over the readings builds a Misra-Gries summary per task (memory
-    bounded by ``counters``), the summaries merge by key, and the merged table
+    bounded by four counters per ``1 / share``), the summaries merge by key, and the merged table
     (at most ``counters`` rows per task) is checkpointed so the total and the
     candidates are read from it rather than from the readings again. Estimates
     undercount by at most N/(counters + 1); a key is reported when its estimate
     reaches ``share * N - N/(counters + 1)``, so every key at or above the share
-    appears and none below half of it does while N/(counters + 1) < share/2.
+    appears and none below half of it does.
     """
+    counters = max(4000, math.ceil(4 / share))
     schema = "key string, cnt long, total boolean"
     ship_package(readings.sparkSession)
     parts = readings.select("key").mapInPandas(_misra_gries(counters), schema)
-    merged = parts.groupBy("key", "total").agg(F.sum("cnt").alias("cnt")).checkpoint()
+    merged = checkpointed(parts.groupBy("key", "total").agg(F.sum("cnt").alias("cnt")))
     n = merged.where(F.col("total")).agg(F.sum("cnt").alias("n")).first()["n"] or 0
     threshold = share * n - n / (counters + 1)
     return merged.where(~F.col("total") & (F.col("cnt") >= F.lit(threshold))).select(

@@ -21,7 +21,7 @@ from factorflow.functions.timefn import utc_date
 from factorflow.operators import frames as fr
 from factorflow.operators.dedup import distinct_records
 from factorflow.plans.replay import REPLAY_SCALED_HISTORY_SQL, replay_scaled
-from factorflow.session import work_path
+from factorflow.session import fresh_path, work_path
 from factorflow.sources import tables
 from factorflow.sources.sinks import write_table
 
@@ -55,14 +55,13 @@ CHANGE_COLUMNS = ["seq", "key", "ts", "ingested_at", "signalscalefactor", "delet
 
 def decode_signal_frames_strict(frames: DataFrame, registry: dict[int, fr.WriterSchema]) -> DataFrame:
     """Decode framed readings, failing the job on the first malformed frame."""
-    checked = fr.fail_on_malformed(decode_signals(frames, registry), "signal_frames", ["seq", "key", "temp", "pressure"])
+    checked = fr.fail_on_malformed(decode_signals(frames, registry), "signal_frames")
     return checked.select(*SIGNAL_COLUMNS)
 
 
 def decode_factor_frames_strict(frames: DataFrame, registry: dict[int, fr.WriterSchema]) -> DataFrame:
     """Decode framed factor changes, failing the job on the first malformed frame."""
-    checked = fr.fail_on_malformed(decode_factors(frames, registry), "factor_frames",
-                                   ["seq", "key", "signalscalefactor", "deleted"])
+    checked = fr.fail_on_malformed(decode_factors(frames, registry), "factor_frames")
     return checked.select(*CHANGE_COLUMNS)
 
 
@@ -176,6 +175,28 @@ def publish_scaled_frames(spark: SparkSession, tables_dir: str, output: str | No
     return spark.read.parquet(batch).select("key", "ts", "seq", "value")
 
 
+def compare_round_trip(decoded: DataFrame, scaled: DataFrame) -> DataFrame:
+    """Per ``seq``, the record as decoded from an output log and how it compares with the scaled reading.
+
+    ``outcome`` is ``missing`` (from the log), ``extra`` (only there), ``repeated``,
+    ``different`` or ``equal``.
+    """
+    fields = ["key", "ts", "temp", "pressure"]
+    log = decoded.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"), *[F.min(c).alias(c) for c in fields])
+    meant = scaled.select("seq", F.struct(*fields).alias("meant"))
+    equal = F.struct(*fields).eqNullSafe(F.col("meant"))
+    outcome = (F.when(F.col("copies").isNull(), "missing").when(F.col("meant").isNull(), "extra").when(F.col("copies") > 1, "repeated")
+               .when(~equal, "different").otherwise("equal"))
+    return log.join(meant, "seq", "full_outer").select("seq", *fields, outcome.alias("outcome"))
+
+
+def scaled_frames_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the output log end to end: publish the replay as frames, read and decode them again, compare every record."""
+    scaled = replay_scaled(tables.read_readings(spark, tables_dir), tables.read_factor_changes(spark, tables_dir))
+    log = write_table(publish_scaled(scaled).withColumn("ingested_at", F.col("ts")), fresh_path(spark, "scaled_frames_round_trip"))
+    return compare_round_trip(decode_signals(log, registry_of(spark, tables_dir)), scaled)
+
+
 def replay_from_frames(signal_frames: DataFrame, factor_frames: DataFrame,
                        registry: dict[int, fr.WriterSchema]) -> DataFrame:
     """Decode both raw logs (failing on a malformed frame) and replay them in record time."""

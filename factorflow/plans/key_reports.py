@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factorflow.functions.text import normalize_key
 from factorflow.operators.dedup import distinct_records
-from factorflow.session import ship_package
+from factorflow.session import checkpointed, ship_package
 from factorflow.sources import tables
 
 DEFAULT_TOP_K = 20
@@ -37,8 +37,7 @@ def reading_counts(readings: DataFrame) -> DataFrame:
 def top_keys(readings: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` keys with most readings and their share of all distinct readings."""
     # One row per key (null included), checkpointed so the total and the top-k read it, not the readings.
-    counts = distinct_records(readings.select("seq", "key")).groupBy("key").agg(
-        F.count("*").alias("readings")).checkpoint()
+    counts = checkpointed(distinct_records(readings.select("seq", "key")).groupBy("key").agg(F.count("*").alias("readings")))
     total = counts.agg(F.sum("readings")).first()[0] or 0
     # Top-k is taken per partition and merged, so only k rows reach the ranking step.
     top = counts.where(F.col("key").isNotNull()).orderBy(F.desc("readings"), F.asc("key")).limit(k)

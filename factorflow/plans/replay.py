@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from factorflow.functions.arith import exact_product, mul_int32, overflows_int32
 from factorflow.operators.asof import asof_join
 from factorflow.operators.changelog import latest_by_key
+from factorflow.operators.dedup import distinct_records
 from factorflow.operators.scale import drop_unjoinable, scale_columns
-from factorflow.session import work_path
+from factorflow.session import checkpointed, work_path
 from factorflow.sources import tables
 from factorflow.sources.sinks import write_table
 
@@ -37,13 +38,11 @@ def replay_scaled(readings: DataFrame, changes: DataFrame, strategy: str = "inte
 
 def scale_latest(readings: DataFrame, changes: DataFrame) -> DataFrame:
     """Scale every usable reading by its key's current factor, whatever the times."""
-    current = latest_by_key(changes).select("key", "signalscalefactor")
-    usable = drop_unjoinable(readings).select(*READING_COLUMNS)
-    # One row per key on the right: small tables are broadcast by Spark's size check, otherwise a
-    # hot key on the left is split by adaptive skew handling. Copies share their key, so
-    # deduplicating on (key, seq) after the join reuses a shuffled join's partitioning.
-    joined = usable.join(current, "key", "inner").dropDuplicates(["key", "seq"])
-    return scale_columns(joined).select(*READING_COLUMNS)
+    # One row per key, stored, and copies dropped first: both sides then reach the join in shuffles of
+    # their own, where Spark can split a hot key. Small factor tables are broadcast by its size check.
+    current = checkpointed(latest_by_key(changes).select("key", "signalscalefactor"))
+    usable = distinct_records(drop_unjoinable(readings).select(*READING_COLUMNS))
+    return scale_columns(usable.join(current, "key")).select(*READING_COLUMNS)
 
 
 def overflows(enriched: DataFrame) -> DataFrame:

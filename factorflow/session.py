@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_base(spark: SparkSession) -> str:
@@ -24,10 +24,18 @@ def checkpoint_base(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
     else:
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="factorflow-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the session's checkpoint folder."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A stable folder for a job's output tables under the checkpoint folder."""
     return "/".join([checkpoint_base(spark), "factorflow", *parts])
@@ -38,9 +46,6 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-_SHIPPED: set[int] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers that run its pandas functions.
 
@@ -52,12 +57,11 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     sc = spark.sparkContext
-    marker = id(sc._jsc)
-    if marker in _SHIPPED:
+    if getattr(sc, "_factorflow_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="factorflow-pkg-")
     archive = shutil.make_archive(os.path.join(staging, "factorflow"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
-    _SHIPPED.add(marker)
+    sc._factorflow_shipped = True

@@ -51,7 +51,10 @@ def scale_batch(batch: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame
     """(scaled readings of one micro-batch, factors held after it) from tagged rows and the held table."""
     readings = drop_unjoinable(batch.where(F.col("_side") == 1)).select(
         "key", "ts", "seq", "ingested_at", "temp", "pressure")
-    changes = batch.where(F.col("_side") == 0).select(*HELD_COLUMNS)
+    # A change below the offset its key holds (a copy of an older one, say) changes nothing.
+    known = held.select("key", F.col("seq").alias("held_seq"))
+    changes = (batch.where(F.col("_side") == 0).select(*HELD_COLUMNS).join(known, "key", "left")
+               .where(F.col("held_seq").isNull() | (F.col("seq") >= F.col("held_seq"))).drop("held_seq"))
     carried = held.withColumn("ingested_at", F.lit(_BEFORE_ANY_ARRIVAL).cast("timestamp"))
     # The as-of join orders changes by ``ts``: here that is their landing time.
     arrivals = changes.unionByName(carried).withColumn("ts", F.col("ingested_at"))
@@ -61,7 +64,7 @@ def scale_batch(batch: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame
     last = (changes.unionByName(held).groupBy("key")
             .agg(F.max_by(F.struct(*HELD_COLUMNS[1:]), F.struct("ingested_at", "seq")).alias("_h"))
             .select("key", *[F.col(f"_h.{c}").alias(c) for c in HELD_COLUMNS[1:]]))
-    return scaled, last.where(~F.col("deleted"))
+    return scaled, last  # tombstones stay, with their offsets
 
 
 def scale_pipeline_batched(spark: SparkSession, signals_source: str, changelog_source: str, sink: str, state: str,

@@ -6,13 +6,14 @@ seq)`` and keeps the held change ``(factor, seq)`` in Spark's state store
 between micro-batches and across restarts:
 
 * a change applies unless its ``seq`` is below the held one's;
-* a tombstone clears the key (its state is removed);
+* a tombstone clears the key; its ``seq`` stays, so that a copy of an older
+  change cannot bring the factor back;
 * a reading with a held factor yields one row; other readings yield nothing;
 * later changes never revise rows already emitted.
 
 Only the factor is attached here; the multiplication runs afterwards in the
-JVM. The state is one small row per live key and has no timeout: a factor
-stays valid until replaced.
+JVM. The state is one small row per key that ever had a factor, without a
+timeout: a factor stays valid until replaced.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ JOINED = T.StructType([
 HELD = T.StructType([
     T.StructField("factor", T.IntegerType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("live", T.BooleanType()),
 ])
 
 _TAGGED_COLUMNS = ["key", "_side", "seq", "ts", "ingested_at", "temp", "pressure", "signalscalefactor", "deleted"]
@@ -68,8 +70,7 @@ def _walk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["ingested_at", "_side", "seq"], kind="mergesort", ignore_index=True)
     if state.exists:
-        factor, held_seq = state.get
-        held = True
+        factor, held_seq, held = state.get
     else:
         held, factor, held_seq = False, None, None
     initial = (held, factor, held_seq)
@@ -83,18 +84,16 @@ def _walk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     states = []
     for p in change_pos:
         s = int(seqs[p])
-        if not (held and s < held_seq):
+        if held_seq is None or s >= held_seq:
             if bool(deleted[p]):
-                held, factor, held_seq = False, None, None
+                held, factor, held_seq = False, None, s
             else:
                 f = factors[p]
                 held, factor, held_seq = True, (None if pd.isna(f) else int(f)), s
         states.append((held, factor, held_seq))
 
-    if held:
-        state.update((factor, held_seq))
-    elif state.exists:
-        state.remove()
+    if held_seq is not None:
+        state.update((factor, held_seq, held))
 
     reading_pos = np.flatnonzero(side == 1)
     if len(reading_pos) == 0:

@@ -21,33 +21,37 @@ from factorflow.operators.scale import scale_columns
 from factorflow.sources.tables import read_changelog, read_signals
 from factorflow.streaming.live_join import join_stream
 
-# Copies of a reading share its landing time, so a copy meets its original
-# within any allowance; the allowance bounds how long seen offsets are kept.
-DEFAULT_REDELIVERY_ALLOWANCE = "1 day"
 SCALED_SINK_COLUMNS = ["key", "ts", "seq", "temp", "pressure", "ingested_at"]
 
 
-def dedup_stream(df: DataFrame, allowance: str = DEFAULT_REDELIVERY_ALLOWANCE) -> DataFrame:
-    """Drop redelivered records (same ``seq``) across micro-batches, with bounded state."""
-    return df.withWatermark("ingested_at", allowance).dropDuplicatesWithinWatermark(["seq"])
+def dedup_stream(df: DataFrame) -> DataFrame:
+    """Drop redelivered records (same ``seq``) across micro-batches, however late they land.
 
+    The state store keeps every offset seen: a watermark would forget old ones,
+    but would also discard new records that land behind it.
+    """
+    return df.dropDuplicates(["seq"])
 
-def live_enriched(signals: DataFrame, changes: DataFrame, allowance: str = DEFAULT_REDELIVERY_ALLOWANCE) -> DataFrame:
+
+def live_enriched(signals: DataFrame, changes: DataFrame) -> DataFrame:
     """Readings joined on arrival with their key's held factor (unscaled)."""
-    return join_stream(dedup_stream(signals, allowance), changes)
+    return join_stream(dedup_stream(signals), changes)
 
 
-def live_scaled(signals: DataFrame, changes: DataFrame, allowance: str = DEFAULT_REDELIVERY_ALLOWANCE) -> DataFrame:
+def live_scaled(signals: DataFrame, changes: DataFrame) -> DataFrame:
     """Readings scaled on arrival by their key's held factor, with their landing time."""
-    return scale_columns(live_enriched(signals, changes, allowance)).select(*SCALED_SINK_COLUMNS)
+    return scale_columns(live_enriched(signals, changes)).select(*SCALED_SINK_COLUMNS)
 
 
 def scale_pipeline(spark: SparkSession, signals_source: str, changelog_source: str, sink: str, checkpoint: str,
-                   query_name: str | None = None, available_now: bool = True,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start read -> join on arrival -> scale -> append, continuously or until the input is consumed."""
-    signals = read_signals(spark, signals_source, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    changes = read_changelog(spark, changelog_source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+                   query_name: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start read -> join on arrival -> scale -> append, continuously or until the input is consumed.
+
+    Every micro-batch takes all that has landed in both logs. Limiting files per
+    micro-batch would let one log run ahead of the other and change the result.
+    """
+    signals = read_signals(spark, signals_source, streaming=True)
+    changes = read_changelog(spark, changelog_source, streaming=True)
     writer = (live_scaled(signals, changes).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if query_name:
