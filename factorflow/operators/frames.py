@@ -218,12 +218,12 @@ def fail_on_malformed(decoded: DataFrame, log: str) -> DataFrame:
     """Stop the job at a malformed frame, with an error naming its offset and reason.
 
     The check is a filter on every row, so that counting or selecting any columns
-    runs it too. The random number, never below zero, keeps Spark from moving
+    runs it too. The random number, which never fails the test, keeps Spark from moving
     the filter to rows that an earlier step removes.
     """
     message = F.concat(F.lit(f"malformed frame in {log}: seq="), F.col("seq").cast("string"),
                        F.lit(" reason="), F.col("reason"))
-    return decoded.where(F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.rand(0) >= 0))
+    return decoded.where(F.when(F.col("reason").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.rand(0) + 1 > 0))
 
 
 def encode_readings(readings: DataFrame, schema_id: int = 101) -> DataFrame:
