@@ -104,10 +104,11 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     _, groups, bitmaps, blocks = _decide(docs)
     digest = free_name(docs, "text_digest")
     split = split_by_filter(docs.withColumn(digest, digest_of(text_or_empty())), bitmaps, blocks, digest)
-    kept = groups.select(F.col("digest").alias(digest), F.col("keep_id").alias(free_name(docs, "keep_id")))
+    kept = groups.select(F.col("digest").alias(free_name(split, "kept_digest")), F.col("keep_id").alias(free_name(split, "kept_id")))
+    # An inner join: Spark would move a semi join below the filter and shuffle every text for it.
     stay = (split.filter("maybe_repeated")
-            .join(kept, (split[digest] == kept[digest]) & split["doc_id"].eqNullSafe(kept[kept.columns[1]]), "left_semi")
-            .dropDuplicates(["doc_id", digest]))
+            .join(kept, (split[digest] == kept[kept.columns[0]]) & split["doc_id"].eqNullSafe(kept[kept.columns[1]]))
+            .drop(*kept.columns).dropDuplicates(["doc_id", digest]))
     return split.filter(~F.col("maybe_repeated")).unionByName(stay).select(*docs.columns)
 
 
