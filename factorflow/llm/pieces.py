@@ -116,7 +116,7 @@ class PieceCache:
     When the newer half is full it becomes the older half, so pieces that keep coming stay known.
     """
 
-    def __init__(self, compute, limit: int = 250_000):
+    def __init__(self, compute, limit: int = 150_000):
         """compute: takes a list of different pieces and returns a value for each."""
         self.compute, self.limit, self.newer, self.older = compute, limit, {}, {}
 

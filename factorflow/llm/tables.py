@@ -40,7 +40,7 @@ def text_or_empty(column: str = "text"):
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterator[pa.RecordBatch], max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose ``text`` column holds about ``max_bytes``, to bound the memory of array work.
 
     A longer text forms a slice of its own.

@@ -28,7 +28,7 @@ RANK = 8
 THRESHOLD = 0.5
 
 #: The model is fitted on at most so many labelled texts, drawn by a hash of their ids.
-SAMPLE_TEXTS = 8000
+SAMPLE_TEXTS = 4000
 EPOCHS = 12
 
 
