@@ -164,7 +164,7 @@ def _rows_of(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray,
 def _anchor_blocks(parts: int, text_parts: int):
     """First digit, on whole texts: packed anchors for each part, and replies to copies inside a block."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, 4 << 20):
             block = block.filter(pa.compute.greater_equal(pa.compute.binary_length(block.column("text")), WINDOW))
             for at in range(0, block.num_rows, 1 << 16):
                 some = block.slice(at, 1 << 16)
