@@ -108,18 +108,18 @@ def _misra_gries(counters: int):
     return run
 
 
-def heavy_keys(readings: DataFrame, share: float = DEFAULT_HEAVY_SHARE) -> DataFrame:
+def heavy_keys(readings: DataFrame, share: float = DEFAULT_HEAVY_SHARE, counters: int | None = None) -> DataFrame:
     """Keys sending at least ``share`` of all reading rows, with estimated counts, in one bounded pass.
 
     One pass over the readings builds a Misra-Gries summary per task (memory
-    bounded by four counters per ``1 / share``), the summaries merge by key, and the merged table
+    bounded by ``counters``, by default at least ``4 / share``), the summaries merge by key, and the merged table
     (at most ``counters`` rows per task) is checkpointed so the total and the
     candidates are read from it rather than from the readings again. Estimates
     undercount by at most N/(counters + 1); a key is reported when its estimate
     reaches ``share * N - N/(counters + 1)``, so every key at or above the share
     appears and none below half of it does.
     """
-    counters = max(4000, math.ceil(4 / share))
+    counters = counters or max(4000, math.ceil(4 / share))
     schema = "key string, cnt long, total boolean"
     ship_package(readings.sparkSession)
     parts = readings.select("key").mapInPandas(_misra_gries(counters), schema)
