@@ -9,7 +9,6 @@ landing folders, the same queries run continuously.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from factorflow.operators.changelog import last_change_by_key, latest_by_key
 from factorflow.operators.scale import scale_columns
 from factorflow.plans.replay import ENRICH_READINGS_ASOF_SQL, REPLAY_SCALED_HISTORY_SQL, enrich_asof, replay_scaled
-from factorflow.session import fresh_path, work_path
+from factorflow.session import fresh_path
 from factorflow.sources import tables
+from factorflow.sources.sinks import write_table
 from factorflow.sources.tables import read_changelog, read_signals
 from factorflow.streaming import pipelines as pl
 
@@ -57,12 +57,13 @@ def run_to_end(query) -> None:
     pl.await_all([query])
 
 
-def scale_readings_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scale_readings_live(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Scale each arriving reading by the factor its key holds at that moment, into an appended output."""
     st = Staged(spark, tables_dir, "scale_readings_live")
     st.offer_all()
-    run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt")))
-    return spark.read.parquet(st.path("out")).select(*SCALED_COLUMNS)
+    output = output or st.path("out")
+    run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), output, st.path("ckpt")))
+    return spark.read.parquet(output).select(*SCALED_COLUMNS)
 
 
 def enrich_readings_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,11 +72,9 @@ def enrich_readings_on_arrival(spark: SparkSession, tables_dir: str) -> DataFram
     st.offer_all()
     signals = read_signals(spark, st.landing("readings"), streaming=True)
     changes = read_changelog(spark, st.landing("factor_changes"), streaming=True)
-    q = (pl.live_enriched(signals, changes).writeStream.format("parquet").option("checkpointLocation", st.path("ckpt"))
-         .trigger(availableNow=True).start(st.path("out")))
-    run_to_end(q)
-    return spark.read.parquet(st.path("out")).select(
-        "key", "ts", "seq", "temp", "pressure", "signalscalefactor", "factor_seq")
+    columns = ["key", "ts", "seq", "temp", "pressure", "signalscalefactor", "factor_seq"]
+    run_to_end(pl.join_pipeline(signals, changes, st.path("out"), st.path("ckpt"), output=lambda joined: joined.select(*columns)))
+    return spark.read.parquet(st.path("out")).select(*columns)
 
 
 def asof_vs_arrival_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,18 +238,26 @@ def restate_actions(target: DataFrame, source: DataFrame) -> DataFrame:
         "temp", "pressure")
 
 
-def restate_scaled_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the record-time replay into the live output; return the actions applied."""
-    live_out = scale_readings_live(spark, tables_dir)
+def merge_actions(table: str, actions: DataFrame, staged: str) -> None:
+    """Apply stored actions to the live output at ``table``, by ``seq``.
+
+    Rows that no action names keep their micro-batch folder; inserted and updated
+    rows go to ``batch=-1``. The merged rows are complete in ``staged`` before the table is replaced.
+    """
+    spark = actions.sparkSession
+    kept = spark.read.parquet(table).select(*SCALED_COLUMNS, "batch").join(actions.select("seq"), "seq", "left_anti")
+    changed = actions.where(F.col("action") != "delete").select(*SCALED_COLUMNS, F.lit(-1).alias("batch"))
+    merged = write_table(kept.unionByName(changed), staged)
+    write_table(merged, table, ["batch"])
+
+
+def restate_scaled_history(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the record-time replay into the stored live output; return the actions applied."""
+    output = output or fresh_path(spark, "restate_scaled_history", "table")
+    live_out = scale_readings_live(spark, tables_dir, output)
     replay = replay_scaled(tables.read_readings(spark, tables_dir), tables.read_factor_changes(spark, tables_dir))
-    actions = restate_actions(live_out, replay)
-    staged = work_path(spark, "restate_scaled_history", uuid.uuid4().hex)
-    actions.write.parquet(f"{staged}/actions")
-    applied = spark.read.parquet(f"{staged}/actions")
-    # Apply: keep target rows untouched by any action, then add inserted and updated rows.
-    kept = live_out.join(applied.select("seq"), "seq", "left_anti")
-    merged = kept.unionByName(applied.where(F.col("action") != "delete").select(*SCALED_COLUMNS))
-    merged.write.parquet(f"{staged}/table")
+    applied = write_table(restate_actions(live_out, replay), fresh_path(spark, "restate_scaled_history", "actions"))
+    merge_actions(output, applied, fresh_path(spark, "restate_scaled_history", "merged"))
     return applied.select("seq", "action", "key", "ts", "temp", "pressure")
 
 

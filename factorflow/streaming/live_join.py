@@ -1,127 +1,81 @@
 """Live stream-table join: each arriving reading gets the factor its key holds at that moment.
 
-Both logs are read as streams and tagged; per key, a stateful function walks
-the micro-batch in arrival order ``(ingested_at, changes before readings,
-seq)`` and keeps the held change ``(factor, seq)`` in Spark's state store
-between micro-batches and across restarts:
+Both logs are read as streams and tagged, and each micro-batch is joined as a
+whole in arrival order ``(ingested_at, changes before readings, seq)``:
 
-* a change applies unless its ``seq`` is below the held one's;
-* a tombstone clears the key; its ``seq`` stays, so that a copy of an older
+* a change applies unless its ``seq`` is below one that its key had before;
+* a tombstone clears the key; its ``seq`` stays held, so that a copy of an older
   change cannot bring the factor back;
 * a reading with a held factor yields one row; other readings yield nothing;
 * later changes never revise rows already emitted.
 
-Only the factor is attached here; the multiplication runs afterwards in the
-JVM. The state is one small row per key that ever had a factor, without a
-timeout: a factor stays valid until replaced.
+The lookup is the bucketed as-of join over landing time, so a key with very many
+readings is spread over many tasks. What each key holds after a micro-batch is a
+table of one row per key, stored as a version that the next micro-batch starts from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from factorflow.session import ship_package
+from factorflow.functions.timefn import MICROS_PER_HOUR, bucket_index
+from factorflow.operators.asof import asof_join
+from factorflow.operators.scale import drop_unjoinable
 
-JOINED = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("ingested_at", T.TimestampType()),
-    T.StructField("temp", T.IntegerType()),
-    T.StructField("pressure", T.IntegerType()),
-    T.StructField("signalscalefactor", T.IntegerType()),
-    T.StructField("factor_seq", T.LongType()),
-    T.StructField("key_bytes", T.BinaryType()),
-])
-
-HELD = T.StructType([
-    T.StructField("factor", T.IntegerType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("live", T.BooleanType()),
-])
-
-_TAGGED_COLUMNS = ["key", "_side", "seq", "ts", "ingested_at", "temp", "pressure", "signalscalefactor", "deleted"]
+HELD = "key string, signalscalefactor int, seq bigint, ingested_at timestamp, deleted boolean"
+HELD_COLUMNS = ["key", "signalscalefactor", "seq", "ingested_at", "deleted"]
+_BEFORE_ANY_ARRIVAL = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def tag_inputs(signals: DataFrame, changes: DataFrame) -> DataFrame:
     """Union of readings (side 1) and changes (side 0) with a common layout.
 
     A reading's raw key bytes travel along when the readings carry a
-    ``key_bytes`` column (decoded raw logs), so outputs can keep them.
+    ``key_bytes`` column (decoded raw logs), so outputs can keep them. Rows that
+    can never join are left out.
     """
     key_bytes = F.col("key_bytes") if "key_bytes" in signals.columns else F.lit(None).cast("binary")
-    s = signals.select("key", F.lit(1).alias("_side"), "seq", "ts", "ingested_at", "temp", "pressure",
-                       F.lit(None).cast("int").alias("signalscalefactor"), F.lit(None).cast("boolean").alias("deleted"),
-                       key_bytes.alias("key_bytes"))
-    c = changes.select("key", F.lit(0).alias("_side"), "seq", "ts", "ingested_at",
-                       F.lit(None).cast("int").alias("temp"), F.lit(None).cast("int").alias("pressure"),
-                       "signalscalefactor", "deleted", F.lit(None).cast("binary").alias("key_bytes"))
+    s = drop_unjoinable(signals).select(
+        "key", F.lit(1).alias("_side"), "seq", "ts", "ingested_at", "temp", "pressure",
+        F.lit(None).cast("int").alias("signalscalefactor"), F.lit(None).cast("boolean").alias("deleted"),
+        key_bytes.alias("key_bytes"))
+    c = changes.where(F.col("key").isNotNull()).select(
+        "key", F.lit(0).alias("_side"), "seq", "ts", "ingested_at",
+        F.lit(None).cast("int").alias("temp"), F.lit(None).cast("int").alias("pressure"),
+        "signalscalefactor", "deleted", F.lit(None).cast("binary").alias("key_bytes"))
     return s.unionByName(c)
 
 
-def _walk(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["ingested_at", "_side", "seq"], kind="mergesort", ignore_index=True)
-    if state.exists:
-        factor, held_seq, held = state.get
-    else:
-        held, factor, held_seq = False, None, None
-    initial = (held, factor, held_seq)
-
-    side = pdf["_side"].to_numpy()
-    seqs = pdf["seq"].to_numpy()
-    deleted = pdf["deleted"].to_numpy()
-    factors = pdf["signalscalefactor"].to_numpy()
-    change_pos = np.flatnonzero(side == 0)
-    # Changes are few next to readings: apply them in order, recording the state after each.
-    states = []
-    for p in change_pos:
-        s = int(seqs[p])
-        if held_seq is None or s >= held_seq:
-            if bool(deleted[p]):
-                held, factor, held_seq = False, None, s
-            else:
-                f = factors[p]
-                held, factor, held_seq = True, (None if pd.isna(f) else int(f)), s
-        states.append((held, factor, held_seq))
-
-    if held_seq is not None:
-        state.update((factor, held_seq, held))
-
-    reading_pos = np.flatnonzero(side == 1)
-    if len(reading_pos) == 0:
-        return
-    # State in force for each reading: after the last change that precedes it, else the initial state.
-    table = [initial] + states
-    idx = np.searchsorted(change_pos, reading_pos)
-    picked = [table[i] for i in idx]
-    readings = pdf.iloc[reading_pos].reset_index(drop=True)
-    has = np.fromiter((h for h, _, _ in picked), dtype=bool, count=len(picked))
-    readings["signalscalefactor"] = pd.array([f for _, f, _ in picked], dtype="Int32")
-    readings["factor_seq"] = pd.array([q for _, _, q in picked], dtype="Int64")
-    out = readings[has].drop_duplicates("seq")
-    if len(out):
-        yield out[["key", "ts", "seq", "ingested_at", "temp", "pressure", "signalscalefactor", "factor_seq",
-                   "key_bytes"]].astype(
-            {"temp": "Int32", "pressure": "Int32"})
-
-
-def join_stream(signals: DataFrame, changes: DataFrame) -> DataFrame:
-    """Readings with the factor their key holds on arrival (streaming or batch inputs).
-
-    Readings with a null key or a null value, and changes with a null key, are
-    dropped before the stateful step, which sees only rows that can matter.
+def applied_changes(changes: DataFrame, held: DataFrame) -> DataFrame:
+    """The changes that take effect: none with a ``seq`` below that of an earlier arrival of its key.
+
+    The highest earlier ``seq`` is found per key and hour of landing, and carried from hour to hour.
+    """
+    dealt = changes.withColumn("_hour", bucket_index("ingested_at", MICROS_PER_HOUR))
+    earlier_hours = Window.partitionBy("key").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = dealt.groupBy("key", "_hour").agg(F.max("seq").alias("_top")).select(
+        "key", "_hour", F.max("_top").over(earlier_hours).alias("_carried"))
+    earlier = Window.partitionBy("key", "_hour").orderBy("ingested_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (dealt.withColumn("_inside", F.max("seq").over(earlier)).join(carried, ["key", "_hour"])
+              .join(held.select("key", F.col("seq").alias("_held")), "key", "left"))
+    highest = F.greatest("_inside", "_carried", "_held")
+    return ranked.where(highest.isNull() | (F.col("seq") >= highest)).select(*changes.columns)
+
+
+def join_batch(batch: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(readings of one micro-batch with their factor, what each key holds afterwards) from tagged rows.
+
+    The readings gain ``signalscalefactor`` and ``factor_seq``.
     """
-    usable_signals = signals.where(F.col("key").isNotNull() & (F.col("temp").isNotNull() | F.col("pressure").isNotNull()))
-    usable_changes = changes.where(F.col("key").isNotNull())
-    tagged = tag_inputs(usable_signals, usable_changes)
-    ship_package(signals.sparkSession)
-    return tagged.groupBy("key").applyInPandasWithState(
-        _walk, JOINED, HELD, "append", GroupStateTimeout.NoTimeout)
+    readings = batch.where(F.col("_side") == 1).select("key", "ts", "seq", "ingested_at", "temp", "pressure", "key_bytes")
+    changes = batch.where(F.col("_side") == 0).select(*HELD_COLUMNS)
+    carried = held.withColumn("ingested_at", F.lit(_BEFORE_ANY_ARRIVAL).cast("timestamp"))
+    # The as-of join orders changes by ``ts``: here that is their landing time.
+    arrivals = applied_changes(changes, held).unionByName(carried).withColumn("ts", F.col("ingested_at"))
+    matched = asof_join(readings, arrivals, time="ingested_at", distinct_on="seq", right_columns={
+        "signalscalefactor": "signalscalefactor", "seq": "factor_seq", "deleted": "deleted"})
+    after = changes.unionByName(held).groupBy("key").agg(F.max_by(F.struct(*HELD_COLUMNS[1:]), "seq").alias("_h"))
+    return matched.where(~F.col("deleted")).drop("deleted"), after.select("key", "_h.*")

@@ -1,16 +1,17 @@
 """Continuous pipelines: read both logs as streams, join on arrival, scale, write; restartable.
 
-A pipeline's progress, join state and output belong to its checkpoint, so a
-stopped pipeline restarts where it left off with its held factors intact, and
-several pipelines can consume the same inputs independently. Inputs are
-Parquet landing folders that new files are appended to; the output is a file
-sink, which is exactly-once together with the checkpoint.
+A pipeline's progress and held factors belong to its checkpoint, so a stopped
+pipeline restarts where it left off, and several pipelines can consume the same
+inputs independently. Inputs are landing folders that new Parquet files are
+appended to, or any opened streams with the same columns. The output is a folder
+with one subfolder for each micro-batch, which a repeated micro-batch replaces, or
+a function that stores a micro-batch anywhere else.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorflow.operators.scale import scale_columns
 from factorflow.sources.tables import read_changelog, read_signals
-from factorflow.streaming.live_join import join_stream
+from factorflow.streaming.live_join import HELD, join_batch, tag_inputs
 
 SCALED_SINK_COLUMNS = ["key", "ts", "seq", "temp", "pressure", "ingested_at"]
 
@@ -33,32 +34,56 @@ def dedup_stream(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
-def live_enriched(signals: DataFrame, changes: DataFrame) -> DataFrame:
-    """Readings joined on arrival with their key's held factor (unscaled)."""
-    return join_stream(dedup_stream(signals), changes)
+def scaled_output(joined: DataFrame) -> DataFrame:
+    """Readings scaled by their factor, with their landing time."""
+    return scale_columns(joined).select(*SCALED_SINK_COLUMNS)
 
 
-def live_scaled(signals: DataFrame, changes: DataFrame) -> DataFrame:
-    """Readings scaled on arrival by their key's held factor, with their landing time."""
-    return scale_columns(live_enriched(signals, changes)).select(*SCALED_SINK_COLUMNS)
+def join_pipeline(signals: DataFrame, changes: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str,
+                  output: Callable[[DataFrame], DataFrame] = scaled_output, query_name: str | None = None,
+                  available_now: bool = True) -> StreamingQuery:
+    """Start joining two opened streams on arrival and storing the joined readings.
 
+    signals, changes: streams with the columns of readings and of factor changes.
+    sink: an output folder, or a function of a micro-batch's rows and its number. After a
+    failure it may get the same number again, with the same rows, and must not store them twice.
+    output: makes the stored rows from readings with ``signalscalefactor`` and ``factor_seq``.
+    """
+    held_path = f"{checkpoint}/held_factors/version="
 
-def scale_pipeline(spark: SparkSession, signals_source: str, changelog_source: str, sink: str, checkpoint: str,
-                   query_name: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start read -> join on arrival -> scale -> append, continuously or until the input is consumed.
+    def into_folder(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    Every micro-batch takes all that has landed in both logs. Limiting files per
-    micro-batch would let one log run ahead of the other and change the result.
-    """
-    signals = read_signals(spark, signals_source, streaming=True)
-    changes = read_changelog(spark, changelog_source, streaming=True)
-    writer = (live_scaled(signals, changes).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+    store = sink if callable(sink) else into_folder
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        held = spark.read.schema(HELD).parquet(f"{held_path}{batch_id - 1}") if batch_id else spark.createDataFrame([], HELD)
+        batch.persist()  # several jobs read it
+        try:
+            joined, held_after = join_batch(batch, held)
+            store(output(joined), batch_id)
+            held_after.write.mode("overwrite").parquet(f"{held_path}{batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = tag_inputs(dedup_stream(signals), changes).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
+    return writer.start()
+
+
+def scale_pipeline(spark: SparkSession, signals_source: str, changelog_source: str, sink: str | Callable[[DataFrame, int], None],
+                   checkpoint: str, query_name: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start read -> join on arrival -> scale -> store over two landing folders, continuously or until they are consumed.
+
+    Every micro-batch takes all that has landed in both logs. Limiting files per
+    micro-batch would let one log run ahead of the other and change the result.
+    """
+    return join_pipeline(read_signals(spark, signals_source, streaming=True), read_changelog(spark, changelog_source, streaming=True),
+                         sink, checkpoint, query_name=query_name, available_now=available_now)
 
 
 @dataclass

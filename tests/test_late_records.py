@@ -10,9 +10,9 @@ from factorflow import schemas
 from factorflow.operators import frames as fr
 from factorflow.plans import frames as pf
 from factorflow.plans import landing
-from factorflow.sources.tables import read_signals
-from factorflow.streaming import arrival_batches as ab
+from factorflow.sources.tables import read_changelog, read_signals
 from factorflow.streaming import pipelines as pl
+from factorflow.streaming.live_join import HELD, join_batch, tag_inputs
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -35,8 +35,7 @@ def test_a_record_that_lands_days_late_comes_out_once(spark):
     assert sorted(r["seq"] for r in spark.read.parquet(f"{root}/out").collect()) == [0, 1, 2]
 
 
-@pytest.mark.parametrize("batched", [False, True])
-def test_a_copy_of_an_old_change_does_not_undo_a_tombstone(spark, batched):
+def test_a_copy_of_an_old_change_does_not_undo_a_tombstone(spark):
     root = tempfile.mkdtemp(prefix="tombstone-")
     old = (0, "a", day(0), day(0), 5, False)
     rounds = [([old], [(0, "a", day(1), day(1), 1, 1)]), ([(1, "a", day(2), day(2), None, True)], [(1, "a", day(3), day(3), 1, 1)]),
@@ -44,13 +43,32 @@ def test_a_copy_of_an_old_change_does_not_undo_a_tombstone(spark, batched):
     for changes, readings in rounds:
         land(spark, changes, schemas.FACTOR_CHANGES, f"{root}/changes")
         land(spark, readings, schemas.READINGS, f"{root}/readings")
-        start = ((lambda *a: ab.scale_pipeline_batched(spark, *a, f"{root}/out", f"{root}/state", f"{root}/ckpt")) if batched
-                 else (lambda *a: pl.scale_pipeline(spark, *a, f"{root}/out", f"{root}/ckpt")))
-        pl.await_all([start(f"{root}/readings", f"{root}/changes")])
-    out = ab.read_batched_output(spark, f"{root}/out") if batched else spark.read.parquet(f"{root}/out")
+        pl.await_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
+    out = spark.read.parquet(f"{root}/out")
     assert [(r["seq"], r["temp"]) for r in out.collect()] == [(0, 5)]
 
 
+def test_a_change_below_the_held_offset_is_ignored(spark):
+    changes = [(5, "a", day(0), day(0), 5, False), (3, "a", day(0), day(1), 3, False), (4, "a", day(0), day(1), 4, True),
+               (6, "a", day(0), day(3), 6, False), (2, "a", day(0), day(3), 2, False)]
+    tagged = tag_inputs(spark.createDataFrame([(i, "a", day(0), day(i), 1, 1) for i in range(5)], schemas.READINGS),
+                        spark.createDataFrame(changes, schemas.FACTOR_CHANGES))
+    joined, held = join_batch(tagged, spark.createDataFrame([], HELD))
+    assert {r["seq"]: r["factor_seq"] for r in joined.collect()} == {0: 5, 1: 5, 2: 5, 3: 6, 4: 6}
+    assert [(r["signalscalefactor"], r["seq"]) for r in held.collect()] == [(6, 6)]
+
+
+def test_opened_streams_into_a_function_that_stores_rows(spark):
+    root, stored = tempfile.mkdtemp(prefix="opened-"), {}
+    for n in range(2):  # stopped and started again in between
+        land(spark, [(n, "a", day(n), day(n), n + 2, False)], schemas.FACTOR_CHANGES, f"{root}/changes")
+        land(spark, [(n, "a", day(n), day(n), 1, None)], schemas.READINGS, f"{root}/readings")
+        pl.await_all([pl.join_pipeline(
+            read_signals(spark, f"{root}/readings", streaming=True), read_changelog(spark, f"{root}/changes", streaming=True),
+            lambda rows, batch_id: stored.update({batch_id: [(r["seq"], r["temp"]) for r in rows.collect()]}), f"{root}/ckpt")])
+    assert stored == {0: [(0, 2)], 1: [(1, 3)]}
+
+
 REGISTRY = {105: fr.WriterSchema(105, "signals", schemas.READER_SIGNALS[0], [("note", "string"), ("temp", "int"), ("pressure", "int")])}
 FRAMES = "seq bigint, key binary, value binary, ts timestamp, ingested_at timestamp"
 

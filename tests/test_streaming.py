@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from factorflow import schemas
 from factorflow.plans import factor_tables as ft
 from factorflow.plans import landing, live
+from factorflow.plans.replay import REPLAY_SCALED_HISTORY_SQL
 from factorflow.streaming import pipelines as pl
 from tests.util import assert_same, rows_of
 
@@ -87,18 +88,10 @@ def test_edge_case_trace_across_restarts(spark):
     assert spark.read.parquet(f"{root}/out").count() == len(got)
 
 
-def test_batched_live_join_matches_stateful_join(spark, sf001):
-    from factorflow.plans.live import Staged
-    from factorflow.streaming import arrival_batches as ab
-
-    st = Staged(spark, sf001, "batched_live_test")
-    for lower, upper in pl.round_bounds([dt.datetime(2026, 4, 8, tzinfo=dt.timezone.utc),
-                                         dt.datetime(2026, 4, 10, tzinfo=dt.timezone.utc)]):
-        st.offer(lower, upper)
-        pl.await_all([ab.scale_pipeline_batched(spark, st.landing("readings"), st.landing("factor_changes"),
-                                                st.path("out"), st.path("state"), st.path("ckpt"))])
-    out = ab.read_batched_output(spark, st.path("out")).select("key", "ts", "seq", "temp", "pressure")
-    assert_same(out, sf001, live.SCALE_READINGS_LIVE_SQL)
+def test_restating_leaves_the_stored_output_equal_to_the_replay(spark, sf0001):
+    table = tempfile.mkdtemp(prefix="restated-") + "/table"
+    assert_same(live.restate_scaled_history(spark, sf0001, table), sf0001, live.RESTATE_SCALED_HISTORY_SQL)
+    assert_same(spark.read.parquet(table).select(*live.SCALED_COLUMNS), sf0001, REPLAY_SCALED_HISTORY_SQL)
 
 
 def test_framed_live_scaling_matches_typed_live_scaling(spark, sf001):
