@@ -16,9 +16,10 @@ cannot be read). A malformed frame gets a reason:
     the body ends early, an ``int`` varint runs past 5 bytes or 32 bits, or the
     writer record's name or a field type does not match the reader
 
-The registry is small by nature (one row per registered schema version); it is
-read once to build one decode expression per schema, so frames decode inside
-the JVM in a single projection.
+A field may also be a union of these types, such as an optional field (null or
+int). The registry is small by nature (one row per registered schema version):
+its resolved fields are joined to the frames by schema id, so the plan is the same
+for any number of schemas and frames decode inside the JVM.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorflow.functions import avro
@@ -54,18 +55,18 @@ def parse_writer_schema(schema_id: int, subject: str, schema_json: str) -> Write
     if not isinstance(doc, dict) or doc.get("type") != "record":
         return WriterSchema(schema_id, subject, None, [], False)
     name = str(doc.get("name", "")).split(".")[-1]
-    fields, supported = [], True
-    for f in doc.get("fields", []):
-        t = f.get("type")
-        if isinstance(t, dict):
-            t = t.get("type")
-        if not isinstance(t, str) or t not in SUPPORTED_TYPES:
-            supported = False
-            t = str(t)
-        fields.append((f.get("name"), t))
+    fields = [(f.get("name"), _type_name(f.get("type"))) for f in doc.get("fields", [])]
+    supported = all(branch in SUPPORTED_TYPES for _, t in fields for branch in t.split("|"))
     return WriterSchema(schema_id, subject, name, fields, supported)
 
 
+def _type_name(avro_type) -> str:
+    """The name of a field's type; the branches of a union are joined by ``|``."""
+    if isinstance(avro_type, list):
+        return "|".join(_type_name(branch) for branch in avro_type)
+    return str(avro_type.get("type") if isinstance(avro_type, dict) else avro_type)
+
+
 def load_registry(writer_schemas: DataFrame) -> dict[int, WriterSchema]:
     """Parse the registry table into writer schemas keyed by id."""
     rows = writer_schemas.select("schema_id", "subject", "schema_json").limit(MAX_REGISTRY_SCHEMAS + 1).collect()
@@ -86,14 +87,21 @@ class Resolution:
 
 
 def resolve(writer: WriterSchema, reader: tuple[str, dict[str, tuple[str, object]]]) -> Resolution:
-    """Resolve a writer schema against a reader record ``(name, {field: (type, default)})``."""
+    """Resolve a writer schema against a reader record ``(name, {field: (type, default)})``.
+
+    A reader type ending in ``?`` is optional: it takes the writer's field of that
+    type, nullable or not, and is null where the writer has none.
+    """
     reader_name, reader_fields = reader
     if writer.record != reader_name:
         return Resolution(False, {}, [], [])
     written = {name: (i, t) for i, (name, t) in enumerate(writer.fields)}
     sources, defaulted, readable = {}, [], writer.supported
     for name, (rtype, default) in reader_fields.items():
-        if name in written:
+        if rtype.endswith("?"):
+            idx, wtype = written.get(name, (None, ""))
+            sources[name] = ("field", idx) if set(wtype.split("|")) - {"null"} == {rtype[:-1]} else ("default", None)
+        elif name in written:
             idx, wtype = written[name]
             if wtype != rtype:
                 readable = False
@@ -115,61 +123,72 @@ def _header(value: Column):
     return h, n, magic_ok, schema_id
 
 
-# The Avro body reader, one step per field of the writer schema (``t`` is the
-# field's type). State: pos = byte offset of the next field, ok = no error so
-# far, vals = decoded varint values (null for other fields). Each step finds
+# The Avro body reader, one step per entry of ``_av_steps``: a field's type, or for a
+# union two steps, ``?`` with its branches and then ``=`` for the branch written.
+# State: pos = byte offset of the next field, ok = no error so far, branch = type
+# named by the last union, vals = per step the number read (for a string or bytes
+# field its length, and ``at`` where it begins; null for other types). Each step finds
 # the varint at ``pos`` with one regular expression over the value's hex text
-# (``d``), reads it once into (c = byte count, u = unsigned value, last = last
-# byte) and advances past the field; a string or bytes field is skipped by its
-# length in one step. Bytes after the last field are ignored.
+# (``d``), reads it once into (c = byte count, z = signed value, fits = it fits 64
+# bits, last = last byte) and advances past the field; a string or bytes field is
+# skipped by its length in one step. Bytes after the last field are ignored.
 _BODY_READ = """
-aggregate(_av_types,
-  named_struct('pos', CAST(5 AS BIGINT), 'ok', true, 'vals', CAST(array() AS ARRAY<BIGINT>)),
-  (s, t) -> IF(NOT s.ok, s, element_at(transform(
+aggregate(coalesce(_av_steps, CAST(array() AS ARRAY<STRING>)),
+  named_struct('pos', CAST(5 AS BIGINT), 'ok', true, 'branch', CAST(NULL AS STRING),
+               'vals', CAST(array() AS ARRAY<STRUCT<n: BIGINT, at: BIGINT>>)),
+  (s, step) -> IF(NOT s.ok, s, element_at(transform(
     array(regexp_extract(substr(_av_hex, CAST(2 * s.pos + 1 AS INT), 20), '^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])', 1)),
-    d -> element_at(transform(
+    d -> element_at(transform(transform(
       array(named_struct(
+        't', IF(step = '=', s.branch, step),
         'c', CAST(length(d) div 2 AS INT),
         'u', aggregate(sequence(0, greatest(length(d) div 2 - 1, 0)), CAST(0 AS BIGINT),
                        (a, j) -> a | shiftleft(CAST(conv(substr(d, 2 * j + 1, 2), 16, 10) AS BIGINT) & 127, 7 * j)),
         'last', CAST(conv(substr(d, greatest(length(d) - 1, 1), 2), 16, 10) AS INT))),
+      r -> named_struct('t', r.t, 'c', r.c, 'z', shiftrightunsigned(r.u, 1) ^ (-(r.u & 1)), 'last', r.last,
+                        'fits', r.c > 0 AND (r.c < 10 OR r.last <= 1))),
       v -> CASE
-        WHEN t IN ('null', 'boolean', 'float', 'double') THEN named_struct(
-          'pos', s.pos + CASE t WHEN 'boolean' THEN 1 WHEN 'float' THEN 4 WHEN 'double' THEN 8 ELSE 0 END,
-          'ok', s.pos + CASE t WHEN 'boolean' THEN 1 WHEN 'float' THEN 4 WHEN 'double' THEN 8 ELSE 0 END <= _av_n,
-          'vals', concat(s.vals, array(CAST(NULL AS BIGINT))))
-        WHEN t = 'int' THEN named_struct(
+        WHEN v.t IN ('null', 'boolean', 'float', 'double') THEN named_struct(
+          'pos', s.pos + CASE v.t WHEN 'boolean' THEN 1 WHEN 'float' THEN 4 WHEN 'double' THEN 8 ELSE 0 END,
+          'ok', s.pos + CASE v.t WHEN 'boolean' THEN 1 WHEN 'float' THEN 4 WHEN 'double' THEN 8 ELSE 0 END <= _av_n,
+          'branch', s.branch,
+          'vals', concat(s.vals, array(named_struct('n', CAST(NULL AS BIGINT), 'at', CAST(NULL AS BIGINT)))))
+        WHEN v.t IN ('int', 'long', 'enum') THEN named_struct(
           'pos', s.pos + v.c,
-          'ok', v.c > 0 AND v.c <= 5 AND (v.c < 5 OR v.last <= 15),
-          'vals', concat(s.vals, array(shiftrightunsigned(v.u, 1) ^ (-(v.u & 1)))))
-        WHEN t IN ('long', 'enum') THEN named_struct(
+          'ok', v.fits AND (v.t <> 'int' OR v.c < 5 OR (v.c = 5 AND v.last <= 15)),
+          'branch', s.branch,
+          'vals', concat(s.vals, array(named_struct('n', v.z, 'at', CAST(NULL AS BIGINT)))))
+        WHEN startswith(v.t, '?') THEN named_struct(
           'pos', s.pos + v.c,
-          'ok', v.c > 0 AND (v.c < 10 OR v.last <= 1),
-          'vals', concat(s.vals, array(shiftrightunsigned(v.u, 1) ^ (-(v.u & 1)))))
+          'ok', v.fits AND v.z BETWEEN 0 AND size(split(v.t, '[|]')) - 1,
+          'branch', get(split(substr(v.t, 2), '[|]'), CAST(least(greatest(v.z, -1), 1000000) AS INT)),
+          'vals', concat(s.vals, array(named_struct('n', v.z, 'at', CAST(NULL AS BIGINT)))))
         ELSE named_struct(
-          'pos', s.pos + v.c + IF((shiftrightunsigned(v.u, 1) ^ (-(v.u & 1))) BETWEEN 0 AND _av_n, shiftrightunsigned(v.u, 1), 0),
-          'ok', v.c > 0 AND (v.c < 10 OR v.last <= 1) AND (shiftrightunsigned(v.u, 1) ^ (-(v.u & 1))) >= 0
-                AND (shiftrightunsigned(v.u, 1) ^ (-(v.u & 1))) <= _av_n - s.pos - v.c,
-          'vals', concat(s.vals, array(CAST(NULL AS BIGINT))))
+          'pos', s.pos + v.c + IF(v.z BETWEEN 0 AND _av_n, v.z, 0),
+          'ok', v.fits AND v.z >= 0 AND v.z <= _av_n - s.pos - v.c,
+          'branch', s.branch,
+          'vals', concat(s.vals, array(named_struct('n', v.z, 'at', s.pos + v.c))))
       END), 1)), 1)))
 """
 
+_RESOLVED = "array<struct<id:bigint,steps:array<string>,readable:boolean,at:array<int>,defaults:array<bigint>>>"
 
-def _body_read(df: DataFrame, registry: dict[int, WriterSchema], sid: str) -> DataFrame:
-    """Read each frame's Avro body with its writer schema into ``_av_body``
-    (struct of next offset, error flag and varint values).
 
-    One ``aggregate`` walks the writer's fields, so the whole decode is a single
-    expression evaluated in the JVM, a few steps per frame whatever its length.
-    """
-    types = None
+def _resolved_registry(spark: SparkSession, registry: dict[int, WriterSchema], reader) -> DataFrame:
+    """Per writer schema: the steps that read its body and, for each reader field, the step holding it or its default."""
+    rows = []
     for w in registry.values():
-        arr = F.array(*[F.lit(t) for _, t in w.fields]) if w.fields else F.array().cast("array<string>")
-        is_w = F.col(sid) == F.lit(w.schema_id)
-        types = F.when(is_w, arr) if types is None else types.when(is_w, arr)
-    types = F.array().cast("array<string>") if types is None else types.otherwise(F.array().cast("array<string>"))
-    df = df.withColumn("_av_types", types)
-    return df.withColumn("_av_body", F.expr(_BODY_READ))
+        steps, value_step = [], []
+        for _, t in w.fields:
+            steps += [f"?{t}", "="] if "|" in t else [t]
+            value_step.append(len(steps))
+        found = resolve(w, reader)
+        sources = [found.sources.get(name, ("default", None)) for name in reader[1]]
+        rows.append({"id": w.schema_id, "steps": steps, "readable": found.readable,
+                     "at": [value_step[ref] if kind == "field" else None for kind, ref in sources],
+                     "defaults": [ref if kind == "default" else None for kind, ref in sources]})
+    resolved = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), _RESOLVED)))
+    return resolved.select(F.col("id").alias("_av_id"), *[F.col(c).alias(f"_av_{c}") for c in ("steps", "readable", "at", "defaults")])
 
 
 def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
@@ -179,37 +198,32 @@ def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
     Adds ``key_text`` (key bytes as UTF-8, invalid sequences as U+FFFD),
     ``schema_id`` (header id, null for short or bad-magic values), ``reason``
     (null when well formed or when the value is null) and one column per reader
-    field (null for null values and malformed frames).
+    field (null for null values and malformed frames; strings as their bytes).
     """
     h, n, magic_ok, header_id = _header(F.col("value"))
     df = frames.withColumn("_av_hex", h).withColumn("_av_n", n)
     df = df.withColumn("_av_sid", F.when((F.col("_av_n") >= 5) & magic_ok, header_id))
-    df = _body_read(df, registry, "_av_sid")
-    body_ok = F.col("_av_body.ok")
+    # One row per registered schema, at most MAX_REGISTRY_SCHEMAS.
+    resolved = F.broadcast(_resolved_registry(frames.sparkSession, registry, reader))
+    df = df.join(resolved, F.col("_av_sid") == F.col("_av_id"), "left").withColumn("_av_body", F.expr(_BODY_READ))
 
-    resolutions = {sid: resolve(w, reader) for sid, w in registry.items()}
-    readable_ids = [sid for sid, r in resolutions.items() if r.readable]
-    known_ids = list(registry)
     reason = (F.when(F.col("value").isNull(), F.lit(None).cast("string"))
               .when(F.col("_av_n") < 5, "short_header")
               .when(~magic_ok, "bad_magic")
-              .when(~F.col("_av_sid").isin(*known_ids) if known_ids else F.lit(True), "unknown_schema")
-              .when(~F.col("_av_sid").isin(*readable_ids) if readable_ids else F.lit(True), "bad_body")
-              .when(~body_ok, "bad_body"))
+              .when(F.col("_av_id").isNull(), "unknown_schema")
+              .when(~F.col("_av_readable") | ~F.col("_av_body.ok"), "bad_body"))
     df = df.withColumn("reason", reason)
 
-    reader_name, reader_fields = reader
     values = {}
-    for fname, (ftype, _default) in reader_fields.items():
-        expr = None
-        for sid in readable_ids:
-            kind, ref = resolutions[sid].sources[fname]
-            v = F.element_at("_av_body.vals", ref + 1) if kind == "field" else F.lit(ref)
-            cond = F.col("_av_sid") == F.lit(sid)
-            expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-        cast = "int" if ftype == "int" else "bigint"
-        expr = F.lit(None) if expr is None else expr
-        values[fname] = F.when(F.col("value").isNotNull() & F.col("reason").isNull(), expr).cast(cast)
+    for i, (fname, (ftype, _default)) in enumerate(reader[1].items()):
+        step = F.get("_av_at", F.lit(i))
+        read = F.get("_av_body.vals", step - 1)
+        if ftype.rstrip("?") in avro.LENGTH_PREFIXED:
+            value = F.unhex(F.substring("_av_hex", (2 * read["at"] + 1).cast("int"), (2 * read["n"]).cast("int")))
+        else:
+            value = F.when(step.isNull(), F.get("_av_defaults", F.lit(i))).otherwise(read["n"]).cast(
+                "int" if ftype.rstrip("?") == "int" else "bigint")
+        values[fname] = F.when(F.col("value").isNotNull() & F.col("reason").isNull(), value)
     out = df.withColumns(values).withColumn("key_text", utf8_text(F.col("key"))).withColumnRenamed("_av_sid", "schema_id")
     return out.drop(*[c for c in out.columns if c.startswith("_av_")])
 
