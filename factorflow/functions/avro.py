@@ -42,6 +42,16 @@ def avro_int_hex(n: Column) -> Column:
     return varint_hex(zigzag_int32(n), 5)
 
 
+def avro_bytes_hex(data: Column) -> Column:
+    """Hex of an Avro ``string`` or ``bytes``: its length, then the bytes."""
+    return F.concat(varint_hex(F.octet_length(data).cast("bigint") * 2), F.hex(data))
+
+
+def optional_hex(value: Column, encoded: Column) -> Column:
+    """Hex of an optional field (null, then a type): the branch number, then the encoded value if there is one."""
+    return F.when(value.isNull(), F.lit("00")).otherwise(F.concat(F.lit("02"), encoded))
+
+
 def frame_header_hex(schema_id: int) -> str:
     """Hex of the 5-byte frame header for a writer schema id."""
     return "00" + format(schema_id, "08X")

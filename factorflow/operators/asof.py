@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 
 from factorflow.functions.timefn import MICROS_PER_HOUR, bucket_index
 from factorflow.operators.changelog import validity_intervals
+from factorflow.session import checkpointed
 
 DEFAULT_RIGHT_COLUMNS = {
     "signalscalefactor": "signalscalefactor",
@@ -88,16 +89,20 @@ def asof_join(left: DataFrame, changes: DataFrame, *, key: str = "key", time: st
     if strategy == "window":
         out = _window_join(left, changes, key, time, right_columns, how)
         return out.dropDuplicates([distinct_on]) if distinct_on else out
-    lo, hi_excl, width = _left_profile(left, key, time, bucket_micros)
+    def sweep():
+        width = bucket_micros or hot_key_width(left, key, time)
+        return _sweep_join(left, changes, key, time, right_columns, how, int(width), distinct_on)
+
     if strategy == "sweep":
-        return _sweep_join(left, changes, key, time, right_columns, how, width, distinct_on)
+        return sweep()
     if strategy in ("interval", "auto"):
-        clipped = _clipped_intervals(changes, lo, hi_excl)
+        # The sizing jobs and the join itself all read the intervals.
+        clipped = checkpointed(_clipped_intervals(changes, *_time_range(left, time)))
         default = int(bucket_micros or MICROS_PER_HOUR)
         widths = _dense_key_widths(clipped, default)
         if widths is None:
             if strategy == "auto":
-                return _sweep_join(left, changes, key, time, right_columns, how, width, distinct_on)
+                return sweep()
             widths = clipped.sparkSession.createDataFrame([], "key string, _w bigint")
         exploded = _with_buckets(clipped, widths, default)
         # Size the exploded intervals without exploding them; count the densest bucket only when small.
@@ -112,28 +117,27 @@ def asof_join(left: DataFrame, changes: DataFrame, *, key: str = "key", time: st
         if "valid_to" in right_columns or (n <= broadcast_rows and dense <= max_candidates):
             return _interval_join(left, exploded, widths, default, key, time, right_columns, how,
                                   n <= broadcast_rows, distinct_on)
-        return _sweep_join(left, changes, key, time, right_columns, how, width, distinct_on)
+        return sweep()
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
-def _left_profile(left, key, time, bucket_micros):
-    """Time range of the left side and the bucket width.
+def _time_range(left, time) -> tuple[int, int]:
+    """First and last time of the left side as epoch micros, the end exclusive."""
+    lo, hi = left.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    return lo or 0, (hi or 0) + 1
+
+
+def hot_key_width(rows: DataFrame, key: str = "key", time: str = "ts") -> int:
+    """Width in micros of time buckets in which the hottest key has about ``DEFAULT_ROWS_PER_BUCKET`` rows.
 
-    Without an explicit width, buckets are sized so that the hottest key puts
-    about ``DEFAULT_ROWS_PER_BUCKET`` rows in each (between one second and one
-    hour): a dominant key is then split into many tasks, while the per-bucket
-    tables stay small. One aggregation job over the left side gives all three.
+    Between one second and one hour: a dominant key is then split into many
+    tasks, while tables with one row per key and bucket stay small.
     """
-    per_key = left.where(F.col(key).isNotNull()).groupBy(key).agg(
+    per_key = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count("*").alias("n"), F.min(F.unix_micros(time)).alias("lo"), F.max(F.unix_micros(time)).alias("hi"))
-    stats = per_key.agg(F.max("n").alias("hot"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    lo = stats["lo"] if stats["lo"] is not None else 0
-    hi_excl = (stats["hi"] if stats["hi"] is not None else 0) + 1
-    if bucket_micros:
-        return lo, hi_excl, int(bucket_micros)
-    hot = stats["hot"] or 1
-    width = (hi_excl - lo) * DEFAULT_ROWS_PER_BUCKET // hot
-    return lo, hi_excl, int(min(MICROS_PER_HOUR, max(MIN_BUCKET_MICROS, width)))
+    hot, lo, hi = per_key.agg(F.max("n"), F.min("lo"), F.max("hi")).first()
+    width = ((hi or 0) - (lo or 0) + 1) * DEFAULT_ROWS_PER_BUCKET // (hot or 1)
+    return int(min(MICROS_PER_HOUR, max(MIN_BUCKET_MICROS, width)))
 
 
 def _clipped_intervals(changes, lo, hi_excl):

@@ -10,8 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.functions.timefn import MICROS_PER_HOUR, bucket_index, utc_hour
-from factorflow.operators.asof import asof_join
+from factorflow.functions.timefn import bucket_index, utc_hour
+from factorflow.operators.asof import asof_join, hot_key_width
 from factorflow.operators.dedup import distinct_records
 from factorflow.operators.neighbors import with_neighbor
 from factorflow.session import checkpointed, ship_package
@@ -24,11 +24,11 @@ DEFAULT_HEAVY_SHARE = 0.01
 HLL_LG_K = 14
 
 
-def sessions(readings: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP) -> DataFrame:
+def sessions(readings: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP, bucket_micros: int | None = None) -> DataFrame:
     """Per-key activity sessions: a silence longer than ``gap`` starts a new session.
 
-    The previous reading of each key comes from a bucketed neighbour lookup, so
-    no key is sorted in one task; repeated records have a gap of zero and start
+    The previous reading of each key comes from a neighbour lookup in time buckets,
+    sized by the hottest key unless given, so no key is sorted in one task; repeated records have a gap of zero and start
     nothing. The session starts (far fewer than readings) are checkpointed, then
     every reading is attached to the start in force at its time with the
     bucketed as-of sweep, which also drops repeated records on its own
@@ -36,13 +36,13 @@ def sessions(readings: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP) -> Da
     """
     keyed = readings.where(F.col("key").isNotNull()).select("seq", "key", "ts")
     gap_us = int(gap.total_seconds() * 1_000_000)
-    with_prev = with_neighbor(keyed, key="key", order=["ts", "seq"], bucket=bucket_index("ts", MICROS_PER_HOUR),
+    with_prev = with_neighbor(keyed, key="key", order=["ts", "seq"], bucket=bucket_index("ts", bucket_micros or hot_key_width(keyed)),
                               fields=["ts"], direction="prev", alias="_prev")
     starts = with_prev.where(
         F.col("_prev").isNull() | ((F.unix_micros("ts") - F.unix_micros(F.col("_prev.ts"))) > F.lit(gap_us))
     ).select("key", "ts", "seq", F.lit(None).cast("int").alias("signalscalefactor"), F.lit(False).alias("deleted"))
     starts = checkpointed(starts.dropDuplicates(["key", "ts"]))
-    attached = asof_join(keyed, starts, how="inner", strategy="sweep", distinct_on="seq",
+    attached = asof_join(keyed, starts, how="inner", strategy="sweep", bucket_micros=bucket_micros, distinct_on="seq",
                          right_columns={"valid_from": "session_start"})
     return attached.groupBy("key", "session_start").agg(F.max("ts").alias("session_end"), F.count("*").alias("readings"))
 

@@ -10,6 +10,7 @@ field, never to a tombstone.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from factorflow.sources import tables
 from factorflow.sources.sinks import write_table
 
 READINGS_SCHEMA_ID = 101
+UPGRADED_SCHEMA_ID = 108
 FRAME_LOGS = {"signal_frames": schemas.READER_SIGNALS, "factor_frames": schemas.READER_METADATA}
 
 
@@ -37,7 +39,7 @@ def decode_signals(frames: DataFrame, registry: dict[int, fr.WriterSchema]) -> D
     """Framed readings decoded with their writer schemas; ``reason`` marks malformed frames."""
     d = fr.decode_frames(frames, registry, schemas.READER_SIGNALS)
     return d.select("seq", F.col("key_text").alias("key"), "ts", "ingested_at", "temp", "pressure",
-                    F.col("key").alias("key_bytes"), "schema_id", "reason")
+                    F.col("key").alias("key_bytes"), "value", "schema_id", "reason")
 
 
 def decode_factors(frames: DataFrame, registry: dict[int, fr.WriterSchema]) -> DataFrame:
@@ -46,7 +48,7 @@ def decode_factors(frames: DataFrame, registry: dict[int, fr.WriterSchema]) -> D
     deleted = F.col("value").isNull()
     return d.select("seq", F.col("key_text").alias("key"), "ts", "ingested_at",
                     F.when(~deleted, F.col("signalscalefactor")).alias("signalscalefactor"), deleted.alias("deleted"),
-                    F.col("key").alias("key_bytes"), "schema_id", "reason")
+                    F.col("key").alias("key_bytes"), "value", "schema_id", "reason")
 
 
 SIGNAL_COLUMNS = ["seq", "key", "ts", "ingested_at", "temp", "pressure"]
@@ -160,6 +162,50 @@ def reencode_signal_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reencode(tables.read_signal_frames(spark, tables_dir), registry_of(spark, tables_dir))
 
 
+def upgrade_signals(frames: DataFrame, registry: dict[int, fr.WriterSchema], schema_id: int = UPGRADED_SCHEMA_ID) -> DataFrame:
+    """Well-formed reading frames rewritten in the schema of :func:`upgraded_schema`, each once; null values stay null.
+
+    ``humidity`` and ``note`` keep what was sent. They are null where the writer has no such field of type int or string.
+    """
+    d = fr.decode_frames(frames, registry, schemas.READER_SIGNALS_WITH_EXTRAS).where(F.col("reason").isNull())
+    body = F.concat(F.lit(fr.avro.frame_header_hex(schema_id)), fr.avro.avro_int_hex(F.col("temp")), fr.avro.avro_int_hex(F.col("pressure")),
+                    fr.avro.optional_hex(F.col("humidity"), fr.avro.avro_int_hex(F.col("humidity"))),
+                    fr.avro.optional_hex(F.col("note"), fr.avro.avro_bytes_hex(F.col("note"))))
+    return distinct_records(d.select("seq", "key", F.when(F.col("value").isNotNull(), F.unhex(body)).alias("value"), "ts", "ingested_at"))
+
+
+def upgraded_schema(writer_schemas: DataFrame, schema_id: int = UPGRADED_SCHEMA_ID) -> DataFrame:
+    """The registry with one more schema of the readings log: temp, pressure and the optional fields humidity and note.
+
+    It becomes the next version of the subject that the readings schema belongs to.
+    """
+    fields = [{"name": "temp", "type": "int"}, {"name": "pressure", "type": "int"},
+              {"name": "humidity", "type": ["null", "int"], "default": None}, {"name": "note", "type": ["null", "string"], "default": None}]
+    head = F.from_json("schema_json", "struct<name:string,namespace:string>")
+    others = writer_schemas.where(F.col("schema_id") != schema_id)
+    newest = others.where(F.element_at(F.split(head["name"], r"\."), -1) == "Signals").groupBy().agg(
+        F.max_by("subject", "version").alias("subject"), F.max("version").alias("version"), F.max_by(head["namespace"], "version").alias("namespace"))
+    record = F.to_json(F.struct(F.lit("record").alias("type"), F.lit("Signals").alias("name"), "namespace"))
+    with_fields = F.concat(F.expr("substring(record, 1, length(record) - 1)"), F.lit(',"fields":' + json.dumps(fields, separators=(",", ":")) + "}"))
+    added = newest.withColumn("record", record).select(
+        F.lit(schema_id).cast("bigint").alias("schema_id"), "subject", (F.coalesce("version", F.lit(0)) + 1).cast("int").alias("version"),
+        with_fields.alias("schema_json"), F.current_timestamp().alias("registered_at"))
+    return others.unionByName(added)
+
+
+def upgrade_signal_frames(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Move the raw readings log to one schema that keeps the writers' extra fields as optional ones.
+
+    Writes the upgraded log and the registry with the new schema under ``output``,
+    then reads the log back as any reader of readings does.
+    """
+    output = output or work_path(spark, "upgraded_signal_frames")
+    registry = write_table(upgraded_schema(tables.read_writer_schemas(spark, tables_dir)), f"{output}/writer_schemas.parquet")
+    log = write_table(upgrade_signals(tables.read_signal_frames(spark, tables_dir), registry_of(spark, tables_dir)), f"{output}/signal_frames.parquet")
+    read = fr.fail_on_malformed(fr.decode_frames(log, fr.load_registry(registry), schemas.READER_SIGNALS), "the upgraded log")
+    return read.select("seq", "key", "value", "ts", "temp", "pressure")
+
+
 def publish_scaled(scaled: DataFrame) -> DataFrame:
     """Scaled readings as raw frames of schema 101: key bytes, ts, seq, value."""
     return fr.encode_readings(scaled, READINGS_SCHEMA_ID).select("key", "ts", "seq", "value")
@@ -200,8 +246,10 @@ def scaled_frames_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_from_frames(signal_frames: DataFrame, factor_frames: DataFrame,
                        registry: dict[int, fr.WriterSchema]) -> DataFrame:
     """Decode both raw logs (failing on a malformed frame) and replay them in record time."""
-    readings = decode_signal_frames_strict(signal_frames, registry)
-    changes = decode_factor_frames_strict(factor_frames, registry)
+    # The lookup reads both sides several times; frames are decoded once.
+    spark = signal_frames.sparkSession
+    readings = write_table(decode_signal_frames_strict(signal_frames, registry), fresh_path(spark, "decoded", "signals"))
+    changes = write_table(decode_factor_frames_strict(factor_frames, registry), fresh_path(spark, "decoded", "factors"))
     return replay_scaled(readings, changes)
 
 

@@ -24,14 +24,14 @@ READING_COLUMNS = ["key", "ts", "seq", "temp", "pressure"]
 ENRICHED_COLUMNS = READING_COLUMNS + ["signalscalefactor", "factor_seq", "factor_ts"]
 
 
-def enrich_asof(readings: DataFrame, changes: DataFrame, strategy: str = "interval") -> DataFrame:
+def enrich_asof(readings: DataFrame, changes: DataFrame, strategy: str = "auto") -> DataFrame:
     """Each distinct usable reading with the live change in force at its ``ts``; unscaled."""
     usable = drop_unjoinable(readings).select(*READING_COLUMNS)
     matched = asof_join(usable, changes, how="inner", strategy=strategy, distinct_on="seq")
     return matched.where(~F.col("deleted")).select(*ENRICHED_COLUMNS)
 
 
-def replay_scaled(readings: DataFrame, changes: DataFrame, strategy: str = "interval") -> DataFrame:
+def replay_scaled(readings: DataFrame, changes: DataFrame, strategy: str = "auto") -> DataFrame:
     """Scaled readings of the record-time replay: key, ts, seq, temp, pressure."""
     return scale_columns(enrich_asof(readings, changes, strategy).drop("factor_seq", "factor_ts"))
 

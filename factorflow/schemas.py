@@ -64,4 +64,5 @@ TABLE_SCHEMAS = {
 
 # Reader records of the two logs: field name -> (Avro type, default or None).
 READER_SIGNALS = ("Signals", {"temp": ("int", None), "pressure": ("int", None)})
+READER_SIGNALS_WITH_EXTRAS = ("Signals", READER_SIGNALS[1] | {"humidity": ("int?", None), "note": ("string?", None)})
 READER_METADATA = ("Metadata", {"signalscalefactor": ("int", 1)})
