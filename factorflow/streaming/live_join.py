@@ -26,6 +26,9 @@ from factorflow.operators.asof import asof_join
 from factorflow.operators.scale import drop_unjoinable
 
 HELD = "key string, signalscalefactor int, seq bigint, ingested_at timestamp, deleted boolean"
+#: Layout of the rows of :func:`tag_inputs`.
+TAGGED = ("key string, _side int, seq bigint, ts timestamp, ingested_at timestamp, temp int, pressure int, "
+          "signalscalefactor int, deleted boolean, key_bytes binary")
 HELD_COLUMNS = ["key", "signalscalefactor", "seq", "ingested_at", "deleted"]
 _BEFORE_ANY_ARRIVAL = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
