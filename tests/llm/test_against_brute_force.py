@@ -141,3 +141,12 @@ def test_models_hold_on_documents_they_have_not_seen(spark, data_root):
     _, langs = duck(folder, f"SELECT doc_id, lang FROM '{folder}/documents.parquet'")
     truth = dict(langs)
     assert np.mean([r.lang_pred == truth[r.doc_id] for r in language.document_languages(spark, folder).collect() if r.held_out]) > 0.95
+
+
+def test_languages_are_learnt_from_whole_texts(spark):
+    own = {"aa": "mira tolu sabe ", "bb": "mirk tolz sabf "}
+    opening = "common words open both " * 1000
+    docs = spark.createDataFrame([(i, opening + own[lang] * 40, lang) for i, lang in enumerate(["aa", "bb"] * 12)], "doc_id bigint, text string, lang string")
+    asked = spark.createDataFrame([(100, own["aa"] * 3), (101, own["bb"] * 3)], "doc_id bigint, text string")
+    found = language.identify_languages(asked, language.train(docs)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {100: "aa", 101: "bb"}
