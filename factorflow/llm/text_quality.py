@@ -8,7 +8,7 @@ is scored in time linear in its different words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,7 @@ RANK = 8
 THRESHOLD = 0.5
 
 #: The model is fitted on at most so many labelled texts, drawn by a hash of their ids.
-SAMPLE_TEXTS = 4000
+SAMPLE_TEXTS = 8000
 EPOCHS = 12
 
 
@@ -85,7 +85,7 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.raw(x)[0], -30, 30)))
 
 
-def fit(texts: list[Sparse], labels: np.ndarray, seed: int = 7) -> Model:
+def fit(texts: Sequence[Sparse], labels: np.ndarray, seed: int = 7) -> Model:
     """Fits by AdaGrad on the log loss, one batch of texts at a time. Without texts every score is a half."""
     rng = np.random.default_rng(seed)
     model = Model(0.0, np.zeros(FEATURES), rng.normal(0, 0.05, (FEATURES, RANK)))
@@ -112,6 +112,25 @@ def fit(texts: list[Sparse], labels: np.ndarray, seed: int = 7) -> Model:
     return model
 
 
+class Batches(Sequence):
+    """The features of a table's rows, kept as small numbers and widened one batch at a time."""
+
+    def __init__(self, rows: pa.Table, size: int = 64):
+        """rows: lists ``feature`` and ``value`` for each text."""
+        self.rows, self.size = rows, size
+
+    def __len__(self) -> int:
+        return -(-self.rows.num_rows // self.size)
+
+    def __getitem__(self, i: int) -> Sparse:
+        if not 0 <= i < len(self):
+            raise IndexError(i)
+        part = self.rows.slice(i * self.size, self.size)
+        sizes = np.array(pa.compute.list_value_length(part.column("feature")))
+        flat = lambda c: pa.compute.list_flatten(part.column(c)).to_numpy()
+        return Sparse(part.num_rows, np.repeat(np.arange(part.num_rows), sizes), flat("feature").astype(np.int64), flat("value").astype(float))
+
+
 def held_out(doc_id: Column) -> Column:
     """A third of all ids, which no model learns from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 == 1
@@ -128,20 +147,14 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Model:
             x = features([t or "" for t in block.column("text").to_pylist()])
             order = np.argsort(x.row, kind="stable")
             cuts = np.concatenate(([0], np.cumsum(np.bincount(x.row, minlength=x.n)))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(v[order])) for v in (x.feature.astype(np.int32), x.value.astype(np.float32))]
+            lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(v[order])) for v in (x.feature.astype(np.int16), x.value.astype(np.float32))]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("label"), *lists], ["doc_id", "label", "feature", "value"])
 
     # The sample has at most SAMPLE_TEXTS rows of two numbers.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
     rows = texts.select("doc_id", "label", "text").mapInArrow(
-        work, "doc_id bigint, label int, feature array<int>, value array<float>").toArrow().sort_by("doc_id")
-    batches, step = [], 64
-    for i in range(0, rows.num_rows, step):
-        part = rows.slice(i, step)
-        sizes = np.array(pa.compute.list_value_length(part.column("feature")))
-        flat = lambda c, part=part: pa.compute.list_flatten(part.column(c)).to_numpy()
-        batches.append(Sparse(part.num_rows, np.repeat(np.arange(part.num_rows), sizes), flat("feature").astype(np.int64), flat("value").astype(float)))
-    return fit(batches, rows.column("label").to_numpy())
+        work, "doc_id bigint, label int, feature array<smallint>, value array<float>").toArrow().sort_by("doc_id")
+    return fit(Batches(rows), rows.column("label").to_numpy())
 
 
 def score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:

@@ -150,3 +150,11 @@ def test_languages_are_learnt_from_whole_texts(spark):
     asked = spark.createDataFrame([(100, own["aa"] * 3), (101, own["bb"] * 3)], "doc_id bigint, text string")
     found = language.identify_languages(asked, language.train(docs)).collect()
     assert {r.doc_id: r.lang_pred for r in found} == {100: "aa", 101: "bb"}
+
+
+def test_quality_learns_from_a_sample_of_eight_thousand_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(text_quality, "fit", lambda texts, labels: seen.extend((sum(t.n for t in texts), len(labels))))
+    ids = spark.range(13_000).withColumnRenamed("id", "doc_id")
+    text_quality.train(ids.selectExpr("doc_id", "concat('text ', doc_id) AS text"), ids.selectExpr("doc_id", "cast(doc_id % 2 AS int) AS quality"))
+    assert seen == [8000, 8000]
