@@ -109,14 +109,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The documents whose ``doc_id`` is the smallest of its near-duplicate component; all columns stay.
+    """One document of each near-duplicate component, that with the smallest ``doc_id``; all columns stay.
 
-    Of rows that repeat an id, those with that smallest id all stay.
+    Null ids come last. Of different texts with the same id, one stays. Rows that repeat both id and text are
+    one document and stay or go together.
     """
-    other = near_duplicates(docs, shingle_words).filter("doc_id != component_id")
-    gone = free_name(docs, "gone_id")
-    dropped = stored(other.select(F.col("doc_id").alias(gone)).distinct(), "near_duplicate_ids")
-    return docs.join(dropped, docs["doc_id"] == dropped[gone], "left_anti")
+    digest = F.xxhash64("text")
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    other = near_duplicates(docs.select(document.alias("doc_id"), "text"), shingle_words).filter("doc_id != component_id")
+    gone_id, gone_digest = free_name(docs, "gone_id"), free_name(docs, "gone_digest")
+    dropped = stored(other.select(F.col("doc_id.id").alias(gone_id), F.col("doc_id.digest").alias(gone_digest)).distinct(), "near_duplicate_ids")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped[gone_id]) & (F.xxhash64(docs["text"]) == dropped[gone_digest]), "left_anti")
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
