@@ -3,8 +3,8 @@
 Documents are packed by best-fit decreasing in partitions of bounded size. Dual
 feasible functions give a lower bound on the sequences a partition needs. Where
 the packing meets the bound it is certified and final. Partitions with a gap
-give up their unfilled sequences, whose documents are dealt into fewer
-partitions and packed again.
+give up their unfilled sequences, whose documents are dealt into other
+partitions and packed again, until that saves no sequence.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ CAPACITY = 2048
 END_ID = 0
 #: Pieces that one task packs.
 PARTITION_PIECES = 50_000
-MAX_ROUNDS = 6
 
 
 class ByteEncoder:
@@ -172,20 +171,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     ship_package(pieces.sparkSession)
     rows = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     left = rows.select("row", "length", F.lit(-1).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    done = []
-    for turn in range(MAX_ROUNDS):
-        parts = -(-left.count() // PARTITION_PIECES)
-        if not parts:
-            break
+    done, turn, count, held = [], 0, left.count(), None
+    while count:
+        parts = -(-count // PARTITION_PIECES)
         # Sequences that are given up move whole, so that a partition can always fall back on them.
-        key = F.when(F.col("sequence_id") < 0, F.xxhash64("row")).otherwise(F.xxhash64("sequence_id"))
+        key = F.when(F.col("sequence_id") < 0, F.xxhash64("row")).otherwise(F.xxhash64("sequence_id", F.lit(turn)))
         packed = stored(left.withColumn("part", F.pmod(key, F.lit(parts))).groupBy("part").applyInArrow(
-            _pack_partition(capacity, turn << 56), PACKED), "packed")
-        last = parts == 1 or turn == MAX_ROUNDS - 1
+            _pack_partition(capacity, turn << 48), PACKED), "packed")
+        begins, unsettled = F.col("offset") == 0, ~F.col("final")  # each sequence has one piece at offset 0
+        made = packed.agg(F.count_if(begins).alias("sequences"), F.count_if(begins & unsettled).alias("open"), F.count_if(unsettled).alias("pieces")).first()
+        last = parts == 1 or made.sequences == held
         done.append(packed if last else packed.filter("final"))
         if last:
             break
         left = packed.filter("NOT final").drop("final")
+        turn, count, held = turn + 1, made.pieces, made.open
     places = rows.sparkSession.createDataFrame([], PACKED) if not done else done[0]
     for more in done[1:]:
         places = places.unionByName(more)
