@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-LOGS = ["readings", "factor_changes", "signal_frames", "factor_frames", "writer_schemas"]
+LOGS = ["readings", "factor_changes", "signal_frames", "factor_frames", "writer_schemas", "device_frames", "device_factors", "device_schemas",
+        "output_frames", "documents", "embeddings", "benchmark", "labels"]
 
 
 def duck(tables_dir: str, sql: str):
