@@ -16,10 +16,15 @@ cannot be read). A malformed frame gets a reason:
     the body ends early, an ``int`` varint runs past 5 bytes or 32 bits, or the
     writer record's name or a field type does not match the reader
 
-A field may also be a union of these types, such as an optional field (null or
-int). The registry is small by nature (one row per registered schema version):
-its resolved fields are joined to the frames by schema id, so the plan is the same
-for any number of schemas and frames decode inside the JVM.
+The registry is small by nature (one row per registered schema version): its
+resolved fields are joined to the frames by schema id, so the plan is the same
+for any number of schemas. Frames of flat records and their unions decode inside the
+JVM. Frames of schemas with arrays, maps, fixed fields or nested records go through
+:mod:`factorflow.functions.avro_body`, which a registry without such schemas leaves out.
+
+A reader record is ``(name, {field: (type, default)})``, or ``(type, default, aliases)``. Fields
+resolve by Avro's rules: a reader takes its own type and those that widen to it, a union counts as the
+branch that was sent, and an alias stands for the writer's field of that name.
 """
 
 from __future__ import annotations
@@ -31,23 +36,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorflow.functions import avro
+from factorflow.functions.avro_body import SchemaReader, read_bodies
 from factorflow.functions.text import utf8_text
+from factorflow.session import ship_package
 
 MAX_REGISTRY_SCHEMAS = 100_000
-SUPPORTED_TYPES = set(avro.VARINT_TYPES) | set(avro.LENGTH_PREFIXED) | set(avro.FIXED_WIDTH)
+#: The default of a reader field that is null where the writer lacks it; no default at all is None.
+NULL = object()
+FLAT_TYPES = set(avro.VARINT_TYPES) | set(avro.LENGTH_PREFIXED) | set(avro.FIXED_WIDTH)
+
+
+#: Writer types that can be read as each reader type.
+READ_AS = {"int": {"int"}, "long": {"int", "long"}, "string": {"string", "bytes"}, "bytes": {"string", "bytes"}, "null": {"null"}}
 
 
 @dataclass
 class WriterSchema:
+    """nested: the whole schema, where the flat reader does not do; None otherwise."""
+
     schema_id: int
     subject: str
     record: str | None
     fields: list[tuple[str, str]] = field(default_factory=list)
     supported: bool = True
+    nested: str | None = None
 
 
 def parse_writer_schema(schema_id: int, subject: str, schema_json: str) -> WriterSchema:
-    """Record name (namespace dropped) and (name, type) of each field of a flat record schema."""
+    """Record name (namespace dropped) and (name, type) of each field of a record schema."""
     try:
         doc = json.loads(schema_json)
     except (TypeError, ValueError):
@@ -56,8 +72,24 @@ def parse_writer_schema(schema_id: int, subject: str, schema_json: str) -> Write
         return WriterSchema(schema_id, subject, None, [], False)
     name = str(doc.get("name", "")).split(".")[-1]
     fields = [(f.get("name"), _type_name(f.get("type"))) for f in doc.get("fields", [])]
-    supported = all(branch in SUPPORTED_TYPES for _, t in fields for branch in t.split("|"))
-    return WriterSchema(schema_id, subject, name, fields, supported)
+    if all(branch in FLAT_TYPES for _, t in fields for branch in t.split("|")):
+        return WriterSchema(schema_id, subject, name, fields)
+    try:
+        SchemaReader(schema_json)
+    except (KeyError, TypeError, ValueError):
+        return WriterSchema(schema_id, subject, name, fields, False)
+    return WriterSchema(schema_id, subject, name, fields, nested=schema_json)
+
+
+def reader_record(schema_json: str) -> tuple[str, dict[str, tuple]]:
+    """The reader record that an Avro record schema describes, with its defaults and aliases."""
+    doc = json.loads(schema_json)
+    fields = {f["name"]: (_type_name(f["type"]), NULL if f.get("default", 0) is None else f.get("default"), tuple(f.get("aliases", ())))
+              for f in doc["fields"]}
+    for name, (kind, *_) in fields.items():
+        if not set(kind.split("|")) <= READ_AS.keys():
+            raise ValueError(f"field {name!r} of type {kind} cannot be read; reader fields are {', '.join(READ_AS)} and unions of them")
+    return doc["name"].split(".")[-1], fields
 
 
 def _type_name(avro_type) -> str:
@@ -77,42 +109,50 @@ def load_registry(writer_schemas: DataFrame) -> dict[int, WriterSchema]:
 
 @dataclass
 class Resolution:
-    """How one writer schema maps onto a reader record."""
+    """How one writer schema maps onto a reader record.
+
+    readable: some records can be read; always: all can, whatever branches of unions they hold.
+    sources: reader field -> its place in the writer's record and the branches of a union there
+    that can be read (None if it is no union), or None where the default applies.
+    """
 
     readable: bool
-    # reader field -> ("field", writer index) or ("default", value)
-    sources: dict[str, tuple[str, object]]
+    always: bool
+    sources: dict[str, tuple[int, list[int] | None] | None]
     defaulted: list[str]
     skipped: list[str]
 
 
-def resolve(writer: WriterSchema, reader: tuple[str, dict[str, tuple[str, object]]]) -> Resolution:
-    """Resolve a writer schema against a reader record ``(name, {field: (type, default)})``.
+def resolve(writer: WriterSchema, reader: tuple[str, dict[str, tuple]]) -> Resolution:
+    """Resolve a writer schema against a reader record.
 
-    A reader type ending in ``?`` is optional: it takes the writer's field of that
+    A reader type ending in ``?`` is lenient: it takes the writer's field of exactly that
     type, nullable or not, and is null where the writer has none.
     """
     reader_name, reader_fields = reader
     if writer.record != reader_name:
-        return Resolution(False, {}, [], [])
-    written = {name: (i, t) for i, (name, t) in enumerate(writer.fields)}
-    sources, defaulted, readable = {}, [], writer.supported
-    for name, (rtype, default) in reader_fields.items():
+        return Resolution(False, False, {}, [], [])
+    written = {name: (i, t.split("|")) for i, (name, t) in enumerate(writer.fields)}
+    sources, defaulted, taken, readable, always = {}, [], set(), writer.supported, writer.supported
+    for name, (rtype, default, *aliases) in reader_fields.items():
+        found = next((n for n in (name, *(aliases[0] if aliases else ())) if n in written), None)
+        taken |= {name, found}
+        sources[name] = None
         if rtype.endswith("?"):
-            idx, wtype = written.get(name, (None, ""))
-            sources[name] = ("field", idx) if set(wtype.split("|")) - {"null"} == {rtype[:-1]} else ("default", None)
-        elif name in written:
-            idx, wtype = written[name]
-            if wtype != rtype:
-                readable = False
-            sources[name] = ("field", idx)
+            if found and set(written[found][1]) - {"null"} == {rtype[:-1]}:
+                sources[name] = (written[found][0], None)
+        elif found:
+            place, types = written[found]
+            takes = set().union(*(READ_AS[t] for t in rtype.split("|")))
+            branches = [i for i, t in enumerate(types) if t in takes]
+            sources[name] = (place, branches if len(types) > 1 else None)
+            readable, always = readable and bool(branches), always and len(branches) == len(types)
         else:
             defaulted.append(name)
             if default is None:
-                readable = False
-            sources[name] = ("default", default)
-    skipped = sorted(n for n, _ in writer.fields if n not in reader_fields)
-    return Resolution(readable, sources, sorted(defaulted), skipped)
+                readable = always = False
+    skipped = sorted(n for n, _ in writer.fields if n not in taken)
+    return Resolution(readable, always, sources, sorted(defaulted), skipped)
 
 
 def _header(value: Column):
@@ -171,11 +211,11 @@ aggregate(coalesce(_av_steps, CAST(array() AS ARRAY<STRING>)),
       END), 1)), 1)))
 """
 
-_RESOLVED = "array<struct<id:bigint,steps:array<string>,readable:boolean,at:array<int>,defaults:array<bigint>>>"
+_RESOLVED = "array<struct<id:bigint,steps:array<string>,nested:boolean,readable:boolean,at:array<int>,branches:array<array<bigint>>>>"
 
 
 def _resolved_registry(spark: SparkSession, registry: dict[int, WriterSchema], reader) -> DataFrame:
-    """Per writer schema: the steps that read its body and, for each reader field, the step holding it or its default."""
+    """Per writer schema: the steps that read its body and, for each reader field, the step that holds it and the branches it takes."""
     rows = []
     for w in registry.values():
         steps, value_step = [], []
@@ -183,12 +223,11 @@ def _resolved_registry(spark: SparkSession, registry: dict[int, WriterSchema], r
             steps += [f"?{t}", "="] if "|" in t else [t]
             value_step.append(len(steps))
         found = resolve(w, reader)
-        sources = [found.sources.get(name, ("default", None)) for name in reader[1]]
-        rows.append({"id": w.schema_id, "steps": steps, "readable": found.readable,
-                     "at": [value_step[ref] if kind == "field" else None for kind, ref in sources],
-                     "defaults": [ref if kind == "default" else None for kind, ref in sources]})
+        sources = [found.sources.get(name) for name in reader[1]]
+        rows.append({"id": w.schema_id, "steps": None if w.nested else steps, "nested": w.nested is not None, "readable": found.readable,
+                     "at": [s and value_step[s[0]] for s in sources], "branches": [s and s[1] for s in sources]})
     resolved = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), _RESOLVED)))
-    return resolved.select(F.col("id").alias("_av_id"), *[F.col(c).alias(f"_av_{c}") for c in ("steps", "readable", "at", "defaults")])
+    return resolved.select(F.col("id").alias("_av_id"), *[F.col(c).alias(f"_av_{c}") for c in ("steps", "nested", "readable", "at", "branches")])
 
 
 def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
@@ -205,25 +244,38 @@ def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
     df = df.withColumn("_av_sid", F.when((F.col("_av_n") >= 5) & magic_ok, header_id))
     # One row per registered schema, at most MAX_REGISTRY_SCHEMAS.
     resolved = F.broadcast(_resolved_registry(frames.sparkSession, registry, reader))
-    df = df.join(resolved, F.col("_av_sid") == F.col("_av_id"), "left").withColumn("_av_body", F.expr(_BODY_READ))
+    df = df.join(resolved, F.col("_av_sid") == F.col("_av_id"), "left").withColumn("_av_flat", F.expr(_BODY_READ))
+    ok, vals = F.col("_av_flat.ok"), F.col("_av_flat.vals")
+    nested = {w.schema_id: w.nested for w in registry.values() if w.nested}
+    if nested:
+        ship_package(frames.sparkSession)
+        df = df.withColumn("_av_walked", read_bodies(nested, F.when(F.col("_av_nested"), F.col("value")), F.col("_av_sid"), as_text=False))
+        ok, vals = (F.when(F.col("_av_nested"), a).otherwise(b) for a, b in ((F.col("_av_walked").isNotNull(), ok), (F.col("_av_walked"), vals)))
+    df = df.withColumn("_av_vals", vals)
+    for i in range(len(reader[1])):
+        allowed = F.get("_av_branches", F.lit(i))
+        ok = ok & (allowed.isNull() | F.array_contains(allowed, F.get("_av_vals", F.get("_av_at", F.lit(i)) - 2)["n"]))
 
     reason = (F.when(F.col("value").isNull(), F.lit(None).cast("string"))
               .when(F.col("_av_n") < 5, "short_header")
               .when(~magic_ok, "bad_magic")
               .when(F.col("_av_id").isNull(), "unknown_schema")
-              .when(~F.col("_av_readable") | ~F.col("_av_body.ok"), "bad_body"))
+              .when(~F.col("_av_readable") | ~F.coalesce(ok, F.lit(False)), "bad_body"))
     df = df.withColumn("reason", reason)
 
     values = {}
-    for i, (fname, (ftype, _default)) in enumerate(reader[1].items()):
+    for i, (fname, (ftype, default, *_)) in enumerate(reader[1].items()):
         step = F.get("_av_at", F.lit(i))
-        read = F.get("_av_body.vals", step - 1)
-        if ftype.rstrip("?") in avro.LENGTH_PREFIXED:
+        read = F.get("_av_vals", step - 1)
+        types = set(ftype.rstrip("?").split("|"))
+        if types & set(avro.LENGTH_PREFIXED):
+            kind = "binary"
             value = F.unhex(F.substring("_av_hex", (2 * read["at"] + 1).cast("int"), (2 * read["n"]).cast("int")))
         else:
-            value = F.when(step.isNull(), F.get("_av_defaults", F.lit(i))).otherwise(read["n"]).cast(
-                "int" if ftype.rstrip("?") == "int" else "bigint")
-        values[fname] = F.when(F.col("value").isNotNull() & F.col("reason").isNull(), value)
+            kind = "bigint" if "long" in types else "int"
+            value = read["n"].cast(kind)
+        absent = F.lit(None if default is NULL else default).cast(kind)
+        values[fname] = F.when(F.col("value").isNotNull() & F.col("reason").isNull(), F.when(step.isNull(), absent).otherwise(value))
     out = df.withColumns(values).withColumn("key_text", utf8_text(F.col("key"))).withColumnRenamed("_av_sid", "schema_id")
     return out.drop(*[c for c in out.columns if c.startswith("_av_")])
 

@@ -259,48 +259,21 @@ def replay_scaled_from_frames(spark: SparkSession, tables_dir: str) -> DataFrame
                               registry_of(spark, tables_dir))
 
 
-def _named(name: str):
-    return lambda f: f["name"] == F.lit(name)
-
-
-def _named_typed(name: str, avro_type: str):
-    return lambda f: (f["name"] == F.lit(name)) & (f["type"] == F.lit(avro_type))
-
-
-def compatibility(writer_schemas: DataFrame) -> DataFrame:
-    """Each writer schema checked against the reader records, with Spark's JSON and array functions."""
-    doc = F.from_json("schema_json", "struct<name:string,fields:array<struct<name:string,type:string>>>")
-    w = writer_schemas.select("schema_id", "subject", doc.alias("_d"))
-    record = F.element_at(F.split(F.col("_d.name"), r"\."), -1)
-    readers = {name: fields for name, fields in (schemas.READER_SIGNALS, schemas.READER_METADATA)}
-    reader = None
-    for name in readers:
-        reader = F.when(record == name, F.lit(name)) if reader is None else reader.when(record == name, F.lit(name))
-    w = w.withColumn("reader", reader)
-    wf = F.coalesce(F.col("_d.fields"), F.array())
-    writer_names = F.transform(wf, lambda f: f["name"])
-    readable, defaulted, skipped = None, None, None
-    for name, fields in readers.items():
-        names = F.array(*[F.lit(n) for n in fields])
-        ok = F.lit(True)
-        for fname, (ftype, default) in fields.items():
-            written = F.exists(wf, _named(fname))
-            typed = F.exists(wf, _named_typed(fname, ftype))
-            ok = ok & (typed | (~written & F.lit(default is not None)))
-        d = F.array_sort(F.filter(names, lambda n: ~F.array_contains(writer_names, n)))
-        s = F.array_sort(F.filter(writer_names, lambda n: ~F.array_contains(names, n)))
-        is_r = F.col("reader") == F.lit(name)
-        readable = F.when(is_r, ok) if readable is None else readable.when(is_r, ok)
-        defaulted = F.when(is_r, d) if defaulted is None else defaulted.when(is_r, d)
-        skipped = F.when(is_r, s) if skipped is None else skipped.when(is_r, s)
-    return w.select("schema_id", "subject", "reader", F.coalesce(readable, F.lit(False)).alias("readable"),
-                    defaulted.alias("defaulted"), skipped.alias("skipped"))
+def compatibility(registry: dict[int, fr.WriterSchema]) -> list[tuple]:
+    """Each writer schema resolved as the decoder does; readable means that every record is."""
+    readers = dict((schemas.READER_SIGNALS, schemas.READER_METADATA))
+    rows = []
+    for w in registry.values():
+        reader = w.record if w.record in readers else None
+        found = fr.resolve(w, (reader, readers.get(reader, {})))
+        rows.append((w.schema_id, w.subject, reader, reader is not None and found.always, *((found.defaulted, found.skipped) if reader else (None, None))))
+    return rows
 
 
 def check_schema_compatibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each registered writer schema's records can be read, and which fields default or drop."""
-    return compatibility(tables.read_writer_schemas(spark, tables_dir))
-
+    return spark.createDataFrame(compatibility(registry_of(spark, tables_dir)),
+                                 "schema_id bigint, subject string, reader string, readable boolean, defaulted array<string>, skipped array<string>")
 
 
 CHECK_SCHEMA_COMPATIBILITY_SQL = """

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.operators.changelog import last_change_by_key, latest_by_key
+from factorflow.operators.changelog import latest_by_key
 from factorflow.operators.scale import scale_columns
 from factorflow.plans.replay import ENRICH_READINGS_ASOF_SQL, REPLAY_SCALED_HISTORY_SQL, enrich_asof, replay_scaled
 from factorflow.session import fresh_path
 from factorflow.sources import tables
+from factorflow.sources.keyed_table import KeyedTable
 from factorflow.sources.sinks import write_table
 from factorflow.sources.tables import read_changelog, read_signals
 from factorflow.streaming import pipelines as pl
@@ -31,10 +32,11 @@ WINDOW_LATENESS = "10 minutes"
 class Staged:
     """Landing folders for one run of a streaming job, fed from the given tables in arrival rounds."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, job: str, logs=("readings", "factor_changes")):
+    def __init__(self, spark: SparkSession, tables_dir: str, job: str, logs=("readings", "factor_changes"), root: str | None = None):
+        """root: a folder that a later run may continue in; by default a new one."""
         self.spark = spark
         self.tables_dir = tables_dir
-        self.root = fresh_path(spark, "streams", job)
+        self.root = root or fresh_path(spark, "streams", job)
         self.logs = logs
 
     def landing(self, log: str) -> str:
@@ -53,8 +55,11 @@ class Staged:
 
 
 def run_to_end(query) -> None:
-    """Wait for a streaming query started on staged input to consume it, re-raising its failure."""
-    pl.await_all([query])
+    """Wait for a streaming query started on staged input to consume all of it, re-raising its failure."""
+    if isinstance(query, pl.Pipeline):
+        pl.finish_all([query])
+    else:
+        pl.await_all([query])
 
 
 def scale_readings_live(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -97,8 +102,8 @@ def resume_scaled_stream(spark: SparkSession, tables_dir: str, cuts=DEFAULT_ROUN
     st = Staged(spark, tables_dir, "resume_scaled_stream")
     for lower, upper in pl.round_bounds(list(cuts)):
         st.offer(lower, upper)
-        run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt")))
-    # A final start with no new input must add nothing.
+        pl.await_all([pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt"))])
+    # A final start with no new input must add nothing but the readings that waited for more changes.
     run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("out"), st.path("ckpt")))
     return spark.read.parquet(st.path("out")).select(*SCALED_COLUMNS)
 
@@ -108,7 +113,7 @@ def fan_out_scaled_sinks(spark: SparkSession, tables_dir: str, names=("scaled_si
     st = Staged(spark, tables_dir, "fan_out_scaled_sinks")
     st.offer_all()
     specs = [pl.PipelineSpec(n, st.path(f"out/{n}"), st.path(f"ckpt/{n}")) for n in names]
-    pl.await_all(pl.run_pipelines(spark, st.landing("readings"), st.landing("factor_changes"), specs))
+    pl.finish_all(pl.run_pipelines(spark, st.landing("readings"), st.landing("factor_changes"), specs))
     parts = [spark.read.parquet(s.sink).select(F.lit(s.name).alias("query"), *SCALED_COLUMNS) for s in specs]
     out = parts[0]
     for p in parts[1:]:
@@ -121,33 +126,24 @@ def dedup_readings_stream(spark: SparkSession, tables_dir: str, cuts=DEFAULT_ROU
     st = Staged(spark, tables_dir, "dedup_readings_stream", logs=("readings",))
     for lower, upper in pl.round_bounds(list(cuts)):
         st.offer(lower, upper)
-        stream = pl.dedup_stream(read_signals(spark, st.landing("readings"), streaming=True))
-        run_to_end(stream.writeStream.format("parquet").option("checkpointLocation", st.path("ckpt"))
-             .trigger(availableNow=True).start(st.path("out")))
+        run_to_end(pl.store_new_records(read_signals(spark, st.landing("readings"), streaming=True), pl.folder_writer(st.path("out")), st.path("ckpt")))
     return spark.read.parquet(st.path("out")).select("seq", "key", "ts", "ingested_at", "temp", "pressure")
 
 
 def maintain_factor_table_stream(spark: SparkSession, tables_dir: str, cuts=DEFAULT_ROUND_CUTS) -> DataFrame:
     """Keep the current-factor table up to date from the changelog stream, restarting between rounds.
 
-    A streaming aggregation keeps the last change (greatest ``seq``) of every
-    key in the state store; each micro-batch rewrites the table from it, so
-    keys are upserted, tombstoned keys disappear and a replayed micro-batch
-    writes the same table.
+    Each micro-batch writes the keys that it changes. A tombstone stays in the
+    table, so that no older change can bring its key back; readers leave it out.
     """
     st = Staged(spark, tables_dir, "maintain_factor_table_stream", logs=("factor_changes",))
-    table = st.path("table")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.where(~F.col("deleted")).drop("deleted").write.mode("overwrite").parquet(table)
-
+    columns = ["key", "signalscalefactor", "seq", "ts", "deleted"]
+    table = KeyedTable(st.path("table"), "key string, signalscalefactor int, seq bigint, ts timestamp, deleted boolean", ("seq",))
     for lower, upper in pl.round_bounds(list(cuts)):
         st.offer(lower, upper)
-        changes = read_changelog(spark, st.landing("factor_changes"), streaming=True)
-        last = last_change_by_key(changes, ["key", "signalscalefactor", "seq", "ts", "deleted"])
-        run_to_end(last.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", st.path("ckpt"))
-             .trigger(availableNow=True).start())
-    return spark.read.parquet(table).select("key", "signalscalefactor", "seq", "ts")
+        changes = read_changelog(spark, st.landing("factor_changes"), streaming=True).select(*columns)
+        run_to_end(changes.writeStream.foreachBatch(table.upsert).option("checkpointLocation", st.path("ckpt")).trigger(availableNow=True).start())
+    return table.read(spark).where(~F.col("deleted")).drop("deleted")
 
 
 def latest_scaled_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,17 +151,10 @@ def latest_scaled_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = Staged(spark, tables_dir, "latest_scaled_by_key")
     st.offer_all()
     run_to_end(pl.scale_pipeline(spark, st.landing("readings"), st.landing("factor_changes"), st.path("scaled"), st.path("ckpt")))
-    table = st.path("table")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    scaled = spark.readStream.schema(spark.read.parquet(st.path("scaled")).schema).parquet(st.path("scaled"))
-    newest = scaled.groupBy("key").agg(
-        F.max_by(F.struct("ts", "seq", "temp", "pressure"), F.struct("ingested_at", "seq")).alias("_n"))
-    run_to_end(newest.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", st.path("ckpt2"))
-         .trigger(availableNow=True).start())
-    return spark.read.parquet(table).select("key", "_n.ts", "_n.seq", "_n.temp", "_n.pressure")
+    table = KeyedTable(st.path("table"), "key string, ts timestamp, seq bigint, temp int, pressure int, ingested_at timestamp", ("ingested_at", "seq"))
+    scaled = spark.readStream.schema(spark.read.parquet(st.path("scaled")).schema).parquet(st.path("scaled")).select(*pl.SCALED_SINK_COLUMNS)
+    run_to_end(scaled.writeStream.foreachBatch(table.upsert).option("checkpointLocation", st.path("ckpt2")).trigger(availableNow=True).start())
+    return table.read(spark).select(*SCALED_COLUMNS)
 
 
 def scaled_window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,9 +208,7 @@ def scale_stream_static_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
         scaled = scale_columns(usable.join(snapshot, "key", "inner")).select(*SCALED_COLUMNS)
         scaled.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    signals = pl.dedup_stream(read_signals(spark, st.landing("readings"), streaming=True))
-    run_to_end(signals.writeStream.foreachBatch(scale_batch).option("checkpointLocation", st.path("ckpt"))
-         .trigger(availableNow=True).start())
+    run_to_end(pl.store_new_records(read_signals(spark, st.landing("readings"), streaming=True), scale_batch, st.path("ckpt")))
     return spark.read.parquet(out).select(*SCALED_COLUMNS)
 
 

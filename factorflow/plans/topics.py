@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from factorflow.operators import frames as fr
 from factorflow.plans import frames as pf
 from factorflow.plans.landing import framed_output
-from factorflow.plans.live import Staged, run_to_end
+from factorflow.plans.live import Staged
 from factorflow.sources.tables import read_frames
 from factorflow.streaming.aligned_join import AlignedJoin
 from factorflow.streaming.live_join import tag_inputs
+from factorflow.streaming.pipelines import Pipeline, finish_all, folder_writer, store_new_records
 
 SIGNALS, METADATA = "signals", "metadata"
 SCALED, DEAD_LETTERS = "scaled_signals", "dead_letters"
@@ -25,18 +26,19 @@ def _scaled_records(joined: DataFrame) -> DataFrame:
     return framed_output(joined).select(F.lit(SCALED).alias("topic"), F.lit(SIGNALS).alias("source"), "key", "value", "ts", "seq")
 
 
-def topic_join(checkpoint: str, store: Callable[[DataFrame, int], None]) -> AlignedJoin:
-    """The join behind :func:`scale_topics`; call its ``finish`` once both topics are consumed."""
-    return AlignedJoin(f"{checkpoint}/join", store, _scaled_records)
+def topic_join(checkpoint: str, store: Callable[[DataFrame, int], None], idle: dt.timedelta | None = None) -> AlignedJoin:
+    """The join behind :func:`scale_topics`."""
+    return AlignedJoin(f"{checkpoint}/join", store, _scaled_records, idle)
 
 
 def scale_topics(signals: DataFrame, metadata: DataFrame, registry: dict[int, fr.WriterSchema], store: Callable[[DataFrame, int], None],
-                 checkpoint: str, query_name: str | None = None, available_now: bool = True) -> StreamingQuery:
+                 checkpoint: str, query_name: str | None = None, available_now: bool = True, idle: dt.timedelta | None = None) -> Pipeline:
     """Start scaling framed readings by the framed factor changes that landed before them.
 
     signals, metadata: opened streams of any source with the columns seq, key, value, ts and ingested_at.
     store: writes a micro-batch of records with their ``topic``, for example to a broker; see :class:`AlignedJoin`.
     checkpoint: the query resumes from it, with no record lost or repeated.
+    idle: how long readings wait for a silent factor topic; by default until its next record or ``finish``.
 
     A malformed frame goes to the topic ``dead_letters`` unchanged and stops nothing.
     """
@@ -46,38 +48,22 @@ def scale_topics(signals: DataFrame, metadata: DataFrame, registry: dict[int, fr
     decoded = decoded.unionByName(pf.decode_factors(metadata, registry).select(
         F.lit(METADATA).alias("source"), *pf.CHANGE_COLUMNS, F.lit(None).cast("int").alias("temp"), F.lit(None).cast("int").alias("pressure"),
         "key_bytes", "value", "reason"))
-    join = topic_join(checkpoint, store)
+    join = topic_join(checkpoint, store, idle)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         good = batch.where(F.col("reason").isNull())
         of = lambda source: good.where(F.col("source") == source)
         dead = batch.where(F.col("reason").isNotNull()).select(
             F.lit(DEAD_LETTERS).alias("topic"), "source", F.col("key_bytes").alias("key"), "value", "ts", "seq")
-        batch.persist()  # several jobs read it
-        try:
-            join.take(tag_inputs(of(SIGNALS), of(METADATA)), batch_id, also=dead)
-        finally:
-            batch.unpersist()
+        join.take(tag_inputs(of(SIGNALS), of(METADATA)), batch_id, also=dead)
 
-    writer = decoded.dropDuplicates(["source", "seq"]).writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/stream")
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def folder_writer(folder: str) -> Callable[[DataFrame, int], None]:
-    """Stores each micro-batch in a subfolder of its own, which a repeated micro-batch replaces."""
-    return lambda rows, number: rows.write.mode("overwrite").parquet(f"{folder}/batch={number}")
+    return Pipeline(store_new_records(decoded, process, checkpoint, ("source", "seq"), query_name, available_now), join)
 
 
 def scale_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale the raw logs as topics until both are consumed; malformed frames come out as dead letters."""
     st = Staged(spark, tables_dir, "scale_topic_records", logs=("signal_frames", "factor_frames"))
     st.offer_all()
-    store = folder_writer(st.path("out"))
-    run_to_end(scale_topics(read_frames(spark, st.landing("signal_frames"), streaming=True), read_frames(spark, st.landing("factor_frames"), streaming=True),
-                            pf.registry_of(spark, tables_dir), store, st.path("ckpt")))
-    topic_join(st.path("ckpt"), store).finish(spark)
+    finish_all([scale_topics(read_frames(spark, st.landing("signal_frames"), streaming=True), read_frames(spark, st.landing("factor_frames"), streaming=True),
+                             pf.registry_of(spark, tables_dir), folder_writer(st.path("out")), st.path("ckpt"))])
     return spark.read.parquet(st.path("out")).select(*OUTPUT_COLUMNS)

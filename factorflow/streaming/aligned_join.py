@@ -1,24 +1,30 @@
-"""Live join whose output does not depend on how the input is cut into micro-batches.
+"""Live join of two logs in landing order, whatever micro-batches their records come in.
 
 A micro-batch may hold readings that landed after changes of a later micro-batch. So
 each log may run only as far as the other one has come: rows from the earlier of the
-two logs' newest landing times on wait in a table, and join the next micro-batch. Once
-both logs are consumed, :meth:`AlignedJoin.finish` joins the rows still waiting. This
-holds for logs that are read in landing order; a record read late is taken on arrival.
+two logs' newest landing times on wait in a table, and join the next micro-batch. A log
+that falls silent holds the other one back for the idle limit only; a change that lands
+behind that limit applies on arrival. Once both logs are consumed,
+:meth:`AlignedJoin.finish` joins the rows still waiting.
 
-What a step leaves behind (held factors, waiting rows) is complete before the step is
-marked as done, so a step that fails is repeated from the same start.
+What a step leaves behind (changed factors, waiting rows) is complete before the step is
+recorded as finished, so a step that fails is repeated from the same start.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.streaming.live_join import HELD, TAGGED, join_batch
+from factorflow.streaming.live_join import HELD, TAGGED, join_batch, newest_by_key
+from factorflow.streaming.progress import MOST_PARTS, Steps
+
+IDLE_LIMIT = dt.timedelta(minutes=10)
 
 
 @dataclass
@@ -29,44 +35,56 @@ class AlignedJoin:
     again, with the same rows, and must not store them twice. Rows that waited until the
     end of the input come under a negative number.
     output: makes the stored rows from readings with ``signalscalefactor`` and ``factor_seq``.
+    idle: how far, in landing time, one log may run ahead of the other. With None it never does,
+    and the output is the same however the logs are cut into micro-batches.
     """
 
     checkpoint: str
     store: Callable[[DataFrame, int], None]
     output: Callable[[DataFrame], DataFrame]
+    idle: dt.timedelta | None = IDLE_LIMIT
 
-    def _last_step(self, spark: SparkSession, before: float | None = None) -> float | None:
-        """Number of the newest finished step; half numbers are those of :meth:`finish`."""
-        spark.createDataFrame([], "done boolean, step double").write.mode("append").partitionBy("step").parquet(f"{self.checkpoint}/steps")
-        steps = spark.read.schema("done boolean, step double").parquet(f"{self.checkpoint}/steps")
-        return steps.where(F.col("step") < before if before is not None else F.lit(True)).agg(F.max("step")).first()[0]
+    @property
+    def _steps(self) -> Steps:
+        return Steps(f"{self.checkpoint}/steps")
 
-    def _left_by(self, spark: SparkSession, step: float | None, what: str, schema: str) -> DataFrame:
-        return spark.createDataFrame([], schema) if step is None else spark.read.schema(schema).parquet(f"{self.checkpoint}/{what}/step={step}")
+    def _read(self, spark: SparkSession, what: str, steps: list[float], schema: str) -> DataFrame:
+        parts = [spark.read.schema(schema).parquet(f"{self.checkpoint}/{what}/step={s}") for s in steps]
+        return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema))
 
-    def _run(self, rows: DataFrame, ready, start: float | None, step: float, number: int, also: DataFrame | None = None) -> None:
-        joined, held = join_batch(rows.where(ready), self._left_by(rows.sparkSession, start, "held", HELD))
+    def _run(self, rows: DataFrame, ready, start: dict, step: float, number: int, reached: dict, also: DataFrame | None = None) -> None:
+        spark, parts = rows.sparkSession, start["held"]
+        held = newest_by_key(self._read(spark, "held", parts, HELD))
+        joined, changed = join_batch(rows.where(ready), held)
         out = self.output(joined)
         self.store(out if also is None else out.unionByName(also), number)
-        held.write.mode("overwrite").parquet(f"{self.checkpoint}/held/step={step}")
+        # Only keys with changes are written; now and then all parts become one.
+        merged = len(parts) >= MOST_PARTS
+        (newest_by_key(held.unionByName(changed)) if merged else changed).write.mode("overwrite").parquet(f"{self.checkpoint}/held/step={step}")
         rows.where(~ready).write.mode("overwrite").parquet(f"{self.checkpoint}/waiting/step={step}")
-        rows.sparkSession.range(1).select(F.lit(True).alias("done")).write.mode("overwrite").parquet(f"{self.checkpoint}/steps/step={step}")
+        self._steps.write(spark, step, {"held": [step] if merged else [*parts, step], "waiting": [step], "reached": reached})
 
     def take(self, batch: DataFrame, batch_id: int, also: DataFrame | None = None) -> None:
         """Join what both logs have reached with this micro-batch; ``also`` is stored with the output as it is."""
         spark, step = batch.sparkSession, float(batch_id)
-        start = self._last_step(spark, before=step)
-        rows = batch.unionByName(self._left_by(spark, start, "waiting", TAGGED)).persist()
+        # A run that ended with :meth:`finish` left half a step more.
+        start = self._steps.read(spark, step - 0.5) or self._steps.read(spark, step - 1) or {"held": [], "waiting": [], "reached": {}}
+        rows = batch.unionByName(self._read(spark, "waiting", start["waiting"], TAGGED)).persist()
         try:
-            reached = [r["at"] for r in rows.groupBy("_side").agg(F.max(F.unix_micros("ingested_at")).alias("at")).collect()]
-            common = min(reached) if len(reached) == 2 else None
-            ready = F.lit(False) if common is None else F.unix_micros("ingested_at") < common
-            self._run(rows, ready, start, step, batch_id, also)
+            reached = dict(start["reached"])
+            for side, at in rows.groupBy("_side").agg(F.max(F.unix_micros("ingested_at"))).collect():
+                reached[str(side)] = max(at, reached.get(str(side), at))
+            common = [min(reached.values())] if len(reached) == 2 else []
+            if reached and self.idle is not None:
+                common.append(max(reached.values()) - self.idle // dt.timedelta(microseconds=1))
+            ready = F.unix_micros("ingested_at") < max(common) if common else F.lit(False)
+            self._run(rows, ready, start, step, batch_id, reached, also)
         finally:
             rows.unpersist()
 
     def finish(self, spark: SparkSession) -> None:
         """Join the rows still waiting, when both logs are consumed. Running it again changes nothing."""
-        start = self._last_step(spark)
-        if start is not None and start == int(start):
-            self._run(self._left_by(spark, start, "waiting", TAGGED), F.lit(True), start, start + 0.5, -1 - int(start))
+        last = self._steps.last(spark)
+        if last is not None and last == int(last):
+            start = self._steps.read(spark, last)
+            self._run(self._read(spark, "waiting", start["waiting"], TAGGED), F.lit(True), start, last + 0.5, -1 - int(last), start["reached"])

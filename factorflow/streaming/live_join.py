@@ -10,8 +10,8 @@ whole in arrival order ``(ingested_at, changes before readings, seq)``:
 * later changes never revise rows already emitted.
 
 The lookup is the bucketed as-of join over landing time, so a key with very many
-readings is spread over many tasks. What each key holds after a micro-batch is a
-table of one row per key, stored as a version that the next micro-batch starts from.
+readings is spread over many tasks. A micro-batch leaves behind the newest change of each
+key that it changed; together with earlier ones they tell what every key holds.
 """
 
 from __future__ import annotations
@@ -68,8 +68,13 @@ def applied_changes(changes: DataFrame, held: DataFrame) -> DataFrame:
     return ranked.where(highest.isNull() | (F.col("seq") >= highest)).select(*changes.columns)
 
 
+def newest_by_key(held: DataFrame) -> DataFrame:
+    """What each key holds, from the changes that several micro-batches left behind."""
+    return held.groupBy("key").agg(F.max_by(F.struct(*HELD_COLUMNS[1:]), "seq").alias("_h")).select("key", "_h.*")
+
+
 def join_batch(batch: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(readings of one micro-batch with their factor, what each key holds afterwards) from tagged rows.
+    """(readings of one micro-batch with their factor, the newest change of each key changed in it) from tagged rows.
 
     The readings gain ``signalscalefactor`` and ``factor_seq``.
     """
@@ -80,5 +85,4 @@ def join_batch(batch: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]
     arrivals = applied_changes(changes, held).unionByName(carried).withColumn("ts", F.col("ingested_at"))
     matched = asof_join(readings, arrivals, time="ingested_at", distinct_on="seq", right_columns={
         "signalscalefactor": "signalscalefactor", "seq": "factor_seq", "deleted": "deleted"})
-    after = changes.unionByName(held).groupBy("key").agg(F.max_by(F.struct(*HELD_COLUMNS[1:]), "seq").alias("_h"))
-    return matched.where(~F.col("deleted")).drop("deleted"), after.select("key", "_h.*")
+    return matched.where(~F.col("deleted")).drop("deleted"), newest_by_key(changes)

@@ -6,6 +6,10 @@ inputs independently. Inputs are landing folders that new Parquet files are
 appended to, or any opened streams with the same columns. The output is a folder
 with one subfolder for each micro-batch, which a repeated micro-batch replaces, or
 a function that stores a micro-batch anywhere else.
+
+Records are joined in landing order, so the newest readings wait until the factor log has come
+as far (see :mod:`factorflow.streaming.aligned_join`). :func:`finish_all` joins those that still wait
+when both logs are consumed for good.
 """
 
 from __future__ import annotations
@@ -20,54 +24,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorflow.operators.scale import scale_columns
 from factorflow.sources.tables import read_changelog, read_signals
-from factorflow.streaming.live_join import HELD, join_batch, tag_inputs
+from factorflow.streaming.aligned_join import IDLE_LIMIT, AlignedJoin
+from factorflow.streaming.live_join import tag_inputs
+from factorflow.streaming.progress import SeenOffsets
 
 SCALED_SINK_COLUMNS = ["key", "ts", "seq", "temp", "pressure", "ingested_at"]
 
 
-def dedup_stream(df: DataFrame) -> DataFrame:
-    """Drop redelivered records (same ``seq``) across micro-batches, however late they land.
+@dataclass
+class Pipeline:
+    """A running query and its join; a streaming query's own attributes work on it too."""
 
-    The state store keeps every offset seen: a watermark would forget old ones,
-    but would also discard new records that land behind it.
-    """
-    return df.dropDuplicates(["seq"])
+    query: StreamingQuery
+    join: AlignedJoin
 
+    def __getattr__(self, name: str):
+        return getattr(self.__dict__["query"], name)
 
-def scaled_output(joined: DataFrame) -> DataFrame:
-    """Readings scaled by their factor, with their landing time."""
-    return scale_columns(joined).select(*SCALED_SINK_COLUMNS)
+    def finish(self) -> None:
+        """Store the readings that wait for more factor changes, once both logs are consumed."""
+        self.join.finish(SparkSession.active())
 
 
-def join_pipeline(signals: DataFrame, changes: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str,
-                  output: Callable[[DataFrame], DataFrame] = scaled_output, query_name: str | None = None,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start joining two opened streams on arrival and storing the joined readings.
+def folder_writer(folder: str) -> Callable[[DataFrame, int], None]:
+    """Stores each micro-batch in a subfolder of its own, which a repeated micro-batch replaces."""
+    return lambda rows, number: rows.write.mode("overwrite").parquet(f"{folder}/batch={number}")
 
-    signals, changes: streams with the columns of readings and of factor changes.
-    sink: an output folder, or a function of a micro-batch's rows and its number. After a
-    failure it may get the same number again, with the same rows, and must not store them twice.
-    output: makes the stored rows from readings with ``signalscalefactor`` and ``factor_seq``.
-    """
-    held_path = f"{checkpoint}/held_factors/version="
 
-    def into_folder(rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+def store_new_records(stream: DataFrame, store: Callable[[DataFrame, int], None], checkpoint: str, identity: tuple[str, ...] = ("seq",),
+                      query_name: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start handing the records of a stream to ``store``, each once, however often and late it lands.
 
-    store = sink if callable(sink) else into_folder
+    After a failure ``store`` may get the same micro-batch again, with the same number.
+    """
+    seen = SeenOffsets(f"{checkpoint}/seen", identity)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        held = spark.read.schema(HELD).parquet(f"{held_path}{batch_id - 1}") if batch_id else spark.createDataFrame([], HELD)
         batch.persist()  # several jobs read it
+        fresh = seen.new_records(batch, batch_id).persist()
         try:
-            joined, held_after = join_batch(batch, held)
-            store(output(joined), batch_id)
-            held_after.write.mode("overwrite").parquet(f"{held_path}{batch_id}")
+            store(fresh, batch_id)
         finally:
+            fresh.unpersist()
             batch.unpersist()
 
-    writer = tag_inputs(dedup_stream(signals), changes).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/stream")
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -75,15 +76,32 @@ def join_pipeline(signals: DataFrame, changes: DataFrame, sink: str | Callable[[
     return writer.start()
 
 
-def scale_pipeline(spark: SparkSession, signals_source: str, changelog_source: str, sink: str | Callable[[DataFrame, int], None],
-                   checkpoint: str, query_name: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start read -> join on arrival -> scale -> store over two landing folders, continuously or until they are consumed.
+def scaled_output(joined: DataFrame) -> DataFrame:
+    """Readings scaled by their factor, with their landing time."""
+    return scale_columns(joined).select(*SCALED_SINK_COLUMNS)
+
+
+def join_pipeline(signals: DataFrame, changes: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str,
+                  output: Callable[[DataFrame], DataFrame] = scaled_output, query_name: str | None = None,
+                  available_now: bool = True, idle: dt.timedelta | None = IDLE_LIMIT) -> Pipeline:
+    """Start joining two opened streams in landing order and storing the joined readings.
 
-    Every micro-batch takes all that has landed in both logs. Limiting files per
-    micro-batch would let one log run ahead of the other and change the result.
+    signals, changes: streams with the columns of readings and of factor changes.
+    sink: an output folder, or a function of a micro-batch's rows and its number. After a
+    failure it may get the same number again, with the same rows, and must not store them twice.
+    output: makes the stored rows from readings with ``signalscalefactor`` and ``factor_seq``.
+    idle: how long, in landing time, readings wait for a silent factor log.
     """
+    join = AlignedJoin(f"{checkpoint}/join", sink if callable(sink) else folder_writer(sink), output, idle)
+    query = store_new_records(tag_inputs(signals, changes), join.take, checkpoint, ("_side", "seq"), query_name, available_now)
+    return Pipeline(query, join)
+
+
+def scale_pipeline(spark: SparkSession, signals_source: str, changelog_source: str, sink: str | Callable[[DataFrame, int], None],
+                   checkpoint: str, query_name: str | None = None, available_now: bool = True, idle: dt.timedelta | None = IDLE_LIMIT) -> Pipeline:
+    """Start read -> join in landing order -> scale -> store over two landing folders, continuously or until they are consumed."""
     return join_pipeline(read_signals(spark, signals_source, streaming=True), read_changelog(spark, changelog_source, streaming=True),
-                         sink, checkpoint, query_name=query_name, available_now=available_now)
+                         sink, checkpoint, query_name=query_name, available_now=available_now, idle=idle)
 
 
 @dataclass
@@ -96,7 +114,7 @@ class PipelineSpec:
 
 
 def run_pipelines(spark: SparkSession, signals_source: str, changelog_source: str, specs: Sequence[PipelineSpec],
-                  available_now: bool = True) -> list[StreamingQuery]:
+                  available_now: bool = True) -> list[Pipeline]:
     """Start one pipeline per spec over the same inputs; each has its own progress, state and output."""
     names = [s.name for s in specs]
     if len(set(names)) != len(names):
@@ -105,7 +123,7 @@ def run_pipelines(spark: SparkSession, signals_source: str, changelog_source: st
             for s in specs]
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(queries: Sequence[StreamingQuery | Pipeline]) -> None:
     """Wait for every query to finish and re-raise the first failure."""
     for q in queries:
         q.awaitTermination()
@@ -113,6 +131,13 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def finish_all(pipelines: Sequence[Pipeline]) -> None:
+    """Wait for every pipeline and store its waiting readings, when nothing more will land."""
+    await_all(pipelines)
+    for p in pipelines:
+        p.finish()
+
+
 def stage_round(df: DataFrame, landing: str, column: str, lower: dt.datetime | None, upper: dt.datetime | None) -> None:
     """Append the rows with ``lower <= column < upper`` to a landing folder as new files."""
     cond = F.lit(True)

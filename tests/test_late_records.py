@@ -10,9 +10,11 @@ from factorflow import schemas
 from factorflow.operators import frames as fr
 from factorflow.plans import frames as pf
 from factorflow.plans import landing
+from factorflow.sources.keyed_table import KeyedTable
 from factorflow.sources.tables import read_changelog, read_signals
 from factorflow.streaming import pipelines as pl
 from factorflow.streaming.live_join import HELD, join_batch, tag_inputs
+from tests.util import rows_of
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -29,9 +31,7 @@ def test_a_record_that_lands_days_late_comes_out_once(spark):
     root = tempfile.mkdtemp(prefix="late-")
     for seqs in ([(0, 10)], [(1, 7), (0, 10)], [(2, 11), (1, 7)]):
         land(spark, [(s, "a", day(d), day(d), 1, 1) for s, d in seqs], schemas.READINGS, f"{root}/in")
-        stream = pl.dedup_stream(read_signals(spark, f"{root}/in", streaming=True))
-        pl.await_all([stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/ckpt")
-                      .trigger(availableNow=True).start(f"{root}/out")])
+        pl.await_all([pl.store_new_records(read_signals(spark, f"{root}/in", streaming=True), pl.folder_writer(f"{root}/out"), f"{root}/ckpt")])
     assert sorted(r["seq"] for r in spark.read.parquet(f"{root}/out").collect()) == [0, 1, 2]
 
 
@@ -43,7 +43,7 @@ def test_a_copy_of_an_old_change_does_not_undo_a_tombstone(spark):
     for changes, readings in rounds:
         land(spark, changes, schemas.FACTOR_CHANGES, f"{root}/changes")
         land(spark, readings, schemas.READINGS, f"{root}/readings")
-        pl.await_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
+        pl.finish_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
     out = spark.read.parquet(f"{root}/out")
     assert [(r["seq"], r["temp"]) for r in out.collect()] == [(0, 5)]
 
@@ -63,10 +63,69 @@ def test_opened_streams_into_a_function_that_stores_rows(spark):
     for n in range(2):  # stopped and started again in between
         land(spark, [(n, "a", day(n), day(n), n + 2, False)], schemas.FACTOR_CHANGES, f"{root}/changes")
         land(spark, [(n, "a", day(n), day(n), 1, None)], schemas.READINGS, f"{root}/readings")
-        pl.await_all([pl.join_pipeline(
+        pl.finish_all([pl.join_pipeline(
             read_signals(spark, f"{root}/readings", streaming=True), read_changelog(spark, f"{root}/changes", streaming=True),
             lambda rows, batch_id: stored.update({batch_id: [(r["seq"], r["temp"]) for r in rows.collect()]}), f"{root}/ckpt")])
-    assert stored == {0: [(0, 2)], 1: [(1, 3)]}
+    # What waited for more changes comes out at the end of a run, under a negative number.
+    assert stored == {0: [], -1: [(0, 2)], 1: [], -2: [(1, 3)]}
+
+
+def test_a_change_listed_late_applies_to_later_readings(spark):
+    root = tempfile.mkdtemp(prefix="listed-late-")
+    minute = lambda n: T0 + dt.timedelta(minutes=n)
+    land(spark, [(0, "a", minute(0), minute(0), 2, False)], schemas.FACTOR_CHANGES, f"{root}/changes")
+    land(spark, [(i, "a", minute(i), minute(i), 1, None) for i in range(8)], schemas.READINGS, f"{root}/readings")
+    run = lambda: pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")
+    pl.await_all([run()])
+    land(spark, [(1, "a", minute(3), minute(3), 5, False)], schemas.FACTOR_CHANGES, f"{root}/changes")
+    pl.finish_all([run()])
+    assert {r["seq"]: r["temp"] for r in spark.read.parquet(f"{root}/out").collect()} == {i: 2 if i < 3 else 5 for i in range(8)}
+
+
+def test_a_silent_factor_log_holds_readings_back_for_the_idle_limit_only(spark):
+    root = tempfile.mkdtemp(prefix="silent-")
+    minute = lambda n: T0 + dt.timedelta(minutes=n)
+    land(spark, [(0, "a", minute(0), minute(0), 2, False)], schemas.FACTOR_CHANGES, f"{root}/changes")
+    for first in (0, 60):
+        land(spark, [(i, "a", minute(i), minute(i), 1, None) for i in range(first, first + 60)], schemas.READINGS, f"{root}/readings")
+        pl.await_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
+        assert {r["seq"] for r in spark.read.parquet(f"{root}/out").collect()} == set(range(first + 49))
+    # A change behind the limit applies on arrival.
+    land(spark, [(1, "a", minute(20), minute(20), 5, False)], schemas.FACTOR_CHANGES, f"{root}/changes")
+    pl.finish_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
+    assert {r["seq"]: r["temp"] for r in spark.read.parquet(f"{root}/out").collect()} == {i: 2 if i < 109 else 5 for i in range(120)}
+
+
+def test_streams_keep_offsets_outside_their_state(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    for n in range(13):  # more micro-batches than parts are kept apart
+        land(spark, [(s, "a", day(0), day(0), 1, 1) for s in (n, n // 2)] + [(100 + n, "a", day(n), day(n), 1, 1)], schemas.READINGS, f"{root}/in")
+        query = pl.store_new_records(read_signals(spark, f"{root}/in", streaming=True), pl.folder_writer(f"{root}/out"), f"{root}/ckpt")
+        pl.await_all([query])
+        assert all(not p["stateOperators"] for p in query.recentProgress)
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{root}/out").collect()) == [*range(13), *range(100, 113)]
+
+
+def test_a_keyed_table_is_whole_while_it_changes(spark):
+    table = KeyedTable(tempfile.mkdtemp(prefix="keyed-") + "/table", "key string, n int, at int", ("at",))
+    rows = lambda *r: spark.createDataFrame(r, "key string, n int, at int")
+    read = lambda: {r["key"]: r["n"] for r in table.read(spark).collect()}
+    assert read() == {}
+    for step in range(12):
+        table.upsert(rows(("a", step, step), (str(step), 1, 1), ("late", -step, -step)), step)
+    assert read() == {"a": 11, "late": 0} | {str(s): 1 for s in range(12)}
+    rows(("a", 99, 99)).write.parquet(f"{table.folder}/rows/step=12")  # a step that failed before its end
+    assert read()["a"] == 11
+    table.upsert(rows(("a", 12, 12)), 12)
+    assert read()["a"] == 12
+    table.replace(rows(("b", 1, 1)), 13)
+    assert read() == {"b": 1}
+
+
+def test_landing_again_adds_only_what_is_new(spark, data_root):
+    output = tempfile.mkdtemp(prefix="landing-") + "/signals"
+    first, again = (rows_of(landing.land_signal_frames(spark, f"{data_root}/odd", output)) for _ in range(2))
+    assert first == again and first
 
 
 REGISTRY = {105: fr.WriterSchema(105, "signals", schemas.READER_SIGNALS[0], [("note", "string"), ("temp", "int"), ("pressure", "int")])}

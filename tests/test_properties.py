@@ -95,7 +95,7 @@ def test_live_join_equals_replay_on_time_ordered_logs(spark, data):
     r = spark.createDataFrame(readings, schemas.READINGS)
     c.write.parquet(f"{root}/changes")
     r.write.parquet(f"{root}/readings")
-    pl.await_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
+    pl.finish_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
     got = {row["seq"]: (row["temp"], row["pressure"]) for row in spark.read.parquet(f"{root}/out").collect()}
     expected = {row["seq"]: (row["temp"], row["pressure"]) for row in replay.replay_scaled(r, c).collect()}
     assert got == expected

@@ -82,7 +82,7 @@ def test_edge_case_trace_across_restarts(spark):
         pl.stage_round(changes, f"{root}/changes", "ingested_at", lower, upper)
         pl.stage_round(readings, f"{root}/readings", "ingested_at", lower, upper)
         pl.await_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
-    pl.await_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
+    pl.finish_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
     got = {r["seq"]: (r["temp"], r["pressure"]) for r in spark.read.parquet(f"{root}/out").collect()}
     assert got == {r[0]: e for r, e in READINGS if e is not None}
     assert spark.read.parquet(f"{root}/out").count() == len(got)
@@ -111,7 +111,7 @@ def test_framed_live_scaling_matches_typed_live_scaling(spark, sf001):
     root = tempfile.mkdtemp(prefix="typed-live-")
     pf.decode_signal_frames_strict(good_sig, registry).write.parquet(f"{root}/readings")
     pf.decode_factor_frames_strict(good_fac, registry).write.parquet(f"{root}/changes")
-    pl.await_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
+    pl.finish_all([pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", f"{root}/out", f"{root}/ckpt")])
     expected = {r["seq"]: (r["key"], r["temp"], r["pressure"]) for r in spark.read.parquet(f"{root}/out").collect()}
     assert got.keys() == expected.keys() and got
     for seq, (key_bytes, t, p) in got.items():
