@@ -25,6 +25,8 @@ from factorflow.streaming.live_join import HELD, TAGGED, join_batch, newest_by_k
 from factorflow.streaming.progress import MOST_PARTS, Steps
 
 IDLE_LIMIT = dt.timedelta(minutes=10)
+#: So many rows are joined in one pass, without the jobs that size time buckets for hot keys.
+FEW_ROWS = 100_000
 
 
 @dataclass
@@ -55,32 +57,31 @@ class AlignedJoin:
     def _run(self, rows: DataFrame, ready, start: dict, step: float, number: int, reached: dict, also: DataFrame | None = None) -> None:
         spark, parts = rows.sparkSession, start["held"]
         held = newest_by_key(self._read(spark, "held", parts, HELD))
-        joined, changed = join_batch(rows.where(ready), held)
+        rows = rows.withColumn("_ready", ready)
+        few = rows.where("_ready").limit(FEW_ROWS + 1).count() <= FEW_ROWS
+        joined, changed = join_batch(rows.where("_ready").drop("_ready"), held, "window" if few else "auto")
         out = self.output(joined)
         self.store(out if also is None else out.unionByName(also), number)
         # Only keys with changes are written; now and then all parts become one.
         merged = len(parts) >= MOST_PARTS
         (newest_by_key(held.unionByName(changed)) if merged else changed).write.mode("overwrite").parquet(f"{self.checkpoint}/held/step={step}")
-        rows.where(~ready).write.mode("overwrite").parquet(f"{self.checkpoint}/waiting/step={step}")
+        rows.where("NOT _ready").drop("_ready").write.mode("overwrite").parquet(f"{self.checkpoint}/waiting/step={step}")
         self._steps.write(spark, step, {"held": [step] if merged else [*parts, step], "waiting": [step], "reached": reached})
 
     def take(self, batch: DataFrame, batch_id: int, also: DataFrame | None = None) -> None:
-        """Join what both logs have reached with this micro-batch; ``also`` is stored with the output as it is."""
+        """Join what both logs have reached with this micro-batch, which should be persisted; ``also`` is stored with the output as it is."""
         spark, step = batch.sparkSession, float(batch_id)
         # A run that ended with :meth:`finish` left half a step more.
         start = self._steps.read(spark, step - 0.5) or self._steps.read(spark, step - 1) or {"held": [], "waiting": [], "reached": {}}
-        rows = batch.unionByName(self._read(spark, "waiting", start["waiting"], TAGGED)).persist()
-        try:
-            reached = dict(start["reached"])
-            for side, at in rows.groupBy("_side").agg(F.max(F.unix_micros("ingested_at"))).collect():
-                reached[str(side)] = max(at, reached.get(str(side), at))
-            common = [min(reached.values())] if len(reached) == 2 else []
-            if reached and self.idle is not None:
-                common.append(max(reached.values()) - self.idle // dt.timedelta(microseconds=1))
-            ready = F.unix_micros("ingested_at") < max(common) if common else F.lit(False)
-            self._run(rows, ready, start, step, batch_id, reached, also)
-        finally:
-            rows.unpersist()
+        rows = batch.unionByName(self._read(spark, "waiting", start["waiting"], TAGGED))
+        reached = dict(start["reached"])
+        for side, at in rows.groupBy("_side").agg(F.max(F.unix_micros("ingested_at"))).collect():
+            reached[str(side)] = max(at, reached.get(str(side), at))
+        common = [min(reached.values())] if len(reached) == 2 else []
+        if reached and self.idle is not None:
+            common.append(max(reached.values()) - self.idle // dt.timedelta(microseconds=1))
+        ready = F.unix_micros("ingested_at") < max(common) if common else F.lit(False)
+        self._run(rows, ready, start, step, batch_id, reached, also)
 
     def finish(self, spark: SparkSession) -> None:
         """Join the rows still waiting, when both logs are consumed. Running it again changes nothing."""

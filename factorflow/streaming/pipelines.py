@@ -60,13 +60,11 @@ def store_new_records(stream: DataFrame, store: Callable[[DataFrame, int], None]
     seen = SeenOffsets(f"{checkpoint}/seen", identity)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # several jobs read it
-        fresh = seen.new_records(batch, batch_id).persist()
+        fresh = seen.new_records(batch, batch_id)
         try:
             store(fresh, batch_id)
         finally:
             fresh.unpersist()
-            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{checkpoint}/stream")
     if query_name:

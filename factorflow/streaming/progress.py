@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorflow.operators.dedup import distinct_records
+
 #: Files of one kind are merged into one when there are so many.
 MOST_PARTS = 10
 
@@ -57,22 +59,27 @@ class SeenOffsets:
         self.folder, self.identity, self.steps = folder, list(identity), Steps(f"{folder}/steps")
 
     def new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The records of a micro-batch that no earlier one held, each once. ``batch`` should be persisted."""
+        """The records of a micro-batch that no earlier one held, each once; persisted."""
         spark = batch.sparkSession
         hour = F.coalesce(F.floor(F.unix_seconds("ingested_at") / 3600), F.lit(0)).alias("landing_hour")
-        found = batch.select(*self.identity, hour).distinct()
         parts = self.steps.read(spark, batch_id - 1) or {}
-        hours = [str(h) for h, in found.select("landing_hour").distinct().collect()]
-        paths = [f"{self.folder}/offsets/step={s}/landing_hour={h}" for h in hours for s in parts.get(h, [])]
-        kept = [h for h in hours if len(parts.get(h, [])) >= MOST_PARTS]
-        if paths:
-            seen = spark.read.option("basePath", f"{self.folder}/offsets").parquet(*paths).select(*self.identity, F.col("landing_hour").cast("bigint"))
-            found = found.join(seen.select(*self.identity), self.identity, "left_anti")
-            batch = batch.join(seen.select(*self.identity), self.identity, "left_anti")
-            if kept:
-                found = found.unionByName(seen.where(F.col("landing_hour").isin([int(h) for h in kept])))
+        earlier, crowded = None, []
+        if parts:
+            batch.persist()
+            hours = [str(h) for h, in batch.select(hour).distinct().collect()]
+            paths = [f"{self.folder}/offsets/step={s}/landing_hour={h}" for h in hours for s in parts.get(h, [])]
+            crowded = [h for h in hours if len(parts.get(h, [])) >= MOST_PARTS]
+            if paths:
+                earlier = spark.read.option("basePath", f"{self.folder}/offsets").parquet(*paths).select(
+                    *self.identity, F.col("landing_hour").cast("bigint").alias("landing_hour"))
+        fresh = batch if earlier is None else batch.join(earlier.select(*self.identity), self.identity, "left_anti")
+        fresh = distinct_records(fresh).persist()
+        offsets = fresh.select(*self.identity, hour)
+        if crowded:
+            offsets = offsets.unionByName(earlier.where(F.col("landing_hour").isin([int(h) for h in crowded])))
         here = f"{self.folder}/offsets/step={batch_id}"
-        found.write.mode("overwrite").partitionBy("landing_hour").parquet(here)
-        written = {str(h) for h, in spark.read.schema(found.schema).parquet(here).select("landing_hour").distinct().collect()}
-        self.steps.write(spark, batch_id, parts | {h: [batch_id] if h in kept else [*parts.get(h, []), batch_id] for h in written})
-        return batch.dropDuplicates(self.identity)
+        offsets.hint("rebalance", "landing_hour").write.mode("overwrite").partitionBy("landing_hour").parquet(here)
+        written = {str(h) for h, in spark.read.schema(offsets.schema).parquet(here).select("landing_hour").distinct().collect()}
+        self.steps.write(spark, batch_id, parts | {h: [batch_id] if h in crowded else [*parts.get(h, []), batch_id] for h in written})
+        batch.unpersist()
+        return fresh
