@@ -30,6 +30,14 @@ def mul_int32(value: Column | str, factor: Column | str) -> Column:
     return wrap_int32(exact_product(value, factor))
 
 
+def mul_int64(value: Column | str, factor: Column | str) -> Column:
+    """``value * factor`` with 64-bit wrap-around, for a 32-bit factor; null when either side is null."""
+    size = F.lit(str(1 << 64)).cast("decimal(38,0)")
+    half = F.lit(str(1 << 63)).cast("decimal(38,0)")
+    exact = (_col(value).cast("decimal(19,0)") * _col(factor).cast("decimal(10,0)")).cast("decimal(38,0)")
+    return (F.pmod(exact + half, size) - half).cast("bigint")
+
+
 def overflows_int32(exact: Column) -> Column:
     """True when a 64-bit value lies outside the signed 32-bit range."""
     return (exact < F.lit(INT_MIN)) | (exact > F.lit(INT_MAX))

@@ -52,14 +52,15 @@ READ_AS = {"int": {"int"}, "long": {"int", "long"}, "string": {"string", "bytes"
 
 @dataclass
 class WriterSchema:
-    """nested: the whole schema, where the flat reader does not do; None otherwise."""
+    """nested: whether the record holds more than the flat reader reads."""
 
     schema_id: int
     subject: str
     record: str | None
     fields: list[tuple[str, str]] = field(default_factory=list)
     supported: bool = True
-    nested: str | None = None
+    nested: bool = False
+    schema_json: str | None = None
 
 
 def parse_writer_schema(schema_id: int, subject: str, schema_json: str) -> WriterSchema:
@@ -72,13 +73,12 @@ def parse_writer_schema(schema_id: int, subject: str, schema_json: str) -> Write
         return WriterSchema(schema_id, subject, None, [], False)
     name = str(doc.get("name", "")).split(".")[-1]
     fields = [(f.get("name"), _type_name(f.get("type"))) for f in doc.get("fields", [])]
-    if all(branch in FLAT_TYPES for _, t in fields for branch in t.split("|")):
-        return WriterSchema(schema_id, subject, name, fields)
+    flat = all(branch in FLAT_TYPES for _, t in fields for branch in t.split("|"))
     try:
         SchemaReader(schema_json)
     except (KeyError, TypeError, ValueError):
         return WriterSchema(schema_id, subject, name, fields, False)
-    return WriterSchema(schema_id, subject, name, fields, nested=schema_json)
+    return WriterSchema(schema_id, subject, name, fields, nested=not flat, schema_json=schema_json)
 
 
 def reader_record(schema_json: str) -> tuple[str, dict[str, tuple]]:
@@ -224,7 +224,7 @@ def _resolved_registry(spark: SparkSession, registry: dict[int, WriterSchema], r
             value_step.append(len(steps))
         found = resolve(w, reader)
         sources = [found.sources.get(name) for name in reader[1]]
-        rows.append({"id": w.schema_id, "steps": None if w.nested else steps, "nested": w.nested is not None, "readable": found.readable,
+        rows.append({"id": w.schema_id, "steps": None if w.nested else steps, "nested": w.nested, "readable": found.readable,
                      "at": [s and value_step[s[0]] for s in sources], "branches": [s and s[1] for s in sources]})
     resolved = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), _RESOLVED)))
     return resolved.select(F.col("id").alias("_av_id"), *[F.col(c).alias(f"_av_{c}") for c in ("steps", "nested", "readable", "at", "branches")])
@@ -246,7 +246,7 @@ def decode_frames(frames: DataFrame, registry: dict[int, WriterSchema],
     resolved = F.broadcast(_resolved_registry(frames.sparkSession, registry, reader))
     df = df.join(resolved, F.col("_av_sid") == F.col("_av_id"), "left").withColumn("_av_flat", F.expr(_BODY_READ))
     ok, vals = F.col("_av_flat.ok"), F.col("_av_flat.vals")
-    nested = {w.schema_id: w.nested for w in registry.values() if w.nested}
+    nested = {w.schema_id: w.schema_json for w in registry.values() if w.nested}
     if nested:
         ship_package(frames.sparkSession)
         df = df.withColumn("_av_walked", read_bodies(nested, F.when(F.col("_av_nested"), F.col("value")), F.col("_av_sid"), as_text=False))

@@ -60,6 +60,10 @@ TABLE_SCHEMAS = {
     "signal_frames": FRAMES,
     "factor_frames": FRAMES,
     "writer_schemas": WRITER_SCHEMAS,
+    "device_frames": FRAMES,
+    "device_factors": FACTOR_CHANGES,
+    "device_schemas": WRITER_SCHEMAS,
+    "output_frames": T.StructType([T.StructField("topic", T.StringType()), *FRAMES]),
 }
 
 # Reader records of the two logs: field name -> (Avro type, default or None).

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorflow.streaming.live_join import HELD, TAGGED, join_batch, newest_by_key
+from factorflow.streaming.live_join import HELD, HELD_COLUMNS, TAGGED, join_batch, newest_by_key
 from factorflow.streaming.progress import MOST_PARTS, Steps
 
 IDLE_LIMIT = dt.timedelta(minutes=10)
@@ -39,12 +39,15 @@ class AlignedJoin:
     output: makes the stored rows from readings with ``signalscalefactor`` and ``factor_seq``.
     idle: how far, in landing time, one log may run ahead of the other. With None it never does,
     and the output is the same however the logs are cut into micro-batches.
+    account: takes the tagged rows that a step joins, the readings that got a factor, and the
+    step's number, to count them; a repeated step gets the same number.
     """
 
     checkpoint: str
     store: Callable[[DataFrame, int], None]
     output: Callable[[DataFrame], DataFrame]
     idle: dt.timedelta | None = IDLE_LIMIT
+    account: Callable[[DataFrame, DataFrame, int], None] | None = None
 
     @property
     def _steps(self) -> Steps:
@@ -59,15 +62,25 @@ class AlignedJoin:
         held = newest_by_key(self._read(spark, "held", parts, HELD))
         rows = rows.withColumn("_ready", ready)
         few = rows.where("_ready").limit(FEW_ROWS + 1).count() <= FEW_ROWS
-        joined, changed = join_batch(rows.where("_ready").drop("_ready"), held, "window" if few else "auto")
+        taken = rows.where("_ready").drop("_ready")
+        joined, changed = join_batch(taken, held, "window" if few else "auto")
+        if self.account:
+            joined.persist()  # stored and counted
+            self.account(taken, joined, number)
         out = self.output(joined)
         self.store(out if also is None else out.unionByName(also), number)
+        joined.unpersist()
         # Only keys with changes are written; now and then all parts become one.
         merged = len(parts) >= MOST_PARTS
         (newest_by_key(held.unionByName(changed)) if merged else changed).write.mode("overwrite").parquet(f"{self.checkpoint}/held/step={step}")
         rows.where("NOT _ready").drop("_ready").write.mode("overwrite").parquet(f"{self.checkpoint}/waiting/step={step}")
         self._steps.write(spark, step, {"held": [step] if merged else [*parts, step], "waiting": [step], "reached": reached})
 
+    def begin_with(self, held: DataFrame) -> None:
+        """Let the keys hold these changes (columns of the changelog) before the first micro-batch."""
+        newest_by_key(held.select(*HELD_COLUMNS)).write.mode("overwrite").parquet(f"{self.checkpoint}/held/step=-1.0")
+        self._steps.write(held.sparkSession, -1.0, {"held": [-1.0], "waiting": [], "reached": {}})
+
     def take(self, batch: DataFrame, batch_id: int, also: DataFrame | None = None) -> None:
         """Join what both logs have reached with this micro-batch, which should be persisted; ``also`` is stored with the output as it is."""
         spark, step = batch.sparkSession, float(batch_id)

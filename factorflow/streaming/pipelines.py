@@ -81,7 +81,7 @@ def scaled_output(joined: DataFrame) -> DataFrame:
 
 def join_pipeline(signals: DataFrame, changes: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str,
                   output: Callable[[DataFrame], DataFrame] = scaled_output, query_name: str | None = None,
-                  available_now: bool = True, idle: dt.timedelta | None = IDLE_LIMIT) -> Pipeline:
+                  available_now: bool = True, idle: dt.timedelta | None = IDLE_LIMIT, begin_with: DataFrame | None = None) -> Pipeline:
     """Start joining two opened streams in landing order and storing the joined readings.
 
     signals, changes: streams with the columns of readings and of factor changes.
@@ -89,8 +89,11 @@ def join_pipeline(signals: DataFrame, changes: DataFrame, sink: str | Callable[[
     failure it may get the same number again, with the same rows, and must not store them twice.
     output: makes the stored rows from readings with ``signalscalefactor`` and ``factor_seq``.
     idle: how long, in landing time, readings wait for a silent factor log.
+    begin_with: factor changes that apply before the first record; a restarted pipeline ignores them.
     """
     join = AlignedJoin(f"{checkpoint}/join", sink if callable(sink) else folder_writer(sink), output, idle)
+    if begin_with is not None:
+        join.begin_with(begin_with)
     query = store_new_records(tag_inputs(signals, changes), join.take, checkpoint, ("_side", "seq"), query_name, available_now)
     return Pipeline(query, join)
 
