@@ -22,7 +22,8 @@ no public as-of join, so two plans are composed from DataFrame operators:
     Each bucket starts from the change in force at its start, taken from a
     per-(key, bucket) table of the changelog's last change per bucket. The
     left side is shuffled once and sorted; a hot key is spread over its
-    buckets, and no left row is compared with more than its own bucket.
+    buckets, and no left row is compared with more than its own bucket. A bucket
+    that a burst of readings fills is cut again, at approximate quantiles of its times.
 
 ``"auto"`` (default)
     The interval plan when its exploded intervals are few enough to broadcast
@@ -64,6 +65,10 @@ DEFAULT_MAX_DENSE_KEYS = 200_000
 # Bucket width bounds, and the target number of left rows of the hottest key per bucket.
 MIN_BUCKET_MICROS = 1_000_000
 DEFAULT_ROWS_PER_BUCKET = 200_000
+# A bucket with over twice as many rows as wanted is cut into so many parts. There are at most
+# this many such buckets: in very large inputs only fuller ones are cut (their table is broadcast).
+BURST_PARTS = 128
+MAX_BURSTS = 20_000
 
 
 def asof_join(left: DataFrame, changes: DataFrame, *, key: str = "key", time: str = "ts",
@@ -91,7 +96,7 @@ def asof_join(left: DataFrame, changes: DataFrame, *, key: str = "key", time: st
         return out.dropDuplicates([distinct_on]) if distinct_on else out
     def sweep():
         width = bucket_micros or hot_key_width(left, key, time)
-        return _sweep_join(left, changes, key, time, right_columns, how, int(width), distinct_on)
+        return _sweep_join(left, changes, key, time, right_columns, how, int(width), burst_cuts(left, key, time, int(width)), distinct_on)
 
     if strategy == "sweep":
         return sweep()
@@ -140,6 +145,30 @@ def hot_key_width(rows: DataFrame, key: str = "key", time: str = "ts") -> int:
     return int(min(MICROS_PER_HOUR, max(MIN_BUCKET_MICROS, width)))
 
 
+def burst_cuts(rows: DataFrame, key: str, time: str, width: int) -> DataFrame | None:
+    """Times (``_cuts``, epoch micros) that cut crowded buckets ``(_c_key, _c_bucket)`` into parts of about equal row count; None if there are none."""
+    dealt = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("_c_key"), bucket_index(time, width).alias("_c_bucket"), F.unix_micros(time).alias("_t"))
+    counts = dealt.groupBy("_c_key", "_c_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    most, total = counts.agg(F.max("_n"), F.sum("_n")).first()
+    limit = max(2 * DEFAULT_ROWS_PER_BUCKET, (total or 0) // MAX_BURSTS)
+    if (most or 0) <= limit:
+        return None
+    crowded = F.broadcast(checkpointed(counts.where(F.col("_n") > limit).drop("_n")))
+    parts = [i / BURST_PARTS for i in range(1, BURST_PARTS)]
+    return checkpointed(dealt.join(crowded, ["_c_key", "_c_bucket"]).groupBy("_c_key", "_c_bucket").agg(
+        F.array_distinct(F.percentile_approx("_t", parts, 1000)).alias("_cuts")))
+
+
+def _with_bucket(rows: DataFrame, key: str, time: str, width: int, cuts: DataFrame | None) -> DataFrame:
+    """Adds the bucket ``_b`` of each row; buckets of a key follow each other in time."""
+    if cuts is None:
+        return rows.withColumn("_b", bucket_index(time, width))
+    bucket = bucket_index(time, width)
+    found = rows.join(F.broadcast(cuts), (F.col(key) == F.col("_c_key")) & (bucket == F.col("_c_bucket")), "left")
+    part = F.size(F.filter("_cuts", lambda cut: cut <= F.unix_micros(time)))
+    return found.withColumn("_b", bucket * BURST_PARTS + F.when(F.col("_cuts").isNull(), 0).otherwise(part)).drop("_c_key", "_c_bucket", "_cuts")
+
+
 def _clipped_intervals(changes, lo, hi_excl):
     """Validity intervals (tombstones included) clipped to ``[lo, hi_excl)`` as epoch micros ``_start``/``_end``."""
     intervals = validity_intervals(changes, keep_tombstones=True)
@@ -209,20 +238,20 @@ def _interval_join(left, intervals, widths, default_width, key, time, right_colu
 _CHANGE_FIELDS = {"signalscalefactor": "signalscalefactor", "seq": "seq", "valid_from": "ts", "deleted": "deleted"}
 
 
-def _sweep_join(left, changes, key, time, right_columns, how, bucket_micros, distinct_on):
+def _sweep_join(left, changes, key, time, right_columns, how, bucket_micros, cuts, distinct_on):
     if "valid_to" in right_columns:
         raise ValueError("the sweep plan does not produce valid_to")
-    usable = changes.where(F.col(key).isNotNull())
+    usable = _with_bucket(changes.where(F.col(key).isNotNull()), key, "ts", bucket_micros, cuts)
+    dealt = _with_bucket(left, key, time, bucket_micros, cuts)
     rstruct = F.struct(*[F.col(_CHANGE_FIELDS[src]).alias(dst) for src, dst in right_columns.items()])
     rtype = usable.select(rstruct).schema[0].dataType
 
     # Change in force at the start of each (key, bucket) that holds left rows:
     # the last change of the key's latest earlier bucket with changes.
-    c = usable.select(F.col(key).alias("_k"), bucket_index("ts", bucket_micros).alias("_b"),
+    c = usable.select(F.col(key).alias("_k"), "_b",
                       F.struct("ts", "seq").alias("_ord"), rstruct.alias("_r"))
     last_per_bucket = c.groupBy("_k", "_b").agg(F.max_by("_r", "_ord").alias("_last"), F.lit(1).alias("_kind"))
-    left_buckets = left.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"), bucket_index(time, bucket_micros).alias("_b")).distinct().select(
+    left_buckets = dealt.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), "_b").distinct().select(
         "_k", "_b", F.lit(None).cast(rtype).alias("_last"), F.lit(0).alias("_kind"))
     per_key = Window.partitionBy("_k").orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, -1)
     carry = (left_buckets.unionByName(last_per_bucket)
@@ -233,7 +262,7 @@ def _sweep_join(left, changes, key, time, right_columns, how, bucket_micros, dis
     # (null on change rows); a change travels as one struct (null on left rows).
     carried = [c for c in left.columns if c not in (key, time)]
     types = dict(left.dtypes)
-    l_side = left.select(F.col(key).alias("_k"), bucket_index(time, bucket_micros).alias("_b"), F.lit(1).alias("_phase"),
+    l_side = dealt.select(F.col(key).alias("_k"), "_b", F.lit(1).alias("_phase"),
                          F.col(time).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast("bigint").alias("_o"),
                          *[F.col(c).alias(f"_l_{c}") for c in carried], F.lit(None).cast(rtype).alias("_r"))
     nulls = [F.lit(None).cast(types[c]).alias(f"_l_{c}") for c in carried]

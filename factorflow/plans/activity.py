@@ -36,7 +36,8 @@ def sessions(readings: DataFrame, gap: dt.timedelta = DEFAULT_SESSION_GAP, bucke
     """
     keyed = readings.where(F.col("key").isNotNull()).select("seq", "key", "ts")
     gap_us = int(gap.total_seconds() * 1_000_000)
-    with_prev = with_neighbor(keyed, key="key", order=["ts", "seq"], bucket=bucket_index("ts", bucket_micros or hot_key_width(keyed)),
+    bucket_micros = bucket_micros or hot_key_width(keyed)
+    with_prev = with_neighbor(keyed, key="key", order=["ts", "seq"], bucket=bucket_index("ts", bucket_micros),
                               fields=["ts"], direction="prev", alias="_prev")
     starts = with_prev.where(
         F.col("_prev").isNull() | ((F.unix_micros("ts") - F.unix_micros(F.col("_prev.ts"))) > F.lit(gap_us))

@@ -102,3 +102,22 @@ def test_int32_wraparound(spark):
     df = spark.createDataFrame([(a, b) for a, b, _ in ARITHMETIC], "a int, b int")
     got = [r["p"] for r in df.select(mul_int32("a", "b").alias("p")).collect()]
     assert got == [p for _, _, p in ARITHMETIC]
+
+
+def test_a_burst_of_one_key_is_spread_over_buckets(spark, monkeypatch):
+    from factorflow.operators import asof
+
+    monkeypatch.setattr(asof, "DEFAULT_ROWS_PER_BUCKET", 500)
+    start = F.lit("2026-01-01 00:00:00").cast("timestamp")
+    micros = lambda n: F.timestamp_micros(F.unix_micros(start) + n)
+    # Forty thousand readings within four seconds, and one a minute around them.
+    burst = spark.range(40_000).select(F.col("id").alias("seq"), F.lit("a").alias("key"), micros(3_600_000_000 + F.col("id") * 100).alias("ts"))
+    steady = spark.range(200).select((100_000 + F.col("id")).alias("seq"), F.lit("a").alias("key"), micros(F.col("id") * 60_000_000).alias("ts"))
+    readings = burst.unionByName(steady)
+    changes = spark.range(300).select(F.col("id").alias("seq"), F.lit("a").alias("key"), micros(3_599_000_000 + F.col("id") * 20_000).alias("ts"),
+                                      F.col("id").cast("int").alias("signalscalefactor"), (F.col("id") % 7 == 0).alias("deleted"))
+    cuts = asof.burst_cuts(readings, "key", "ts", 3_600_000_000)
+    dealt = asof._with_bucket(readings, "key", "ts", 3_600_000_000, cuts).groupBy("_b").count()
+    assert dealt.agg(F.max("count")).first()[0] < 1000
+    swept, plain = (asof_join(readings, changes, strategy=s, **more) for s, more in (("sweep", {"bucket_micros": 3_600_000_000, "distinct_on": "seq"}), ("window", {})))
+    assert rows_of(swept.drop("factor_ts")) == rows_of(plain.drop("factor_ts"))
