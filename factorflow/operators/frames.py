@@ -35,6 +35,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorflow import schemas
 from factorflow.functions import avro
 from factorflow.functions.avro_body import SchemaReader, read_bodies
 from factorflow.functions.text import utf8_text
@@ -297,5 +298,5 @@ def encode_readings(readings: DataFrame, schema_id: int = 101) -> DataFrame:
 
     The key becomes its UTF-8 bytes; a null reading becomes a null value.
     """
-    value = avro.encode_int_record(schema_id, [F.col("temp"), F.col("pressure")])
+    value = avro.encode_record(schemas.SIGNALS_AVRO, schema_id)
     return readings.withColumn("key", F.col("key").cast("binary")).withColumn("value", value)

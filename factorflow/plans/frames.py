@@ -152,7 +152,7 @@ def encode_reading_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reencode(frames: DataFrame, registry: dict[int, fr.WriterSchema]) -> DataFrame:
     """Well-formed reading frames rewritten in schema 101; keys unchanged, null values stay null."""
     d = decode_signals(frames, registry).where(F.col("reason").isNull())
-    value = fr.avro.encode_int_record(READINGS_SCHEMA_ID, [F.col("temp"), F.col("pressure")])
+    value = fr.avro.encode_record(schemas.SIGNALS_AVRO, READINGS_SCHEMA_ID)
     # Re-encoded values are short; deduplicate after re-encoding rather than on the raw frames.
     return d.select("seq", F.col("key_bytes").alias("key"), value.alias("value"), "ts").dropDuplicates(["seq"])
 
@@ -168,10 +168,8 @@ def upgrade_signals(frames: DataFrame, registry: dict[int, fr.WriterSchema], sch
     ``humidity`` and ``note`` keep what was sent. They are null where the writer has no such field of type int or string.
     """
     d = fr.decode_frames(frames, registry, schemas.READER_SIGNALS_WITH_EXTRAS).where(F.col("reason").isNull())
-    body = F.concat(F.lit(fr.avro.frame_header_hex(schema_id)), fr.avro.avro_int_hex(F.col("temp")), fr.avro.avro_int_hex(F.col("pressure")),
-                    fr.avro.optional_hex(F.col("humidity"), fr.avro.avro_int_hex(F.col("humidity"))),
-                    fr.avro.optional_hex(F.col("note"), fr.avro.avro_bytes_hex(F.col("note"))))
-    return distinct_records(d.select("seq", "key", F.when(F.col("value").isNotNull(), F.unhex(body)).alias("value"), "ts", "ingested_at"))
+    value = F.when(F.col("value").isNotNull(), fr.avro.encode_record(schemas.SIGNALS_WITH_EXTRAS_AVRO, schema_id))
+    return distinct_records(d.select("seq", "key", value.alias("value"), "ts", "ingested_at"))
 
 
 def upgraded_schema(writer_schemas: DataFrame, schema_id: int = UPGRADED_SCHEMA_ID) -> DataFrame:
@@ -179,8 +177,7 @@ def upgraded_schema(writer_schemas: DataFrame, schema_id: int = UPGRADED_SCHEMA_
 
     It becomes the next version of the subject that the readings schema belongs to.
     """
-    fields = [{"name": "temp", "type": "int"}, {"name": "pressure", "type": "int"},
-              {"name": "humidity", "type": ["null", "int"], "default": None}, {"name": "note", "type": ["null", "string"], "default": None}]
+    fields = schemas.SIGNALS_WITH_EXTRAS_AVRO["fields"]
     head = F.from_json("schema_json", "struct<name:string,namespace:string>")
     others = writer_schemas.where(F.col("schema_id") != schema_id)
     newest = others.where(F.element_at(F.split(head["name"], r"\."), -1) == "Signals").groupBy().agg(

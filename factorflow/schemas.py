@@ -66,6 +66,11 @@ TABLE_SCHEMAS = {
     "output_frames": T.StructType([T.StructField("topic", T.StringType()), *FRAMES]),
 }
 
+# Writer schemas of the readings log: the oldest one, and one with the extra fields of all later ones as optional fields.
+SIGNALS_AVRO = {"type": "record", "name": "Signals", "fields": [{"name": "temp", "type": "int"}, {"name": "pressure", "type": "int"}]}
+SIGNALS_WITH_EXTRAS_AVRO = SIGNALS_AVRO | {"fields": SIGNALS_AVRO["fields"] + [
+    {"name": "humidity", "type": ["null", "int"], "default": None}, {"name": "note", "type": ["null", "string"], "default": None}]}
+
 # Reader records of the two logs: field name -> (Avro type, default or None).
 READER_SIGNALS = ("Signals", {"temp": ("int", None), "pressure": ("int", None)})
 READER_SIGNALS_WITH_EXTRAS = ("Signals", READER_SIGNALS[1] | {"humidity": ("int?", None), "note": ("string?", None)})

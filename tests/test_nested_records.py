@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorflow import schemas
+from factorflow.functions.avro import encode_record
 from factorflow.functions.avro_body import BadBody, SchemaReader
 from factorflow.operators import frames as fr
 from factorflow.plans import devices, live, topic_reports, topics, transitions
@@ -179,3 +180,20 @@ def test_accounts_add_up(spark, sf0001):
     for topic, log in (("signals", "signal_frames"), ("metadata", "factor_frames")):
         assert sum(n for (t, _), n in counts.items() if t == topic) == tables.read_table(spark, sf0001, log).select("seq").distinct().count()
     assert counts["signals", "no_factor"] > 0
+
+
+def test_encoded_records_read_back(spark):
+    schema = {"type": "record", "name": "Signals", "fields": [
+        {"name": "n", "type": "long"}, {"name": "note", "type": ["string", "null"]}, {"name": "on", "type": "boolean"},
+        {"name": "site", "type": {"type": "record", "name": "Site", "fields": [{"name": "hall", "type": "bytes"}, {"name": "line", "type": ["null", "int"]}]}},
+        {"name": "state", "type": {"type": "enum", "name": "State", "symbols": ["OK", "BAD"]}}, {"name": "id", "type": {"type": "fixed", "name": "Id", "size": 2}},
+        {"name": "list", "type": {"type": "array", "items": "int"}}, {"name": "tags", "type": {"type": "map", "values": "string"}}]}
+    columns = "n bigint, note string, `on` boolean, site struct<hall:binary,line:int>, state string, id binary, list array<int>, tags map<string,string>"
+    rows = [(-2 ** 63, "é", True, (b"h", None), "BAD", b"ab", [1, -70], {"k": "v"}), (2 ** 63 - 1, None, False, (b"", 5), "OK", b"cd", [], {}),
+            (0, "", True, (None, 1), "OK", b"ab", [], {}), (0, "", True, (b"", 1), "?", b"ab", [], {}), (0, "", True, (b"", 1), "OK", b"ab", [None], {})]
+    values = [r[0] for r in spark.createDataFrame(rows, columns).select(encode_record(schema, 7)).collect()]
+    reader = SchemaReader(json.dumps(schema))
+    assert [reader.text(bytes(v)) for v in values[:2]] == [
+        '{"n":-9223372036854775808,"note":{"string":"é"},"on":true,"site":{"hall":"h","line":null},"state":"BAD","id":"ab","list":[1,-70],"tags":{"k":"v"}}',
+        '{"n":9223372036854775807,"note":null,"on":false,"site":{"hall":"","line":{"int":5}},"state":"OK","id":"cd","list":[],"tags":{}}']
+    assert values[2:] == [None] * 3
