@@ -108,7 +108,8 @@ def daily_snapshots(changes: DataFrame) -> DataFrame:
     usable = cl.usable_changes(changes).withColumn("day", utc_date("ingested_at"))
     state = F.struct("seq", "signalscalefactor", "ts", "deleted")
     per_day = usable.groupBy("key", "day").agg(F.max(state).alias("_day_last"))
-    days = usable.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    # Changes that apply to no key count as landed too.
+    days = changes.agg(F.min(utc_date("ingested_at")).alias("lo"), F.max(utc_date("ingested_at")).alias("hi")).first()
     if days["lo"] is None:
         return per_day.select("day", "key", F.lit(None).cast("int").alias("signalscalefactor"),
                               F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("timestamp").alias("ts")).limit(0)
@@ -204,14 +205,14 @@ WHERE NOT (deleted AND ingested_at < (SELECT max(ingested_at) FROM factor_change
 
 DAILY_FACTOR_SNAPSHOTS_SQL = """
 WITH c AS (
-  SELECT DISTINCT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS landed FROM factor_changes WHERE key IS NOT NULL
+  SELECT DISTINCT *, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS landed FROM factor_changes
 ), days AS (
   SELECT CAST(unnest(generate_series(CAST(min(landed) AS TIMESTAMP), CAST(max(landed) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day
   FROM c
 ), s AS (
   SELECT d.day, c.key, c.signalscalefactor, c.seq, c.ts, c.deleted,
          row_number() OVER (PARTITION BY d.day, c.key ORDER BY c.seq DESC) AS rn
-  FROM days d JOIN c ON c.landed <= d.day
+  FROM days d JOIN c ON c.landed <= d.day AND c.key IS NOT NULL
 )
 SELECT day, key, signalscalefactor, seq, ts FROM s WHERE rn = 1 AND NOT deleted
 """

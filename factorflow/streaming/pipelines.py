@@ -18,6 +18,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +38,14 @@ class Pipeline:
 
     query: StreamingQuery
     join: AlignedJoin
+    again: Callable[[], Pipeline] | None = None
+
+    def counts(self) -> dict[str, int]:
+        """Usable readings so far that got a factor (``scaled``) and that did not (``no_factor``), if the pipeline counts them."""
+        spark = SparkSession.active()
+        found = spark.read.schema("scaled bigint, taken bigint").parquet(f"{self.join.checkpoint}/counts")
+        scaled, taken = found.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("scaled", "taken")]).first()
+        return {"scaled": scaled, "no_factor": taken - scaled}
 
     def __getattr__(self, name: str):
         return getattr(self.__dict__["query"], name)
@@ -46,6 +55,14 @@ class Pipeline:
         self.join.finish(SparkSession.active())
 
 
+def _count_into(folder: str) -> Callable[[DataFrame, DataFrame, int], None]:
+    def count(taken: DataFrame, joined: DataFrame, number: int) -> None:
+        readings = taken.where(F.col("_side") == 1).agg(F.count(F.lit(1)).alias("taken"))
+        joined.agg(F.count(F.lit(1)).alias("scaled")).join(readings).write.mode("overwrite").parquet(f"{folder}/step={number}")
+
+    return count
+
+
 def folder_writer(folder: str) -> Callable[[DataFrame, int], None]:
     """Stores each micro-batch in a subfolder of its own, which a repeated micro-batch replaces."""
     return lambda rows, number: rows.write.mode("overwrite").parquet(f"{folder}/batch={number}")
@@ -81,7 +98,8 @@ def scaled_output(joined: DataFrame) -> DataFrame:
 
 def join_pipeline(signals: DataFrame, changes: DataFrame, sink: str | Callable[[DataFrame, int], None], checkpoint: str,
                   output: Callable[[DataFrame], DataFrame] = scaled_output, query_name: str | None = None,
-                  available_now: bool = True, idle: dt.timedelta | None = IDLE_LIMIT, begin_with: DataFrame | None = None) -> Pipeline:
+                  available_now: bool = True, idle: dt.timedelta | None = IDLE_LIMIT, begin_with: DataFrame | None = None,
+                  counted: bool = False) -> Pipeline:
     """Start joining two opened streams in landing order and storing the joined readings.
 
     signals, changes: streams with the columns of readings and of factor changes.
@@ -90,8 +108,11 @@ def join_pipeline(signals: DataFrame, changes: DataFrame, sink: str | Callable[[
     output: makes the stored rows from readings with ``signalscalefactor`` and ``factor_seq``.
     idle: how long, in landing time, readings wait for a silent factor log.
     begin_with: factor changes that apply before the first record; a restarted pipeline ignores them.
+    counted: whether :meth:`Pipeline.counts` can tell how many readings were scaled.
     """
     join = AlignedJoin(f"{checkpoint}/join", sink if callable(sink) else folder_writer(sink), output, idle)
+    if counted:
+        join.account = _count_into(f"{join.checkpoint}/counts")
     if begin_with is not None:
         join.begin_with(begin_with)
     query = store_new_records(tag_inputs(signals, changes), join.take, checkpoint, ("_side", "seq"), query_name, available_now)
@@ -99,10 +120,16 @@ def join_pipeline(signals: DataFrame, changes: DataFrame, sink: str | Callable[[
 
 
 def scale_pipeline(spark: SparkSession, signals_source: str, changelog_source: str, sink: str | Callable[[DataFrame, int], None],
-                   checkpoint: str, query_name: str | None = None, available_now: bool = True, idle: dt.timedelta | None = IDLE_LIMIT) -> Pipeline:
+                   checkpoint: str, query_name: str | None = None, available_now: bool = True, idle: dt.timedelta | None = IDLE_LIMIT,
+                   counted: bool = False) -> Pipeline:
     """Start read -> join in landing order -> scale -> store over two landing folders, continuously or until they are consumed."""
-    return join_pipeline(read_signals(spark, signals_source, streaming=True), read_changelog(spark, changelog_source, streaming=True),
-                         sink, checkpoint, query_name=query_name, available_now=available_now, idle=idle)
+    def start() -> Pipeline:
+        started = join_pipeline(read_signals(spark, signals_source, streaming=True), read_changelog(spark, changelog_source, streaming=True),
+                                sink, checkpoint, query_name=query_name, available_now=available_now, idle=idle, counted=counted)
+        started.again = start
+        return started
+
+    return start()
 
 
 @dataclass
@@ -116,14 +143,33 @@ class PipelineSpec:
 
 def run_pipelines(spark: SparkSession, signals_source: str, changelog_source: str, specs: Sequence[PipelineSpec],
                   available_now: bool = True) -> list[Pipeline]:
-    """Start one pipeline per spec over the same inputs; each has its own progress, state and output."""
+    """Start one pipeline per spec over the same inputs; each has its own progress, state, output and counts."""
     names = [s.name for s in specs]
     if len(set(names)) != len(names):
         raise ValueError("pipeline names must be distinct")
-    return [scale_pipeline(spark, signals_source, changelog_source, s.sink, s.checkpoint, s.name, available_now)
+    return [scale_pipeline(spark, signals_source, changelog_source, s.sink, s.checkpoint, s.name, available_now, counted=True)
             for s in specs]
 
 
+def keep_running(pipelines: Sequence[Pipeline], restarts: int = 3) -> list[Pipeline]:
+    """Wait for all pipelines, starting one that fails again from its checkpoint while the others go on.
+
+    Returns the pipelines that ended well. A pipeline that fails more often than ``restarts`` raises its error.
+    """
+    running, done, failures = list(pipelines), [], {}
+    while running:
+        pipeline = running.pop(0)
+        try:
+            ended = pipeline.awaitTermination(1)
+        except StreamingQueryException:
+            failures[pipeline.join.checkpoint] = failures.get(pipeline.join.checkpoint, 0) + 1
+            if failures[pipeline.join.checkpoint] > restarts or not pipeline.again:
+                raise
+            pipeline, ended = pipeline.again(), False
+        (done if ended else running).append(pipeline)
+    return done
+
+
 def await_all(queries: Sequence[StreamingQuery | Pipeline]) -> None:
     """Wait for every query to finish and re-raise the first failure."""
     for q in queries:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from factorflow import schemas
 from factorflow.functions.timefn import MICROS_PER_HOUR, bucket_index
 from factorflow.operators import changelog as cl
 from factorflow.operators.neighbors import with_neighbor
@@ -82,3 +83,9 @@ def test_bucketed_neighbor_equals_plain_window(spark, sf001):
                              fields=["seq"], direction="prev", alias="p").select("seq", F.col("p.seq").alias("prev"))
     plain = readings.select("seq", F.lag("seq").over(Window.partitionBy("key").orderBy("ts", "seq")).alias("prev"))
     assert rows_of(bucketed) == rows_of(plain)
+
+
+def test_daily_snapshots_reach_days_with_unusable_changes_only(spark):
+    day = lambda n: dt.datetime(2026, 1, n, tzinfo=dt.timezone.utc)
+    changes = spark.createDataFrame([(0, None, day(1), day(1), 1, False), (1, "a", day(2), day(2), 5, False), (2, None, day(4), day(4), 1, False)], schemas.FACTOR_CHANGES)
+    assert [(r["day"].day, r["key"]) for r in ft.daily_snapshots(changes).orderBy("day").collect()] == [(2, "a"), (3, "a"), (4, "a")]

@@ -169,3 +169,24 @@ def test_published_log_is_sound(spark, sf0001):
     rows = pf.scaled_frames_round_trip(spark, sf0001)
     one_null = F.col("temp").isNull() & F.col("pressure").isNull()
     assert rows.count() > 0 and rows.where((F.col("outcome") != "equal") & ~one_null).count() == 0
+
+
+def test_a_failed_pipeline_restarts_alone_and_counts_once(spark):
+    root, failed = tempfile.mkdtemp(prefix="restart-"), []
+    land(spark, [(0, "a", day(0), day(0), 2, False)], schemas.FACTOR_CHANGES, f"{root}/changes")
+    land(spark, [(i, "ab"[i % 2], day(i), day(i), 1, None) for i in range(9)], schemas.READINGS, f"{root}/readings")
+
+    def fails_once(rows, number):
+        if not failed:
+            failed.append(number)
+            raise RuntimeError("made up for the test")
+        pl.folder_writer(f"{root}/out/second")(rows, number)
+
+    started = [pl.scale_pipeline(spark, f"{root}/readings", f"{root}/changes", sink, f"{root}/ckpt{i}", counted=True)
+               for i, sink in enumerate((f"{root}/out/first", fails_once))]
+    ended = pl.keep_running(started)
+    pl.finish_all(ended)
+    assert failed == [0] and sum(p in started for p in ended) == 1
+    for name, pipeline in zip(("first", "second"), sorted(ended, key=lambda p: p.join.checkpoint)):
+        assert sorted(r["seq"] for r in spark.read.parquet(f"{root}/out/{name}").collect()) == [0, 2, 4, 6, 8]
+        assert pipeline.counts() == {"scaled": 5, "no_factor": 4}
