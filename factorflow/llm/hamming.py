@@ -29,9 +29,12 @@ NEIGHBOURS = 10
 QUERY_STEP = 20
 
 
-def codes_of(vectors: list) -> np.ndarray:
-    """A row of 16-bit segments for each vector, with a bit for each component above zero."""
-    width = max(map(len, vectors), default=0)
+def codes_of(vectors: list, width: int = 0) -> np.ndarray:
+    """A row of 16-bit segments for each vector, with a bit for each component above zero.
+
+    All rows have as many segments as ``width`` components need, or the longest vector.
+    """
+    width = max(width, *map(len, vectors), 0)
     bits = np.zeros((len(vectors), -(-width // SEGMENT_BITS) * SEGMENT_BITS), np.uint8)
     for i, v in enumerate(vectors):
         bits[i, :len(v)] = np.array([x or 0 for x in v], float) > 0
@@ -81,17 +84,17 @@ def flips(radius: int) -> np.ndarray:
     return _FLIPS[radius]
 
 
-def _block(key: tuple, table: pa.Table) -> pa.Table:
+def _packed_block(table: pa.Table, block: int, width: int) -> pa.Table:
     """One row with the packed ids and codes of a block."""
-    codes = codes_of(table.column("embedding").to_pylist())
-    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "ids": pa.array([table.column("id").to_numpy().tobytes()], pa.binary()),
+    codes = codes_of(table.column("embedding").to_pylist(), width)
+    return pa.table({"block": pa.array([block], pa.int32()), "ids": pa.array([table.column("id").to_numpy().tobytes()], pa.binary()),
                      "codes": pa.array([codes.tobytes()], pa.binary())})
 
 
-def _blocks(vectors: DataFrame, size: int) -> DataFrame:
+def _blocks(vectors: DataFrame, size: int, width: int) -> DataFrame:
     count = max(1, -(-vectors.count() // size))
     return vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("block")).applyInArrow(
-        _block, "block int, ids binary, codes binary")
+        lambda key, table: _packed_block(table, key[0].as_py(), width), "block int, ids binary, codes binary")
 
 
 def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -101,12 +104,13 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -
     result: ``id``, ``rank`` from 1, ``neighbour_id``, ``distance``. Equal distances rank by
     id, and a vector is not its own neighbour. Rows with a null or empty
     vector or a null id are left out, null components count as zero, and rows
-    that repeat an id count once. With fewer vectors than k, all are returned.
+    that repeat an id count once. A shorter vector counts as if it ended in zeros. With fewer vectors than k, all are returned.
     """
     ship_package(vectors.sparkSession)
     usable = lambda df: df.filter("id IS NOT NULL AND size(embedding) > 0").select(F.col("id").cast("long").alias("id"), "embedding").dropDuplicates(["id"])
-    index = stored(_blocks(usable(vectors), INDEX_ROWS), "code_blocks")
-    asked = stored(_blocks(usable(queries), QUERY_ROWS), "query_blocks")
+    width = max(df.agg(F.max(F.size("embedding"))).first()[0] or 0 for df in (vectors, queries))
+    index = stored(_blocks(usable(vectors), INDEX_ROWS, width), "code_blocks")
+    asked = stored(_blocks(usable(queries), QUERY_ROWS, width), "query_blocks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, searcher = None, None
