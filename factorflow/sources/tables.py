@@ -43,26 +43,23 @@ def read_writer_schemas(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "writer_schemas")
 
 
-def read_signals(spark: SparkSession, source: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_signals(spark: SparkSession, source: str, streaming: bool = False) -> DataFrame:
     """Keyed readings from the start of a log folder, as a batch or a stream."""
-    return _read(spark, source, schemas.READINGS, streaming, max_files_per_trigger)
+    return _read(spark, source, schemas.READINGS, streaming)
 
 
-def read_changelog(spark: SparkSession, source: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_changelog(spark: SparkSession, source: str, streaming: bool = False) -> DataFrame:
     """Factor changes from the start of a log folder, tombstones kept, null keys skipped."""
-    df = _read(spark, source, schemas.FACTOR_CHANGES, streaming, max_files_per_trigger)
+    df = _read(spark, source, schemas.FACTOR_CHANGES, streaming)
     return df.where(F.col("key").isNotNull())
 
 
-def read_frames(spark: SparkSession, source: str, streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_frames(spark: SparkSession, source: str, streaming: bool = False) -> DataFrame:
     """Raw framed records (binary key and value) from a log folder."""
-    return _read(spark, source, schemas.FRAMES, streaming, max_files_per_trigger)
+    return _read(spark, source, schemas.FRAMES, streaming)
 
 
-def _read(spark, source, schema, streaming, max_files_per_trigger):
+def _read(spark, source, schema, streaming):
     if not streaming:
         return spark.read.schema(schema).parquet(source)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(source)
+    return spark.readStream.schema(schema).parquet(source)
