@@ -57,13 +57,12 @@ class AlignedJoin:
         parts = [spark.read.schema(schema).parquet(f"{self.checkpoint}/{what}/step={s}") for s in steps]
         return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema))
 
-    def _run(self, rows: DataFrame, ready, start: dict, step: float, number: int, reached: dict, also: DataFrame | None = None) -> None:
+    def _run(self, rows: DataFrame, count: int, ready, start: dict, step: float, number: int, reached: dict, also: DataFrame | None = None) -> None:
         spark, parts = rows.sparkSession, start["held"]
         held = newest_by_key(self._read(spark, "held", parts, HELD))
         rows = rows.withColumn("_ready", ready)
-        few = rows.where("_ready").limit(FEW_ROWS + 1).count() <= FEW_ROWS
         taken = rows.where("_ready").drop("_ready")
-        joined, changed = join_batch(taken, held, "window" if few else "auto")
+        joined, changed = join_batch(taken, held, "window" if count <= FEW_ROWS else "auto")
         if self.account:
             joined.persist()  # stored and counted
             self.account(taken, joined, number)
@@ -87,18 +86,20 @@ class AlignedJoin:
         # A run that ended with :meth:`finish` left half a step more.
         start = self._steps.read(spark, step - 0.5) or self._steps.read(spark, step - 1) or {"held": [], "waiting": [], "reached": {}}
         rows = batch.unionByName(self._read(spark, "waiting", start["waiting"], TAGGED))
-        reached = dict(start["reached"])
-        for side, at in rows.groupBy("_side").agg(F.max(F.unix_micros("ingested_at"))).collect():
+        reached, count = dict(start["reached"]), 0
+        for side, at, n in rows.groupBy("_side").agg(F.max(F.unix_micros("ingested_at")), F.count(F.lit(1))).collect():
             reached[str(side)] = max(at, reached.get(str(side), at))
+            count += n
         common = [min(reached.values())] if len(reached) == 2 else []
         if reached and self.idle is not None:
             common.append(max(reached.values()) - self.idle // dt.timedelta(microseconds=1))
         ready = F.unix_micros("ingested_at") < max(common) if common else F.lit(False)
-        self._run(rows, ready, start, step, batch_id, reached, also)
+        self._run(rows, count, ready, start, step, batch_id, reached, also)
 
     def finish(self, spark: SparkSession) -> None:
         """Join the rows still waiting, when both logs are consumed. Running it again changes nothing."""
         last = self._steps.last(spark)
         if last is not None and last == int(last):
             start = self._steps.read(spark, last)
-            self._run(self._read(spark, "waiting", start["waiting"], TAGGED), F.lit(True), start, last + 0.5, -1 - int(last), start["reached"])
+            rows = self._read(spark, "waiting", start["waiting"], TAGGED)
+            self._run(rows, rows.count(), F.lit(True), start, last + 0.5, -1 - int(last), start["reached"])
