@@ -3,8 +3,8 @@
 The models share sorted arrays of hashed character sequences, with one row of
 log-probabilities (a column per language) for each. A text goes to the language
 with the lowest cross-entropy per character. The models count all of each
-labelled text. Temperature and rejection limit are calibrated on sampled texts,
-with models that have not counted them.
+labelled text. Temperature and rejection limit are calibrated on all these texts
+too: each half of them is graded by models that have counted the other half only.
 """
 
 from __future__ import annotations
@@ -16,19 +16,20 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorflow.llm.pieces import LETTER, kinds
 from factorflow.llm.text_quality import held_out
-from factorflow.llm.tables import read_documents, stored, text_blocks
+from factorflow.llm.tables import read_documents, text_blocks
 from factorflow.session import ship_package
 
 ORDER = 4
 UNKNOWN = "und"
 
-#: Every so many of the first different texts of each language, in the order of their hashes, calibrate the models.
-CALIBRATION_STEP, CALIBRATION_RANKS = 5, 500
+#: The temperatures to choose from, and the width of the steps in which cross-entropies are counted.
+TEMPERATURES = 2.0 ** np.arange(-6, 5)
+ENTROPY_STEP = 0.001
 #: A task hands on its counts when it holds so many.
 TASK_COUNTS = 500_000
 #: Share of good calibration texts whose cross-entropy the rejection limit lets pass.
@@ -100,9 +101,14 @@ class Models:
         """Per text and language, the mean negative log-probability; and each text's number of symbols."""
         symbol, begins, places = symbols(texts)
         size = np.diff(begins) - (ORDER - 1)
-        log_p = np.zeros((len(symbol) + 1, len(self.languages)))
-        log_p[places + 1] = self._log_p(symbol, places, ORDER)
-        total = np.diff(np.cumsum(log_p, axis=0)[begins], axis=0)
+        total = np.zeros((len(texts), len(self.languages)))
+        if len(places):
+            # A text repeats most of its sequences, and others share them: each different one is looked up once.
+            index, keys = pd.factorize(sequences(symbol, ORDER)[places])
+            at = np.zeros(len(keys), np.int64)
+            at[index] = places
+            some = size > 0
+            total[some] = np.add.reduceat(self._log_p(symbol, at, ORDER)[index], (np.cumsum(size) - size)[some])
         return -total / np.maximum(1, size)[:, None], size
 
     def identify(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -182,93 +188,104 @@ def fit(counts: dict[str, dict[str, int]]) -> Models:
     return models
 
 
-def calibrate(models: Models, entropy: np.ndarray, size: np.ndarray, truth: np.ndarray) -> None:
+def calibrate(models: Models, graded: list[tuple[int, int, list[float]]]) -> None:
     """Sets the temperature of least log loss and the cross-entropy that nearly all good texts stay under.
 
-    entropy, size: as from ``cross_entropy``. truth: the index of each text's language.
+    graded: as from ``grades``.
     """
-    some = size > 0
-    if not some.any():
+    if not graded:
         return
-    gap = (entropy - entropy.min(axis=1, keepdims=True))[some] * np.sqrt(size[some])[:, None]
-    truth, rows = truth[some], np.arange(some.sum())
-    losses = {t: float((t * gap[rows, truth] + np.log(np.exp(-t * gap).sum(axis=1))).mean()) for t in 2.0 ** np.arange(-6, 5)}
-    models.temperature = min(losses, key=losses.get)
-    models.limit = float(np.quantile(entropy[some][rows, truth], ACCEPTED)) * 1.1
+    steps, texts, losses = (np.array(column) for column in zip(*sorted(graded), strict=True))
+    models.temperature = float(TEMPERATURES[losses.sum(axis=0).argmin()])
+    reached = np.searchsorted(np.cumsum(texts), ACCEPTED * texts.sum())
+    models.limit = float(steps[reached] + 1) * ENTROPY_STEP * 1.1
 
 
 def language_counts(texts: DataFrame) -> DataFrame:
-    """``language``, ``sequence``, ``n`` and ``learnt``: how often it occurs in all texts, and in those without ``spared``.
+    """``language``, ``sequence``, ``n`` and ``first``: how often it occurs in all texts, and in those of half 0.
 
-    texts: ``language``, ``text``, ``spared``.
+    texts: ``language``, ``text``, ``half``.
     """
     ship_package(texts.sparkSession)
-    names = ["language", "spared", "sequence", "n"]
+    names = ["language", "half", "sequence", "n"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, bool], Counter] = {}
+        found: dict[tuple[str, int], Counter] = {}
 
         def counted() -> Iterator[pa.RecordBatch]:
-            for (language, spared), counts in found.items():
+            for (language, half), counts in found.items():
                 n = len(counts)
-                yield pa.RecordBatch.from_arrays([pa.array([language] * n, pa.string()), pa.array([spared] * n, pa.bool_()),
+                yield pa.RecordBatch.from_arrays([pa.array([language] * n, pa.string()), pa.array([half] * n, pa.int32()),
                                                   pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names)
             found.clear()
 
         for block in text_blocks(batches):
-            groups: dict[tuple[str, bool], list[str]] = {}
-            for language, spared, text in zip(*(block.column(c).to_pylist() for c in ("language", "spared", "text")), strict=True):
-                groups.setdefault((language, spared), []).append(text)
+            groups: dict[tuple[str, int], list[str]] = {}
+            for language, half, text in zip(*(block.column(c).to_pylist() for c in ("language", "half", "text")), strict=True):
+                groups.setdefault((language, half), []).append(text)
             for group, own in groups.items():
                 found.setdefault(group, Counter()).update(count_sequences(own))
             if sum(map(len, found.values())) > TASK_COUNTS:
                 yield from counted()
         yield from counted()
 
-    rows = texts.select("language", "spared", "text").mapInArrow(work, "language string, spared boolean, sequence string, n bigint")
-    return rows.groupBy("language", "sequence").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("spared"), 0).otherwise(F.col("n"))).alias("learnt"))
+    rows = texts.select("language", "half", "text").mapInArrow(work, "language string, half int, sequence string, n bigint")
+    return rows.groupBy("language", "sequence").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("half") == 0, F.col("n")).otherwise(0)).alias("first"))
 
 
-def train(docs: DataFrame) -> Models:
-    """Models of all languages in ``lang``, from all of every labelled text that is not held out.
+def learnable(docs: DataFrame) -> DataFrame:
+    """``language``, ``text`` and ``half`` of every labelled text that is not held out; copies of a text share its half."""
+    known = F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
+    return docs.filter(known).select(F.col("lang").alias("language"), "text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
 
-    They are calibrated by models that leave out a bounded sample of different texts, with all their copies.
-    """
-    known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select(
-        "doc_id", F.col("lang").alias("language"), "text", F.xxhash64("text").alias("digest"))
-    order = Window.partitionBy("language").orderBy("digest")
-    ranked = known.groupBy("language", "digest").agg(F.min("doc_id").alias("first_id")).withColumn("n", F.row_number().over(order))
-    # At most CALIBRATION_RANKS / CALIBRATION_STEP rows of numbers for each language.
-    chosen = F.broadcast(stored(ranked.filter((F.col("n") <= CALIBRATION_RANKS) & (F.col("n") % CALIBRATION_STEP == 0)).drop("n"), "calibration_texts"))
-    marked = known.join(chosen, ["language", "digest"], "left").withColumn("spared", F.col("first_id").isNotNull())
+
+def train(docs: DataFrame) -> Models:
+    """Models of all languages in ``lang``, learnt from and calibrated on all of every labelled text that is not held out."""
+    known = learnable(docs)
     counts: dict[str, dict[str, int]] = {}
-    learnt: dict[str, dict[str, int]] = {}
+    halves: tuple[dict[str, dict[str, int]], dict[str, dict[str, int]]] = {}, {}
     # One row for each different sequence of a language, as the models hold them.
-    for batch in language_counts(marked).toArrow().sort_by([("language", "ascending"), ("sequence", "ascending")]).to_batches():
-        for language, sequence, n, without in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+    for batch in language_counts(known).toArrow().sort_by([("language", "ascending"), ("sequence", "ascending")]).to_batches():
+        for language, sequence, n, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             counts.setdefault(language, {})[sequence] = n
-            if without:
-                learnt.setdefault(language, {})[sequence] = without
-    models, trial = fit(counts), fit(learnt)
-    sample = known.join(chosen, ["language", "digest"]).filter("doc_id = first_id")
-    found = sorted(r for r in cross_entropies(sample, trial).collect() if r.language in trial.languages)
-    if found:
-        calibrate(trial, np.array([r.entropy for r in found]), np.array([r.size for r in found]), np.array([trial.languages.index(r.language) for r in found]))
-        models.temperature, models.limit = trial.temperature, trial.limit
+            for half, own in zip(halves, (first, n - first), strict=True):
+                if own:
+                    half.setdefault(language, {})[sequence] = own
+    models = fit(counts)
+    calibrate(models, [tuple(row) for row in grades(known, [fit(half) for half in halves]).collect()])
     return models
 
 
-def cross_entropies(texts: DataFrame, models: Models) -> DataFrame:
-    """``language``, ``digest``, ``size`` in symbols and ``entropy`` under each model, for every row of ``texts``."""
-    held = texts.sparkSession.sparkContext.broadcast(models)  # one row for each different sequence
+def grades(texts: DataFrame, halves: list[Models]) -> DataFrame:
+    """How well the models of the other half fit every text that has a letter, in few rows however many texts there are.
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches) if held.value.languages else ():
-            entropy, size = held.value.cross_entropy(block.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([block.column("language"), block.column("digest"), pa.array(size, pa.int64()),
-                                              pa.array(entropy.tolist(), pa.list_(pa.float64()))], ["language", "digest", "size", "entropy"])
+    ``step``: a text's cross-entropy under its own language, in whole ``ENTROPY_STEP``; ``texts``: how many have it;
+    ``losses``: their summed log loss at each of the ``TEMPERATURES``. Languages that the other half lacks are left out.
+    """
+    ship_package(texts.sparkSession)
+    held = texts.sparkSession.sparkContext.broadcast(halves)  # one row for each different sequence
 
-    return texts.select("language", "digest", "text").mapInArrow(work, "language string, digest bigint, size bigint, entropy array<double>")
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            rows = list(zip(*(block.column(c).to_pylist() for c in ("language", "half", "text")), strict=True))
+            for half in (0, 1):
+                models = held.value[1 - half]
+                own = [(models.languages.index(language), text) for language, of, text in rows if of == half and language in models.languages]
+                if not own:
+                    continue
+                truth = np.array([language for language, _ in own])
+                entropy, size = models.cross_entropy([text for _, text in own])
+                entropy, size, truth = entropy[size > 0], size[size > 0], truth[size > 0]
+                right = entropy[np.arange(len(truth)), truth]
+                lowest = entropy.min(axis=1)
+                scale = np.sqrt(size)[:, None]
+                gap, missed = (entropy - lowest[:, None]) * scale, (right - lowest) * scale[:, 0]
+                losses = [t * missed + np.log(np.exp(-t * gap).sum(axis=1)) for t in TEMPERATURES]
+                yield pa.RecordBatch.from_arrays([pa.array((right / ENTROPY_STEP).astype(np.int64)), *map(pa.array, losses)], ["step", *names])
+
+    names = [f"loss_{i}" for i in range(len(TEMPERATURES))]
+    found = texts.select("language", "half", "text").mapInArrow(work, ", ".join(["step bigint", *(f"{name} double" for name in names)]))
+    return found.groupBy("step").agg(F.count(F.lit(1)).alias("texts"), F.array(*[F.sum(name) for name in names]).alias("losses"))
 
 
 def identify_languages(docs: DataFrame, models: Models) -> DataFrame:

@@ -152,6 +152,18 @@ def test_languages_are_learnt_from_whole_texts(spark):
     assert {r.doc_id: r.lang_pred for r in found} == {100: "aa", 101: "bb"}
 
 
+def test_every_labelled_text_calibrates_the_language_models(spark, monkeypatch):
+    own = {"aa": "mira tolu sabe ", "bb": "mirk tolz sabf "}
+    docs = spark.createDataFrame([(i, own["ab"[i % 2] * 2] + f"w{chr(97 + i % 23)}{chr(97 + i % 19)} " * (i % 7), "ab"[i % 2] * 2) for i in range(3000)],
+                                 "doc_id bigint, text string, lang string")
+    seen = []
+    calibrate = language.calibrate
+    monkeypatch.setattr(language, "calibrate", lambda models, graded: (seen.extend(texts for _, texts, _ in graded), calibrate(models, graded)))
+    models = language.train(docs)
+    assert sum(seen) == docs.filter("crc32(cast(doc_id AS string)) % 3 <> 1").count()
+    assert np.isfinite(models.limit)
+
+
 def test_quality_learns_from_a_sample_of_eight_thousand_texts(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(text_quality, "fit", lambda texts, labels: seen.extend((sum(t.n for t in texts), len(labels))))
