@@ -27,6 +27,10 @@ def logs(spark):
     return spark.createDataFrame(readings * 2, READING), spark.createDataFrame(changes, CHANGE)
 
 
+def test_small_keys_are_not_cut_into_hours(logs):
+    assert hot_key_width(logs[0]) > MICROS_PER_HOUR
+
+
 def test_copies_are_dropped_in_the_sorted_lookup(logs):
     readings, changes = logs
     found = asof_join(readings, changes, how="left", strategy="sweep", distinct_on="seq")
