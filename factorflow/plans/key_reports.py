@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factorflow.functions.text import normalize_key
 from factorflow.operators.dedup import distinct_records
-from factorflow.session import checkpointed, ship_package
+from factorflow.session import checkpointed, lookup, ship_package
 from factorflow.sources import tables
 
 DEFAULT_TOP_K = 20
@@ -84,10 +84,17 @@ def key_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity(_readings(spark, tables_dir), _changes(spark, tables_dir))
 
 
+def keys_of(log: DataFrame) -> DataFrame:
+    """The different non-null keys of a log, stored, so that later steps work on them instead of on raw rows."""
+    return checkpointed(log.where(F.col("key").isNotNull()).select("key").distinct())
+
+
 def reading_keys_without_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys that send readings but never appear in the factor changelog."""
-    factor_keys = _changes(spark, tables_dir).where(F.col("key").isNotNull()).select("key").distinct()
-    return reading_counts(_readings(spark, tables_dir)).join(factor_keys, "key", "left_anti")
+    readings = _readings(spark, tables_dir)
+    orphans = lookup(keys_of(readings).join(keys_of(_changes(spark, tables_dir)), "key", "left_anti"))
+    # Only readings of these keys are checked for copies, which takes memory for each of them.
+    return reading_counts(readings.join(orphans, "key", "left_semi"))
 
 
 def factor_keys_without_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
