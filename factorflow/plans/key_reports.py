@@ -112,11 +112,13 @@ def near_misses(readings: DataFrame, changes: DataFrame) -> DataFrame:
     keys only, never on raw rows.
     """
     ship_package(readings.sparkSession)
-    factor_keys = changes.where(F.col("key").isNotNull()).select("key").distinct()
-    orphans = reading_counts(readings).join(factor_keys, "key", "left_anti")
-    o = orphans.select(F.col("key").alias("reading_key"), "readings", normalize_key(F.col("key")).alias("_norm"))
+    factor_keys = keys_of(changes)
+    orphans = checkpointed(keys_of(readings).join(factor_keys, "key", "left_anti"))
+    o = orphans.select(F.col("key").alias("reading_key"), normalize_key(F.col("key")).alias("_norm"))
     f = factor_keys.select(F.col("key").alias("factor_key"), normalize_key(F.col("key")).alias("_norm"))
-    return o.join(f, "_norm", "inner").select("reading_key", "factor_key", "readings")
+    pairs = checkpointed(o.join(f, "_norm", "inner").select("reading_key", "factor_key"))
+    counts = reading_counts(readings.join(lookup(pairs.select(F.col("reading_key").alias("key")).distinct()), "key", "left_semi"))
+    return pairs.join(counts.withColumnRenamed("key", "reading_key"), "reading_key").select("reading_key", "factor_key", "readings")
 
 
 def near_miss_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

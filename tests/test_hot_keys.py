@@ -37,3 +37,20 @@ def test_copies_are_dropped_in_the_sorted_lookup(logs):
     assert sorted((r.seq, r.signalscalefactor) for r in found.collect()) == [(i, {0: 2, 1: 3}.get(i % 4)) for i in range(12)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Window") < plan.index("Aggregate")  # no rows are grouped after the lookup
+
+
+def test_key_reports_do_not_sort_readings_by_key(spark, logs):
+    folder = fresh_path(spark, "hot_keys")
+    for name, log in zip(("readings", "factor_changes"), logs, strict=True):
+        log.write.parquet(tables.table_path(folder, name))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        alone = key_reports.reading_keys_without_factor(spark, folder)
+        near = key_reports.near_miss_keys(spark, folder)
+        assert sorted(map(tuple, alone.collect())) == [("k2", 3), ("k3", 3)]
+        assert [tuple(r) for r in near.collect()] == [("k2", "K2", 3)]
+        for report in (alone, near):
+            assert "BroadcastHashJoin [key" in report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
