@@ -54,3 +54,15 @@ def test_key_reports_do_not_sort_readings_by_key(spark, logs):
             assert "BroadcastHashJoin [key" in report._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_copies_in_one_micro_batch_are_scaled_and_counted_once(spark, logs):
+    root = fresh_path(spark, "copies")
+    for name, log in zip(("readings", "factor_changes"), logs, strict=True):
+        pl.stage_round(log, f"{root}/{name}", "ingested_at", None, None)
+    pipelines = pl.run_pipelines(spark, f"{root}/readings", f"{root}/factor_changes", [pl.PipelineSpec("one", f"{root}/out", f"{root}/ckpt")])
+    pl.finish_all(pipelines)
+    scaled = spark.read.parquet(f"{root}/out")
+    assert sorted(r.seq for r in scaled.collect()) == [0, 1, 4, 5, 8, 9]
+    assert pipelines[0].counts() == {"scaled": 6, "no_factor": 6}
+    assert scaled.where(F.col("temp").isNull()).count() == 0
