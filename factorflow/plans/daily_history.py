@@ -19,7 +19,7 @@ from factorflow.operators.changelog import usable_changes
 from factorflow.operators.scale import drop_unjoinable
 from factorflow.plans.live import restate_actions
 from factorflow.plans.replay import replay_scaled
-from factorflow.session import checkpointed, fresh_path
+from factorflow.session import fresh_path, lookup
 from factorflow.sources import tables
 from factorflow.sources.sinks import write_table
 
@@ -47,7 +47,7 @@ def advance_day(readings: DataFrame, changes: DataFrame, table: str, day: dt.dat
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     landed_before = lambda instant: F.col("ingested_at") < F.lit(instant).cast("timestamp")
     known = changes.where(landed_before(start + dt.timedelta(days=1)))
-    late = checkpointed(usable_changes(known).where(~landed_before(start)).groupBy("key").agg(F.min("ts").alias("changed_from")))
+    late = lookup(usable_changes(known).where(~landed_before(start)).groupBy("key").agg(F.min("ts").alias("changed_from")))
     landed = drop_unjoinable(readings).where(landed_before(start + dt.timedelta(days=1)))
     affected = write_table(
         landed.join(late, "key", "left").where(~landed_before(start) | (F.col("ts") >= F.col("changed_from"))).drop("changed_from"),
