@@ -43,6 +43,8 @@ DIGIT = 8
 
 #: Text bytes whose anchors, or whose texts, one task holds at a time.
 ANCHOR_BYTES, TEXT_BYTES = 24 << 20, 12 << 20
+#: Text bytes for which a task holds numbers for each byte at a time.
+SLICE_BYTES = 1 << 20
 
 #: Two independent hashes of byte strings: a number for each byte, and the step.
 _RANDOM = np.random.default_rng(20)
@@ -87,6 +89,16 @@ def _running(best, values: np.ndarray, size: int) -> np.ndarray:
     return current[:m] if n == size else best(current[:m], current[size - n:size - n + m])
 
 
+def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts, which lie one after the other, with about ``SLICE_BYTES``; a longer text is alone."""
+    begin = 0
+    while begin < len(ends):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        yield begin, end
+        begin = end
+
+
 def anchors(text: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of the anchors in joined texts, their hashes, and hashes of the bytes around them inside their text.
 
@@ -169,7 +181,11 @@ def _anchor_blocks(parts: int, text_parts: int):
             for at in range(0, block.num_rows, 1 << 16):
                 some = block.slice(at, 1 << 16)
                 doc_id, key, text, begins, ends = _rows_of(some)
-                place, h, around = anchors(text, begins, ends)
+                found = []
+                for i, j in _slices(ends):
+                    place, h, around = anchors(text[begins[i]:ends[j - 1]], begins[i:j] - begins[i], ends[i:j] - begins[i])
+                    found.append((place + begins[i], h, around))
+                place, h, around = map(np.concatenate, zip(*found, strict=True))
                 row = np.searchsorted(begins, place, "right") - 1
                 order, group = _groups(h ^ (around * np.uint64(STEPS[0])))
                 later = np.zeros(len(order), bool)
@@ -329,6 +345,20 @@ def _sort_windows(text_parts: int):
 CLEANED = "doc_id bigint, missing_id boolean, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 
 
+def _removed(size: int, begins: np.ndarray, ends: np.ndarray, row: np.ndarray, place: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Which of the ``size`` bytes of joined texts lie in a repeated window; ``place`` counts from the start of its text ``row``."""
+    place = begins[row] + place
+    change = np.zeros(size + 1, np.int64)
+    whole = windows == ALL
+    change += np.bincount(np.maximum(place[whole] - MARGIN, begins[row[whole]]), minlength=len(change))
+    change -= np.bincount(np.minimum(place[whole] + WINDOW, ends[row[whole]]), minlength=len(change))
+    place, windows = place[~whole], windows[~whole]
+    for start in range(STARTS) if len(place) else ():
+        hit = place[(windows >> np.uint32(start)) & np.uint32(1) > 0] - MARGIN + start
+        change += np.bincount(hit, minlength=len(change)) - np.bincount(hit + WINDOW, minlength=len(change))
+    return np.cumsum(change)[:-1] > 0
+
+
 def _remove(with_text: bool):
     """The texts of one part without their repeated windows."""
     def work(texts: pa.Table, replies: pa.Table) -> pa.Table:
@@ -336,24 +366,27 @@ def _remove(with_text: bool):
         told = told[told["windows"] != OPEN]
         doc_id, key, text, begins, ends = _rows_of(texts)
         reply, row = _placed(told, key)
-        place, windows = begins[row] + told["place"][reply], told["windows"][reply]
-        change = np.zeros(len(text) + 1, np.int64)
-        whole = windows == ALL
-        change += np.bincount(np.maximum(place[whole] - MARGIN, begins[row[whole]]), minlength=len(change))
-        change -= np.bincount(np.minimum(place[whole] + WINDOW, ends[row[whole]]), minlength=len(change))
-        place, windows = place[~whole], windows[~whole]
-        for start in range(STARTS):
-            hit = place[(windows >> np.uint32(start)) & np.uint32(1) > 0] - MARGIN + start
-            change += np.bincount(hit, minlength=len(change)) - np.bincount(hit + WINDOW, minlength=len(change))
-        gone = np.cumsum(change)[:-1] > 0
-        edge = gone.copy()
-        edge[1:] &= ~gone[:-1]
-        edge[begins[begins < ends]] = gone[begins[begins < ends]]
-        sums = [np.concatenate(([0], np.cumsum(x))) for x in (gone, edge)]
-        kept = [text[i:j][~gone[i:j]].tobytes() for i, j in zip(begins.tolist(), ends.tolist(), strict=True)]
+        order = np.argsort(row, kind="stable")
+        told, row = told[reply[order]], row[order]
+        n_removed, n_spans = np.zeros((2, len(ends)), np.int64)
+        digests, kept = [], []
+        for i, j in _slices(ends):
+            part, some = text[begins[i]:ends[j - 1]], slice(*np.searchsorted(row, (i, j)))
+            first, last = begins[i:j] - begins[i], ends[i:j] - begins[i]
+            gone = _removed(len(part), first, last, row[some] - i, told["place"][some].astype(np.int64), told["windows"][some])
+            edge = gone.copy()
+            edge[1:] &= ~gone[:-1]
+            edge[first[first < last]] = gone[first[first < last]]
+            for counts, x in ((n_removed, gone), (n_spans, edge)):
+                sums = np.concatenate(([0], np.cumsum(x)))
+                counts[i:j] = sums[last] - sums[first]
+            for a, b in zip(first.tolist(), last.tolist(), strict=True):
+                rest = part[a:b][~gone[a:b]].tobytes()
+                digests.append(hashlib.sha256(rest).hexdigest())
+                if with_text:
+                    kept.append(rest)
         out = {"doc_id": texts.column("doc_id"), "missing_id": texts.column("missing_id"), "n_bytes": ends - begins,
-               "n_removed": sums[0][ends] - sums[0][begins], "n_spans": sums[1][ends] - sums[1][begins],
-               "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())}
+               "n_removed": n_removed, "n_spans": n_spans, "kept_sha256": pa.array(digests, pa.string())}
         return pa.table(out | ({"kept": pa.array(kept, pa.binary())} if with_text else {}))
     return work
 
