@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from factorflow import session
 from factorflow.functions.timefn import MICROS_PER_HOUR
+from factorflow.operators import asof
 from factorflow.operators.asof import asof_join, hot_key_width
 from factorflow.plans import key_reports
 from factorflow.session import fresh_path
@@ -66,3 +68,24 @@ def test_copies_in_one_micro_batch_are_scaled_and_counted_once(spark, logs):
     assert sorted(r.seq for r in scaled.collect()) == [0, 1, 4, 5, 8, 9]
     assert pipelines[0].counts() == {"scaled": 6, "no_factor": 6}
     assert scaled.where(F.col("temp").isNull()).count() == 0
+
+
+def test_only_hot_keys_are_cut_over_time(spark, monkeypatch):
+    monkeypatch.setattr(asof, "DEFAULT_ROWS_PER_BUCKET", 500)
+    row, start = F.col("id"), F.unix_micros(F.lit(T0))
+    # One key has half of the readings; the others have ten each, spread over the same time.
+    key = F.when(row % 2 == 0, "hot").otherwise(F.concat(F.lit("k"), (row % 1000).cast("string")))
+    readings = spark.range(10_000).select(row.alias("seq"), key.alias("key"), F.timestamp_micros(start + row * 10_000_000).alias("ts"))
+    changes = spark.range(0, 10_000, 7).select(row.alias("seq"), key.alias("key"), F.timestamp_micros(start + row * 10_000_000).alias("ts"),
+                                               row.cast("int").alias("signalscalefactor"), (row % 5 == 0).alias("deleted"))
+    dealt = asof.TimeBuckets(readings, "key", "ts").deal(readings, "ts").groupBy("key").agg(F.count_distinct("_b").alias("n"))
+    assert [r.key for r in dealt.where("n > 1").collect()] == ["hot"]
+    swept, plain = (asof_join(readings, changes, how="left", strategy=s).drop("factor_ts") for s in ("sweep", "window"))
+    assert sorted(map(tuple, swept.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_large_sorts_are_cut_into_parts_that_fit_in_memory(spark, monkeypatch):
+    rows = spark.range(1000)
+    assert session.spread(rows, 1000, "id").rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+    monkeypatch.setattr(session, "ROWS_PER_SORT", 50)
+    assert session.spread(rows, 1000, "id").rdd.getNumPartitions() == 20
