@@ -11,9 +11,10 @@ from factorflow import session
 from factorflow.functions.timefn import MICROS_PER_HOUR
 from factorflow.operators import asof
 from factorflow.operators.asof import asof_join, hot_key_width
-from factorflow.plans import key_reports
+from factorflow.plans import key_reports, live
 from factorflow.session import fresh_path
 from factorflow.sources import tables
+from factorflow.sources.sinks import write_table
 from factorflow.streaming import pipelines as pl
 
 T0 = dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc)
@@ -89,3 +90,15 @@ def test_large_sorts_are_cut_into_parts_that_fit_in_memory(spark, monkeypatch):
     assert session.spread(rows, 1000, "id").rdd.getNumPartitions() == rows.rdd.getNumPartitions()
     monkeypatch.setattr(session, "ROWS_PER_SORT", 50)
     assert session.spread(rows, 1000, "id").rdd.getNumPartitions() == 20
+
+
+def test_restated_table_is_written_from_one_comparison(spark):
+    columns = "seq bigint, key string, ts timestamp, temp int, pressure int"
+    folder = fresh_path(spark, "restated")
+    stored = spark.createDataFrame([(1, "a", T0, 1, 1), (2, "a", T0, 2, None), (3, "b", T0, 3, 3)], columns)
+    write_table(stored.withColumn("batch", F.col("seq") % 2), folder, ["batch"])
+    replay = spark.createDataFrame([(1, "a", T0, 1, 1), (2, "a", T0, 5, None), (4, "c", T0, 4, 4)], columns)
+    compared = write_table(live.compare_histories(spark.read.parquet(folder), replay), fresh_path(spark, "compared"))
+    live.merge_actions(folder, compared)
+    assert sorted((r.seq, r.action) for r in compared.where("action IS NOT NULL").collect()) == [(2, "update"), (3, "delete"), (4, "insert")]
+    assert sorted((r.seq, r.temp, r.batch) for r in spark.read.parquet(folder).collect()) == [(1, 1, 1), (2, 5, -1), (4, 4, -1)]
