@@ -36,13 +36,14 @@ def scale_both(readings: dict[str, DataFrame], changes: dict[str, DataFrame]) ->
     """Readings of every log scaled by the factor in force at their record time, from whichever change log has it."""
     tagged = None
     for name, log in readings.items():
-        # Offsets of different logs are unrelated, so copies are dropped log by log.
-        log = distinct_records(drop_unjoinable(log).select(F.lit(name).alias("source"), "seq", "key", "ts", "temp", "pressure"))
+        # Offsets of different logs are unrelated, so a record is known by its log and offset.
+        log = drop_unjoinable(log).select(F.struct(F.lit(name).alias("source"), "seq").alias("record"), "key", "ts", "temp", "pressure")
         tagged = log if tagged is None else tagged.unionByName(log)
-    matched = asof_join(tagged, changes_in_force(changes), right_columns={
+    matched = asof_join(tagged, changes_in_force(changes), distinct_on="record", right_columns={
         "signalscalefactor": "signalscalefactor", "seq": "place", "deleted": "deleted"})
     source = F.get(F.array(*[F.lit(name) for name in CHANGE_LOGS]), F.col("place").cast("int"))
-    return scale_columns(matched.where(~F.col("deleted")).withColumn("factor_source", source)).select(*HISTORY_COLUMNS)
+    scaled = scale_columns(matched.where(~F.col("deleted")).withColumn("factor_source", source))
+    return scaled.select("record.*", "key", "ts", "temp", "pressure", "factor_source").select(*HISTORY_COLUMNS)
 
 
 def replay_both_gateways(spark: SparkSession, tables_dir: str, output: str | None = None, quarantine: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from factorflow import session
 from factorflow.functions.timefn import MICROS_PER_HOUR
 from factorflow.operators import asof
 from factorflow.operators.asof import asof_join, hot_key_width
-from factorflow.plans import key_reports, live
+from factorflow.plans import gateways, key_reports, live
 from factorflow.session import fresh_path
 from factorflow.sources import tables
 from factorflow.sources.sinks import write_table
@@ -102,3 +102,13 @@ def test_restated_table_is_written_from_one_comparison(spark):
     live.merge_actions(folder, compared)
     assert sorted((r.seq, r.action) for r in compared.where("action IS NOT NULL").collect()) == [(2, "update"), (3, "delete"), (4, "insert")]
     assert sorted((r.seq, r.temp, r.batch) for r in spark.read.parquet(folder).collect()) == [(1, 1, 1), (2, 5, -1), (4, 4, -1)]
+
+
+def test_copies_of_both_gateways_are_dropped_in_the_lookup(logs, monkeypatch):
+    readings, changes = logs
+    asked = []
+    monkeypatch.setattr(gateways, "asof_join", lambda *a, **more: asked.append((a[0].count(), more.get("distinct_on"))) or asof_join(*a, **more))
+    both = gateways.scale_both({"readings": readings, "signal_frames": readings}, {"factor_changes": changes, "factor_frames": changes})
+    assert both.columns == gateways.HISTORY_COLUMNS
+    assert sorted((r.source, r.seq) for r in both.collect()) == [(s, i) for s in ("readings", "signal_frames") for i in (0, 1, 4, 5, 8, 9)]
+    assert asked == [(48, "record")]  # nothing was grouped before
