@@ -235,7 +235,9 @@ def compare_round_trip(decoded: DataFrame, scaled: DataFrame) -> DataFrame:
 
 def scaled_frames_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the output log end to end: publish the replay as frames, read and decode them again, compare every record."""
-    scaled = replay_scaled(tables.read_readings(spark, tables_dir), tables.read_factor_changes(spark, tables_dir))
+    # Published and compared: the replay runs once.
+    scaled = write_table(replay_scaled(tables.read_readings(spark, tables_dir), tables.read_factor_changes(spark, tables_dir)),
+                         fresh_path(spark, "scaled_frames_round_trip"))
     log = write_table(publish_scaled(scaled).withColumn("ingested_at", F.col("ts")), fresh_path(spark, "scaled_frames_round_trip"))
     return compare_round_trip(decode_signals(log, registry_of(spark, tables_dir)), scaled)
 

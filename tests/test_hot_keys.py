@@ -11,7 +11,7 @@ from factorflow import session
 from factorflow.functions.timefn import MICROS_PER_HOUR
 from factorflow.operators import asof
 from factorflow.operators.asof import asof_join, hot_key_width
-from factorflow.plans import gateways, key_reports, live
+from factorflow.plans import frames, gateways, key_reports, live
 from factorflow.session import fresh_path
 from factorflow.sources import tables
 from factorflow.sources.sinks import write_table
@@ -112,3 +112,10 @@ def test_copies_of_both_gateways_are_dropped_in_the_lookup(logs, monkeypatch):
     assert both.columns == gateways.HISTORY_COLUMNS
     assert sorted((r.source, r.seq) for r in both.collect()) == [(s, i) for s in ("readings", "signal_frames") for i in (0, 1, 4, 5, 8, 9)]
     assert asked == [(48, "record")]  # nothing was grouped before
+
+
+def test_round_trip_replays_once(spark, sf0001, monkeypatch):
+    compared = []
+    monkeypatch.setattr(frames, "compare_round_trip", lambda decoded, scaled: compared.append(scaled) or decoded)
+    frames.scaled_frames_round_trip(spark, sf0001)
+    assert "Join" not in compared[0]._jdf.queryExecution().optimizedPlan().toString()
