@@ -16,6 +16,7 @@ from factorflow.session import fresh_path
 from factorflow.sources import tables
 from factorflow.sources.sinks import write_table
 from factorflow.streaming import pipelines as pl
+from factorflow.streaming.progress import SeenOffsets
 
 T0 = dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc)
 READING = "seq bigint, key string, ts timestamp, ingested_at timestamp, temp int, pressure int"
@@ -119,3 +120,13 @@ def test_round_trip_replays_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(frames, "compare_round_trip", lambda decoded, scaled: compared.append(scaled) or decoded)
     frames.scaled_frames_round_trip(spark, sf0001)
     assert "Join" not in compared[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_micro_batch_of_new_records_is_not_cached(spark, monkeypatch):
+    first, second = (spark.createDataFrame([(i, T0) for i in seqs], "seq bigint, ingested_at timestamp") for seqs in ((1, 2), (2, 3)))
+    seen, persisted, persist = SeenOffsets(fresh_path(spark, "seen")), [], type(first).persist
+    monkeypatch.setattr(type(first), "persist", lambda rows, *level: persisted.append(rows) or persist(rows, *level))
+    assert sorted(r.seq for r in seen.new_records(first, 0, copies=True).collect()) == [1, 2]
+    assert not persisted
+    assert [r.seq for r in seen.new_records(second, 1, copies=True).collect()] == [3]
+    assert len(persisted) == 1
