@@ -130,3 +130,14 @@ def test_a_micro_batch_of_new_records_is_not_cached(spark, monkeypatch):
     assert not persisted
     assert [r.seq for r in seen.new_records(second, 1, copies=True).collect()] == [3]
     assert len(persisted) == 1
+
+
+def test_divergence_is_counted_in_the_comparison(spark, tmp_path, monkeypatch):
+    at = [T0 + dt.timedelta(hours=h) for h in range(4)]
+    # The second reading of "a" lands after a change that its own time precedes.
+    readings = [(1, "a", at[1], at[1], 1, None), (2, "a", at[1], at[3], 1, None), (3, "b", at[1], at[1], 1, 1), (4, "a", at[1], at[1], None, None)]
+    changes = [(1, "a", at[0], at[0], 2, False), (2, "a", at[2], at[2], 3, False), (3, "b", at[0], at[0], 2, False)]
+    spark.createDataFrame(readings * 2, READING).write.parquet(f"{tmp_path}/readings.parquet")
+    spark.createDataFrame(changes, CHANGE).write.parquet(f"{tmp_path}/factor_changes.parquet")
+    monkeypatch.setattr(live.tables, "read_readings", lambda *_: pytest.fail("the readings are read again"))
+    assert [tuple(r) for r in live.replay_divergence_by_key(spark, str(tmp_path)).collect()] == [("a", 2, 1, 0.5)]
