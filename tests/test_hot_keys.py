@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,13 @@ def test_divergence_is_counted_in_the_comparison(spark, tmp_path, monkeypatch):
     spark.createDataFrame(changes, CHANGE).write.parquet(f"{tmp_path}/factor_changes.parquet")
     monkeypatch.setattr(live.tables, "read_readings", lambda *_: pytest.fail("the readings are read again"))
     assert [tuple(r) for r in live.replay_divergence_by_key(spark, str(tmp_path)).collect()] == [("a", 2, 1, 0.5)]
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_job_of_one_round_streams_the_given_tables(spark, logs, tmp_path, monkeypatch, single_file):
+    for name, log in zip(("readings", "factor_changes"), logs, strict=True):
+        path = f"{tmp_path}/{name}.parquet"
+        pq.write_table(log.toArrow(), path) if single_file else log.write.parquet(path)
+    monkeypatch.setattr(pl, "stage_round", lambda *_: pytest.fail("the tables are copied"))
+    found = live.enrich_readings_on_arrival(spark, str(tmp_path))
+    assert sorted((r.seq, r.signalscalefactor) for r in found.collect()) == [(0, 2), (1, 3), (4, 2), (5, 3), (8, 2), (9, 3)]
